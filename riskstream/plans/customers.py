@@ -17,6 +17,7 @@ from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import (CUSTOMER_STORE_KEY, all_document_fields, change_envelopes,
                                           customer_documents, customer_writes, record_order_key,
                                           snapshot_documents)
+from riskstream.plans.reference_views import CHANGES, CHANGES_AND_SNAPSHOT, SNAPSHOT_DOCS_VIEW, with_views
 from riskstream.schemas import CUSTOMER_DOCUMENT_TEXT
 from riskstream.sources.topics import read_change_topic, read_snapshot
 
@@ -246,3 +247,100 @@ def change_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Customer writes in the feed that fail validation, with the reason."""
     checked = validate_change_rows(read_change_topic(spark, folder))
     return checked.where(F.col("reason").isNotNull()).select("partition", "offset", "body", "reason")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMER_BIRTH_YEARS_SQL = CHANGES + """
+SELECT email, lpad(CAST(year(birthDay) AS VARCHAR), 4, '0') AS birthYear FROM documents
+WHERE customerName IS NOT NULL AND email IS NOT NULL AND phone IS NOT NULL AND birthDay IS NOT NULL"""
+
+DECODE_CUSTOMER_DOCUMENTS_SQL = CHANGES + """
+SELECT "partition", "offset", ts AS "timestamp", store_key, customerName, email, phone, birthDay FROM documents"""
+
+DECODE_SNAPSHOT_CUSTOMERS_SQL = with_views(SNAPSHOT_DOCS_VIEW) + """
+SELECT member, customerName, email, phone, birthDay, score FROM snapshot_docs"""
+
+LATEST_CUSTOMER_PROFILE_SQL = CHANGES + """
+SELECT email, customerName, phone, birthDay, birthYear, updated_at, versions FROM latest_profile"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = CHANGES + """
+SELECT "partition", "offset", email, customerName, phone, birthDay, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY email ORDER BY ts, "partition", "offset") AS valid_to,
+       lead(ts) OVER (PARTITION BY email ORDER BY ts, "partition", "offset") IS NULL AS is_current
+FROM (
+  SELECT *, lag({'n': customerName, 'p': phone, 'b': birthDay})
+              OVER (PARTITION BY email ORDER BY ts, "partition", "offset") AS prev,
+            row_number() OVER (PARTITION BY email ORDER BY ts, "partition", "offset") AS rn
+  FROM writes)
+WHERE rn = 1 OR prev IS DISTINCT FROM {'n': customerName, 'p': phone, 'b': birthDay}"""
+
+CUSTOMER_CHANGE_COUNTS_SQL = CHANGES + """
+SELECT email, count(*) AS writes, count(DISTINCT {'n': customerName, 'p': phone, 'b': birthDay}) AS versions,
+       count(*) FILTER (WHERE rn > 1 AND phone IS DISTINCT FROM prev_phone) AS phone_changes,
+       count(*) FILTER (WHERE rn > 1 AND birthDay IS DISTINCT FROM prev_birthDay) AS birthday_changes,
+       min(ts) AS first_write, max(ts) AS last_write
+FROM (
+  SELECT *, lag(phone) OVER w AS prev_phone, lag(birthDay) OVER w AS prev_birthDay, row_number() OVER w AS rn
+  FROM writes WINDOW w AS (PARTITION BY email ORDER BY ts, "partition", "offset"))
+GROUP BY email"""
+
+CUSTOMER_DIMENSION_WITH_SNAPSHOT_SQL = CHANGES_AND_SNAPSHOT + """
+, snap AS (
+  SELECT email, arg_max({'n': customerName, 'p': phone, 'b': birthDay}, member) AS s
+  FROM snapshot_docs WHERE email IS NOT NULL GROUP BY email)
+SELECT coalesce(f.email, s.email) AS email,
+  CASE WHEN f.email IS NOT NULL THEN f.customerName ELSE s.s.n END AS customerName,
+  CASE WHEN f.email IS NOT NULL THEN f.phone ELSE s.s.p END AS phone,
+  CASE WHEN f.email IS NOT NULL THEN f.birthDay ELSE s.s.b END AS birthDay,
+  CASE WHEN f.email IS NOT NULL THEN 'feed' ELSE 'snapshot' END AS source,
+  f.updated_at AS updated_at
+FROM latest_profile f FULL OUTER JOIN snap s ON f.email = s.email"""
+
+SNAPSHOT_FEED_RECONCILIATION_SQL = CHANGES_AND_SNAPSHOT + """
+, snap AS (SELECT DISTINCT email, customerName, phone, birthDay FROM snapshot_docs WHERE email IS NOT NULL),
+emails AS (SELECT email FROM latest_profile UNION SELECT email FROM snap)
+SELECT e.email,
+  CASE WHEN f.email IS NULL THEN 'snapshot_only'
+       WHEN NOT EXISTS (SELECT 1 FROM snap s WHERE s.email = e.email) THEN 'feed_only'
+       WHEN EXISTS (SELECT 1 FROM snap s WHERE s.email = e.email AND s.customerName IS NOT DISTINCT FROM f.customerName
+                    AND s.phone IS NOT DISTINCT FROM f.phone AND s.birthDay IS NOT DISTINCT FROM f.birthDay)
+         THEN 'unchanged' ELSE 'changed' END AS status
+FROM emails e LEFT JOIN latest_profile f ON e.email = f.email"""
+
+CONFLICTING_BIRTHDAYS_SQL = CHANGES_AND_SNAPSHOT + """
+, both_docs AS (
+  SELECT email, birthDay FROM writes
+  UNION ALL SELECT email, birthDay FROM snapshot_docs WHERE email IS NOT NULL)
+SELECT email, list_sort(list_distinct(list(birthDay) FILTER (WHERE birthDay IS NOT NULL))) AS birthdays,
+       count(*) AS documents
+FROM both_docs GROUP BY email
+HAVING count(DISTINCT birthDay) >= 2"""
+
+IMPLAUSIBLE_BIRTHDAYS_SQL = CHANGES + """
+SELECT "partition", "offset", email, birth_text,
+  CASE WHEN birthDay IS NULL THEN 'unreadable' ELSE 'before_1900' END AS reason
+FROM writes WHERE birth_text IS NOT NULL AND (birthDay IS NULL OR year(birthDay) < 1900)"""
+
+SHARED_PHONE_HOUSEHOLDS_SQL = CHANGES + """
+, digits AS (
+  SELECT email, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM latest_profile),
+norm AS (
+  SELECT email, CASE WHEN length(d) = 11 AND d LIKE '1%' THEN substr(d, 2) ELSE d END AS phone_digits FROM digits)
+SELECT phone_digits, list_sort(list_distinct(list(email))) AS emails, CAST(count(DISTINCT email) AS INTEGER) AS members
+FROM norm WHERE phone_digits IS NOT NULL AND phone_digits <> ''
+GROUP BY phone_digits HAVING count(DISTINCT email) >= 2"""
+
+CHANGE_RECORD_QUARANTINE_SQL = CHANGES + """
+SELECT * FROM (
+  SELECT "partition", "offset", body,
+    CASE WHEN NOT is_object THEN 'not_json'
+         WHEN entries IS NULL OR json_array_length(entries) = 0 OR e0 IS NULL OR json_type(e0) = 'NULL'
+           THEN 'no_entries'
+         WHEN doc_text IS NULL THEN 'bad_base64'
+         WHEN NOT doc_is_object
+              OR (customerName IS NULL AND email IS NULL AND phone IS NULL AND birthDay IS NULL) THEN 'not_customer'
+         WHEN customerName IS NULL OR email IS NULL OR phone IS NULL OR birthDay IS NULL THEN 'incomplete'
+    END AS reason
+  FROM change_docs WHERE store_key IS NULL OR store_key = 'Customer')
+WHERE reason IS NOT NULL"""

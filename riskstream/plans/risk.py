@@ -16,6 +16,7 @@ from riskstream.functions.text import utf8_text
 from riskstream.functions.time import iso_instant, seconds_between, utc_date, utc_hour
 from riskstream.operators.records import risk_events
 from riskstream.operators.sketches import heavy_hitters
+from riskstream.plans.reference_views import RISK
 from riskstream.schemas import RISK_EVENT_TEXT
 from riskstream.sources.topics import read_risk_topic
 
@@ -224,3 +225,61 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, min_share: float = 0.
     ev = risk_events(records, keep=())
     return heavy_hitters(ev.select("customer"), "customer", min_share=min_share, counters=counters).select(
         "customer", "est_records")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RISK_SCORES_SQL = RISK + "SELECT customer, score FROM risk"
+
+PARSE_RISK_EVENTS_SQL = RISK + """
+SELECT "partition", "offset", ts AS "timestamp", customer, score, riskDate FROM risk"""
+
+RISK_SCORES_FROM_OFFSETS_SQL = RISK + """
+SELECT "partition", "offset", customer, score FROM risk"""
+
+LATE_RISK_EVENTS_SQL = RISK + """
+SELECT "partition", "offset", customer, score, riskDate, CAST(ts AS DATE) AS arrival_date,
+       CAST(CAST(ts AS DATE) - riskDate AS INTEGER) AS days_late
+FROM risk WHERE riskDate IS NOT NULL AND CAST(ts AS DATE) - riskDate >= 1"""
+
+RISK_RECORD_QUARANTINE_SQL = RISK + """
+SELECT * FROM (
+  SELECT "partition", "offset", ts AS "timestamp", body,
+    CASE WHEN NOT is_object THEN 'not_json'
+         WHEN customer IS NULL OR customer = '' THEN 'no_customer'
+         WHEN score IS NULL THEN 'bad_score'
+         WHEN riskDate IS NULL THEN 'bad_date' END AS reason
+  FROM risk) WHERE reason IS NOT NULL"""
+
+RISK_FIELD_QUALITY_SQL = RISK + """
+SELECT 'value' AS field, count(*) AS records, count(*) FILTER (WHERE NOT is_object) AS nulls FROM risk
+UNION ALL SELECT 'customer', count(*), count(*) FILTER (WHERE customer IS NULL) FROM risk
+UNION ALL SELECT 'score', count(*), count(*) FILTER (WHERE score IS NULL) FROM risk
+UNION ALL SELECT 'riskDate', count(*), count(*) FILTER (WHERE riskDate IS NULL) FROM risk"""
+
+RISK_JSON_SHAPES_SQL = RISK + """
+SELECT list_sort(list_distinct(json_keys(j))) AS field_names, count(*) AS records
+FROM risk GROUP BY 1"""
+
+INGEST_LAG_BY_HOUR_SQL = RISK + """
+SELECT date_trunc('hour', ts) AS hour, count(*) AS records, avg(lag) AS avg_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag > 3600) AS late_records
+FROM (
+  SELECT ts, (epoch_us(ts) - epoch_us(CAST(replace(replace(risk_date_text, 'T', ' '), 'Z', '') AS TIMESTAMP)))
+             / 1e6 AS lag
+  FROM risk
+  WHERE regexp_full_match(risk_date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z'))
+GROUP BY 1"""
+
+SCORE_HISTOGRAM_SQL = RISK + """
+SELECT CAST(floor(score) AS INTEGER) AS bin, count(*) AS records FROM risk WHERE score IS NOT NULL GROUP BY 1"""
+
+DAILY_RISK_SUMMARY_SQL = RISK + """
+SELECT riskDate, count(*) AS records, count(DISTINCT customer) AS customers, avg(score) AS avg_score,
+       min(score) AS min_score, max(score) AS max_score
+FROM risk WHERE riskDate IS NOT NULL GROUP BY riskDate"""
+
+HOT_CUSTOMERS_SQL = RISK + """
+SELECT customer, count(*) AS records, count(*) / (SELECT count(*) FROM risk_topic) AS share
+FROM risk WHERE customer IS NOT NULL GROUP BY customer
+HAVING count(*) / (SELECT count(*) FROM risk_topic) >= 0.01"""
