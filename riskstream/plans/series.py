@@ -19,6 +19,7 @@ from riskstream.functions.time import MICROS_PER_DAY
 from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
 from riskstream.operators.skew import ROWS_PER_TASK, MAX_HOT_KEYS, salted_inner_join
+from riskstream.plans.reference_views import RISK
 from riskstream.sources.topics import read_risk_topic
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -217,3 +218,114 @@ def score_anomalies(spark: SparkSession, folder: str, min_scored: int = 10, z_li
     z = (F.col("score") - F.col("mean")) / F.col("stddev")
     return joined.select("partition", "offset", "customer", "score", "mean", "stddev", z.alias("z")).where(
         F.abs(F.col("z")) > z_limit)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SCORED = """
+, scored AS (SELECT * FROM risk WHERE customer IS NOT NULL AND score IS NOT NULL)"""
+
+RISK_STATS_PER_CUSTOMER_SQL = RISK + """
+SELECT customer, count(*) AS records, count(score) AS scored, avg(score) AS avg_score,
+       stddev_samp(score) AS stddev_score, min(score) AS min_score, max(score) AS max_score
+FROM risk WHERE customer IS NOT NULL GROUP BY customer"""
+
+TOP_RISKIEST_CUSTOMERS_SQL = RISK + """
+SELECT CAST(row_number() OVER (ORDER BY avg_score DESC, customer) AS INTEGER) AS rank, customer, avg_score, scored
+FROM (SELECT customer, avg(score) AS avg_score, count(score) AS scored
+      FROM risk WHERE customer IS NOT NULL GROUP BY customer HAVING count(score) >= 5)
+ORDER BY avg_score DESC, customer LIMIT 10"""
+
+LATEST_SCORE_PER_CUSTOMER_SQL = RISK + _SCORED + """
+SELECT customer, arg_max(score, (ts, "partition", "offset")) AS score,
+       arg_max({'d': riskDate}, (ts, "partition", "offset")).d AS riskDate,
+       max(ts) AS at, count(*) AS scored
+FROM scored GROUP BY customer"""
+
+FIRST_LAST_SCORE_PER_CUSTOMER_SQL = RISK + _SCORED + """
+SELECT customer, first_score, last_score, CAST(last_score AS DOUBLE) - CAST(first_score AS DOUBLE) AS change,
+       first_at, last_at
+FROM (SELECT customer, arg_min(score, (ts, "partition", "offset")) AS first_score,
+             arg_max(score, (ts, "partition", "offset")) AS last_score, min(ts) AS first_at, max(ts) AS last_at
+      FROM scored GROUP BY customer)"""
+
+CUSTOMER_SCORE_SERIES_SQL = RISK + _SCORED + """
+SELECT customer, list({'at': ts, 'score': score} ORDER BY ts, "partition", "offset") AS points, count(*) AS n
+FROM scored GROUP BY customer"""
+
+SCORE_DELTAS_SQL = RISK + _SCORED + """
+SELECT "partition", "offset", customer, score, lag(score) OVER w AS previous_score,
+       CAST(score AS DOUBLE) - CAST(lag(score) OVER w AS DOUBLE) AS delta
+FROM scored WINDOW w AS (PARTITION BY customer ORDER BY ts, "partition", "offset")"""
+
+RUNNING_AVG_SCORE_SQL = RISK + _SCORED + """
+SELECT "partition", "offset", customer, score, row_number() OVER w AS seq, avg(score) OVER w AS running_avg
+FROM scored WINDOW w AS (PARTITION BY customer ORDER BY ts, "partition", "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+HIGH_RISK_STREAKS_SQL = RISK + _SCORED + """
+, marked AS (
+  SELECT *, row_number() OVER w - sum(CASE WHEN score >= 10.0 THEN 1 ELSE 0 END) OVER w AS grp,
+         score >= 10.0 AS high
+  FROM scored WINDOW w AS (PARTITION BY customer ORDER BY ts, "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT customer, arg_min("partition", (ts, "partition", "offset")) AS start_partition,
+       arg_min("offset", (ts, "partition", "offset")) AS start_offset,
+       min(ts) AS streak_start, max(ts) AS streak_end, count(*) AS length, max(score) AS max_score
+FROM marked WHERE high GROUP BY customer, grp HAVING count(*) >= 3"""
+
+RISK_SESSIONS_SQL = RISK + _SCORED + """
+, gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM scored WINDOW w AS (PARTITION BY customer ORDER BY ts, "partition", "offset")),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY customer ORDER BY ts, "partition", "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM gaps)
+SELECT customer, min(ts) AS session_start, max(ts) AS session_end, count(*) AS records, avg(score) AS avg_score,
+       min(score) AS min_score, max(score) AS max_score
+FROM numbered GROUP BY customer, session_no"""
+
+ROLLING_7DAY_AVG_SQL = RISK + _SCORED + """
+, daily AS (
+  SELECT customer, riskDate, count(*) AS day_scores, sum(score) AS day_sum
+  FROM scored WHERE riskDate IS NOT NULL GROUP BY customer, riskDate)
+SELECT d.customer, d.riskDate, d.day_scores, sum(o.day_scores) AS rolling_scores,
+       sum(o.day_sum) / sum(o.day_scores) AS rolling_avg
+FROM daily d JOIN daily o ON o.customer = d.customer AND o.riskDate BETWEEN d.riskDate - 6 AND d.riskDate
+GROUP BY d.customer, d.riskDate, d.day_scores"""
+
+SLIDING_CUSTOMER_RISK_WINDOWS_SQL = RISK + _SCORED + """
+, placed AS (
+  SELECT customer, score,
+         make_timestamp(((epoch_us(ts) // 21600000000) - k) * 21600000000) AS window_start
+  FROM scored, range(0, 4) AS t(k))
+SELECT customer, window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS records,
+       avg(score) AS avg_score, max(score) AS max_score
+FROM placed GROUP BY customer, window_start"""
+
+SCORE_TREND_PER_CUSTOMER_SQL = RISK + _SCORED + """
+SELECT customer, count(*) AS n, regr_slope(score, t) AS slope_per_day, regr_intercept(score, t) AS intercept
+FROM (SELECT customer, score, (epoch_us(ts) - epoch_us(TIMESTAMP '2026-01-01 00:00:00')) / 86400e6 AS t
+      FROM scored)
+GROUP BY customer HAVING count(*) >= 3 AND var_pop(t) > 0"""
+
+SCORE_ANOMALIES_SQL = RISK + _SCORED + """
+, stats AS (SELECT customer, avg(score) AS mean, stddev_samp(score) AS stddev, count(*) AS n
+            FROM scored GROUP BY customer)
+SELECT s."partition", s."offset", s.customer, s.score, t.mean, t.stddev, (s.score - t.mean) / t.stddev AS z
+FROM scored s JOIN stats t ON s.customer = t.customer
+WHERE t.n >= 10 AND t.stddev > 0 AND abs(s.score - t.mean) > 3 * t.stddev"""
+
+EWMA_RISK_PER_CUSTOMER_SQL = "WITH RECURSIVE " + RISK[len("WITH "):] + _SCORED + """
+, seqd AS (SELECT customer, score, ts,
+                  row_number() OVER (PARTITION BY customer ORDER BY ts, "partition", "offset") AS seq
+           FROM scored),
+ewma(customer, seq, e) AS (
+  SELECT customer, seq, CAST(score AS DOUBLE) FROM seqd WHERE seq = 1
+  UNION ALL
+  SELECT s.customer, s.seq, 0.3 * CAST(s.score AS DOUBLE) + 0.7 * w.e FROM ewma w JOIN seqd s ON s.customer = w.customer
+                                                          AND s.seq = w.seq + 1)
+SELECT l.customer, l.n AS scored, w.e AS ewma, l.last_at
+FROM (SELECT customer, count(*) AS n, max(ts) AS last_at FROM seqd GROUP BY customer) l
+JOIN ewma w ON w.customer = l.customer AND w.seq = l.n"""

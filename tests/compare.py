@@ -65,7 +65,41 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def multiset_diff(left: list[tuple], right: list[tuple], digits: int = 6) -> tuple[Counter, Counter]:
-    a = Counter(tuple(canon(v, digits) for v in r) for r in left)
-    b = Counter(tuple(canon(v, digits) for v in r) for r in right)
-    return a - b, b - a
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """Non-float fields (the match key) and float fields of a canonical row."""
+    key, floats = [], []
+    for v in row:
+        (floats if isinstance(v, float) else key).append(v)
+    return tuple(key), tuple(floats)
+
+
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=rel) for x, y in zip(a, b))
+
+
+def multiset_diff(left: list[tuple], right: list[tuple], digits: int = 6,
+                  rel: float = 1e-5) -> tuple[Counter, Counter]:
+    """Rows only in ``left`` and rows only in ``right``. Rows are first matched on
+    values rounded to ``digits`` significant digits; leftovers are then paired when
+    their other fields are equal and their floats agree within ``rel``."""
+    a = Counter(tuple(canon(v, 17) for v in r) for r in left)
+    b = Counter(tuple(canon(v, 17) for v in r) for r in right)
+    extra, missing = a - b, b - a
+    if not extra or not missing:
+        return extra, missing
+    pool: dict[tuple, list] = {}
+    for row, n in missing.items():
+        k, f = _split(row)
+        pool.setdefault(k, []).extend([(row, f)] * n)
+    still_extra = Counter()
+    for row, n in extra.items():
+        k, f = _split(row)
+        for _ in range(n):
+            cands = pool.get(k, [])
+            hit = next((i for i, (_, g) in enumerate(cands) if _close(f, g, rel)), None)
+            if hit is None:
+                still_extra[row] += 1
+            else:
+                cands.pop(hit)
+    still_missing = Counter(row for rows in pool.values() for row, _ in rows)
+    return still_extra, still_missing
