@@ -24,6 +24,7 @@ from riskstream.operators.records import any_document_field, customer_documents,
 from riskstream.operators.skew import hot_keys, salted_inner_join
 from riskstream.plans.customers import dimension_rows, latest_profiles, snapshot_with_email
 from riskstream.plans.series import customer_stats_rows, latest_score_rows
+from riskstream.plans.reference_views import ALL_TABLES, ENRICHMENT, RISK_AND_CHANGES
 from riskstream.sources.topics import read_change_topic, read_risk_topic, read_snapshot
 
 RISK_ID = ["partition", "offset"]
@@ -388,3 +389,167 @@ def scores_before_profile(spark: SparkSession, folder: str) -> DataFrame:
                                       F.col("timestamp") < F.col("first_write_at"))
     return joined.select("partition", "offset", "customer", "timestamp", "first_write_at",
                          whole_seconds_floor(F.col("first_write_at"), F.col("timestamp")).alias("wait_seconds"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RISK_WITH_BIRTH_YEAR_SQL = ENRICHMENT + "SELECT customer, score, email, birthYear FROM enriched"
+
+RISK_RESULTS_KEYED_JSON_SQL = ENRICHMENT + """
+SELECT customer AS key,
+  '{"customer":' || to_json(customer) || coalesce(',"score":' || CAST(score AS VARCHAR), '')
+  || ',"email":' || to_json(email) || coalesce(',"birthYear":' || CAST(birthYear AS VARCHAR), '') || '}' AS value
+FROM enriched"""
+
+ENRICHED_RISK_BY_DAY_FOLDERS_SQL = ENRICHMENT + "SELECT customer, score, email, birthYear, riskDate FROM enriched"
+
+RISK_RESULTS_IDEMPOTENT_TABLE_SQL = ENRICHMENT + """
+SELECT "partition" AS risk_partition, "offset" AS risk_offset, doc_partition, doc_offset, customer, score, email,
+       birthYear
+FROM enriched"""
+
+RISK_WITH_BIRTH_YEAR_TIME_BOUNDED_SQL = ENRICHMENT + """
+SELECT customer, score, email, birthYear, ts AS risk_timestamp, doc_ts AS doc_timestamp
+FROM enriched WHERE doc_ts BETWEEN ts - INTERVAL 7 DAY AND ts + INTERVAL 1 HOUR"""
+
+RISK_WITH_BIRTH_YEAR_DEDUPLICATED_SQL = RISK_AND_CHANGES + """
+, risk_first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "key", "value" ORDER BY ts, "partition", "offset") AS rn
+                 FROM risk) WHERE rn = 1),
+change_first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "key", "value" ORDER BY ts, "partition", "offset") AS rn
+                 FROM documents) WHERE rn = 1),
+doc_versions AS (
+  SELECT DISTINCT customerName, email, phone, birthDay FROM change_first WHERE email IS NOT NULL)
+SELECT r."partition", r."offset", r.customer, r.score, d.email, CAST(year(d.birthDay) AS INTEGER) AS birthYear
+FROM risk_first r JOIN doc_versions d ON r.customer = d.email"""
+
+RISK_WITH_BIRTH_YEAR_AS_OF_SQL = RISK_AND_CHANGES + """
+SELECT "partition", "offset", customer, score, CAST(year(m.b) AS INTEGER) AS birthYear,
+       m.p AS profile_partition, m.o AS profile_offset
+FROM (
+  SELECT r."partition", r."offset", r.customer, r.score,
+    arg_max({'b': w.birthDay, 'p': w."partition", 'o': w."offset"}, (w.ts, w."partition", w."offset")) AS m
+  FROM risk r LEFT JOIN writes w ON w.email = r.customer AND w.ts <= r.ts
+  WHERE r.customer IS NOT NULL
+  GROUP BY r."partition", r."offset", r.customer, r.score, r.ts)"""
+
+_DIMENSION = """
+, snap AS (
+  SELECT email, arg_max({'b': birthDay}, member).b AS birthDay
+  FROM snapshot_docs WHERE email IS NOT NULL GROUP BY email),
+dimension AS (
+  SELECT coalesce(f.email, s.email) AS email,
+         CASE WHEN f.email IS NOT NULL THEN f.birthDay ELSE s.birthDay END AS birthDay
+  FROM latest_profile f FULL OUTER JOIN snap s ON f.email = s.email)"""
+
+RISK_WITH_DIMENSION_BIRTH_YEAR_SQL = ALL_TABLES + _DIMENSION + """
+SELECT r."partition", r."offset", r.customer, r.score, r.riskDate, CAST(year(d.birthDay) AS INTEGER) AS birthYear
+FROM risk r JOIN dimension d ON r.customer = d.email"""
+
+CUSTOMER_AGE_AT_RISK_SQL = RISK_AND_CHANGES + """
+SELECT r."partition", r."offset", r.customer, r.score, r.riskDate,
+  CAST(year(r.riskDate) - year(p.birthDay)
+       - CASE WHEN month(r.riskDate) * 100 + day(r.riskDate) < month(p.birthDay) * 100 + day(p.birthDay)
+              THEN 1 ELSE 0 END AS INTEGER) AS age
+FROM risk r JOIN latest_profile p ON r.customer = p.email
+WHERE r.riskDate IS NOT NULL AND p.birthDay IS NOT NULL"""
+
+_AGES = """
+, ages AS (
+  SELECT r.riskDate, r.score,
+    year(r.riskDate) - year(p.birthDay)
+      - CASE WHEN month(r.riskDate) * 100 + day(r.riskDate) < month(p.birthDay) * 100 + day(p.birthDay)
+             THEN 1 ELSE 0 END AS age
+  FROM risk r JOIN latest_profile p ON r.customer = p.email
+  WHERE r.riskDate IS NOT NULL AND p.birthDay IS NOT NULL)"""
+
+RISK_BY_AGE_BAND_DAILY_SQL = RISK_AND_CHANGES + _AGES + """
+SELECT riskDate, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, count(*) AS records, count(score) AS scored,
+       avg(score) AS avg_score
+FROM ages GROUP BY 1, 2"""
+
+SCORE_AGE_REGRESSION_SQL = RISK_AND_CHANGES + _AGES + """
+SELECT count(*) AS n, regr_intercept(score, age) AS intercept, regr_slope(score, age) AS slope,
+       regr_r2(score, age) AS r2
+FROM ages WHERE score IS NOT NULL"""
+
+RISK_BY_BIRTH_YEAR_SQL = ENRICHMENT + """
+SELECT birthYear, count(*) AS scores, avg(score) AS avg_score, min(score) AS min_score, max(score) AS max_score
+FROM enriched WHERE birthYear IS NOT NULL AND score IS NOT NULL GROUP BY birthYear"""
+
+DAILY_RISK_BY_BIRTH_YEAR_SQL = ENRICHMENT + """
+SELECT riskDate, birthYear, count(*) AS scores, avg(score) AS avg_score, min(score) AS min_score,
+       max(score) AS max_score
+FROM enriched WHERE riskDate IS NOT NULL AND birthYear IS NOT NULL AND score IS NOT NULL
+GROUP BY riskDate, birthYear"""
+
+MEDIAN_SCORE_BY_BIRTH_YEAR_SQL = ENRICHMENT + """
+SELECT birthYear, max(n) AS scores, min(score) FILTER (WHERE rn = CAST(ceil(n / 2) AS BIGINT)) AS median_score
+FROM (SELECT birthYear, score, row_number() OVER (PARTITION BY birthYear ORDER BY score) AS rn,
+             count(*) OVER (PARTITION BY birthYear) AS n
+      FROM enriched WHERE birthYear IS NOT NULL AND score IS NOT NULL)
+GROUP BY birthYear"""
+
+PEER_PERCENTILE_BY_BIRTH_DECADE_SQL = RISK_AND_CHANGES + """
+, avgs AS (SELECT customer, avg(score) AS avg_score FROM risk WHERE customer IS NOT NULL GROUP BY customer),
+placed AS (
+  SELECT a.customer, CAST(floor(p.birthYear / 10) * 10 AS INTEGER) AS birth_decade, a.avg_score
+  FROM avgs a JOIN latest_profile p ON a.customer = p.email
+  WHERE p.birthYear IS NOT NULL AND a.avg_score IS NOT NULL)
+SELECT customer, birth_decade, avg_score,
+  CASE WHEN count(*) OVER (PARTITION BY birth_decade) > 1
+       THEN (rank() OVER (PARTITION BY birth_decade ORDER BY avg_score) - 1)
+            / (count(*) OVER (PARTITION BY birth_decade) - 1)
+       ELSE 0.0 END AS percentile
+FROM placed"""
+
+CUSTOMER_RISK_PROFILE_EXPORT_SQL = ALL_TABLES + """
+, snap AS (
+  SELECT email, arg_max({'n': customerName, 'p': phone, 'b': birthDay}, member) AS s
+  FROM snapshot_docs WHERE email IS NOT NULL GROUP BY email),
+dimension AS (
+  SELECT coalesce(f.email, s.email) AS email,
+    CASE WHEN f.email IS NOT NULL THEN f.customerName ELSE s.s.n END AS customerName,
+    CASE WHEN f.email IS NOT NULL THEN f.phone ELSE s.s.p END AS phone,
+    CASE WHEN f.email IS NOT NULL THEN f.birthDay ELSE s.s.b END AS birthDay
+  FROM latest_profile f FULL OUTER JOIN snap s ON f.email = s.email),
+stats AS (
+  SELECT customer, count(*) AS records, count(score) AS scored, avg(score) AS avg_score
+  FROM risk WHERE customer IS NOT NULL GROUP BY customer),
+last AS (
+  SELECT customer, arg_max(score, (ts, "partition", "offset")) AS last_score, max(ts) AS last_at
+  FROM risk WHERE customer IS NOT NULL AND score IS NOT NULL GROUP BY customer)
+SELECT d.email, d.customerName, d.phone, CAST(year(d.birthDay) AS INTEGER) AS birthYear,
+       coalesce(s.records, 0) AS records, coalesce(s.scored, 0) AS scored, s.avg_score, l.last_score, l.last_at
+FROM dimension d LEFT JOIN stats s ON d.email = s.customer LEFT JOIN last l ON d.email = l.customer"""
+
+UNMATCHED_RISK_CUSTOMERS_SQL = RISK_AND_CHANGES + """
+SELECT customer, count(*) AS records, min(ts) AS first_seen, max(ts) AS last_seen
+FROM risk WHERE customer IS NOT NULL
+  AND customer NOT IN (SELECT email FROM documents WHERE email IS NOT NULL)
+GROUP BY customer"""
+
+CUSTOMERS_WITHOUT_SCORES_SQL = RISK_AND_CHANGES + """
+SELECT email, updated_at FROM latest_profile
+WHERE email NOT IN (SELECT customer FROM risk WHERE customer IS NOT NULL)"""
+
+NEAR_MISS_CUSTOMER_MATCHES_SQL = RISK_AND_CHANGES + """
+, counts AS (SELECT customer, count(*) AS records FROM risk WHERE customer IS NOT NULL GROUP BY customer)
+SELECT c.customer, p.email, c.records
+FROM counts c JOIN latest_profile p
+  ON lower(regexp_replace(c.customer, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(p.email, '^\\s+|\\s+$', '', 'g'))
+WHERE c.customer NOT IN (SELECT email FROM latest_profile)"""
+
+CUSTOMER_ONBOARDING_GAP_SQL = RISK_AND_CHANGES + """
+, fw AS (SELECT email, min(ts) AS first_write_at FROM writes GROUP BY email),
+fs AS (SELECT customer, min(ts) AS first_score_at FROM risk WHERE customer IS NOT NULL GROUP BY customer)
+SELECT fw.email, fw.first_write_at, fs.first_score_at,
+  CAST(trunc((epoch_us(fs.first_score_at) - epoch_us(fw.first_write_at)) / 1e6) AS BIGINT) AS gap_seconds
+FROM fw LEFT JOIN fs ON fw.email = fs.customer"""
+
+SCORES_BEFORE_PROFILE_SQL = RISK_AND_CHANGES + """
+, fw AS (SELECT email, min(ts) AS first_write_at FROM writes GROUP BY email)
+SELECT r."partition", r."offset", r.customer, r.ts AS "timestamp", fw.first_write_at,
+  CAST(floor((epoch_us(fw.first_write_at) - epoch_us(r.ts)) / 1e6) AS BIGINT) AS wait_seconds
+FROM risk r JOIN fw ON r.customer = fw.email WHERE r.ts < fw.first_write_at"""
