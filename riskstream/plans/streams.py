@@ -16,6 +16,7 @@ from riskstream.functions.text import strict_date, utf8_text
 from riskstream.functions.time import iso_instant
 from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import risk_events
+from riskstream.plans.reference_views import RISK
 from riskstream.sources.topics import read_risk_topic
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -75,3 +76,34 @@ def streaming_dedup_within_watermark(spark: SparkSession, folder: str, bound_min
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     keep = F.col("prev_timestamp").isNull() | (gap > F.lit(bound_minutes * 60_000_000))
     return scanned.where(keep).select("partition", "offset", "timestamp", "key", "value")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+HOURLY_RISK_WINDOWS_SQL = RISK + """
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS records, count(score) AS scored, avg(score) AS avg_score, count(DISTINCT customer) AS customers
+FROM risk GROUP BY 1, 2"""
+
+WATERMARKED_WINDOW_COUNTS_SQL = RISK + """
+, timed AS (
+  SELECT "partition", "offset", ts,
+    coalesce(CASE WHEN regexp_full_match(risk_date_text,
+                                         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z')
+                  THEN CAST(replace(replace(risk_date_text, 'T', ' '), 'Z', '') AS TIMESTAMP) END,
+             CAST(riskDate AS TIMESTAMP)) AS event_time
+  FROM risk),
+flagged AS (
+  SELECT event_time, event_time < max(event_time) OVER (ORDER BY ts, "partition", "offset"
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                                  - INTERVAL 2 HOUR AS late
+  FROM timed WHERE event_time IS NOT NULL)
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) FILTER (WHERE NOT late) AS records, count(*) FILTER (WHERE late) AS dropped_late
+FROM flagged GROUP BY 1, 2 HAVING count(*) FILTER (WHERE NOT late) > 0"""
+
+STREAMING_DEDUP_WITHIN_WATERMARK_SQL = """
+SELECT "partition", "offset", ts AS "timestamp", "key", "value"
+FROM (SELECT *, lag(ts) OVER (PARTITION BY "key", "value" ORDER BY ts, "partition", "offset") AS prev_ts
+      FROM (SELECT "partition", "offset", timezone('UTC', "timestamp") AS ts, "key", "value" FROM risk_topic))
+WHERE prev_ts IS NULL OR ts - prev_ts > INTERVAL 10 MINUTE"""

@@ -11,6 +11,7 @@ from riskstream.functions.text import is_padded_base64, strict_base64_text, utf8
 from riskstream.functions.time import utc_date, utc_hour
 from riskstream.operators.dedup import copy_groups
 from riskstream.operators.records import change_envelopes
+from riskstream.plans.reference_views import CHANGES
 from riskstream.sources.topics import read_change_topic, read_risk_topic
 
 
@@ -100,3 +101,58 @@ def raw_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Both topics' raw records with their UTC day, one row per record identity."""
     recs = archive_rows(_both_topics(spark, folder))
     return recs.dropDuplicates(["topic", "partition", "offset"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_BOTH = """
+WITH recs AS (
+  SELECT topic, "partition", "offset", "key", "value", timezone('UTC', "timestamp") AS ts FROM risk_topic
+  UNION ALL
+  SELECT topic, "partition", "offset", "key", "value", timezone('UTC', "timestamp") AS ts FROM change_topic)
+"""
+
+HOURLY_TOPIC_VOLUME_SQL = _BOTH + """
+SELECT topic, date_trunc('hour', ts) AS hour, count(*) AS records, count(*) FILTER (WHERE "value" IS NULL)
+       AS null_values, coalesce(sum(octet_length("value")), 0) AS value_bytes
+FROM recs GROUP BY 1, 2"""
+
+PARTITION_VOLUME_SQL = _BOTH + """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min(ts) AS first_timestamp, max(ts) AS last_timestamp, count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       count(*) FILTER (WHERE "value" IS NULL) AS null_values
+FROM recs GROUP BY 1, 2"""
+
+OFFSET_GAPS_SQL = _BOTH + """
+SELECT topic, "partition", after_offset, before_offset, before_offset - after_offset - 1 AS missing
+FROM (SELECT topic, "partition", "offset" AS after_offset,
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS before_offset
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM recs))
+WHERE before_offset - after_offset > 1"""
+
+_COPIES = """
+SELECT "partition", "offset", ts AS "timestamp", "key", "value", copies
+FROM (SELECT *, row_number() OVER (PARTITION BY "key", "value" ORDER BY ts, "partition", "offset") AS rn,
+             count(*) OVER (PARTITION BY "key", "value") AS copies
+      FROM (SELECT "partition", "offset", timezone('UTC', "timestamp") AS ts, "key", "value" FROM {table}))
+WHERE rn = 1"""
+
+RISK_REPLAY_DEDUP_SQL = _COPIES.format(table="risk_topic")
+
+CHANGE_REPLAY_DEDUP_SQL = _COPIES.format(table="change_topic")
+
+CHANGE_ENVELOPE_SHAPES_SQL = CHANGES + """
+SELECT CASE WHEN is_object THEN store_key END AS store_key,
+  CASE WHEN NOT is_object THEN 'not_json'
+       WHEN entries IS NULL THEN 'no_entries'
+       WHEN json_array_length(entries) = 0 THEN 'empty'
+       WHEN json_type(e0) = 'NULL' OR element IS NULL THEN 'null_first'
+       WHEN doc_text IS NULL THEN 'bad_base64'
+       ELSE 'decoded' END AS shape,
+  count(*) AS records
+FROM change_docs GROUP BY 1, 2"""
+
+RAW_TOPIC_ARCHIVE_SQL = _BOTH + """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "key", "value", ts AS "timestamp",
+       CAST(ts AS DATE) AS day
+FROM recs"""
