@@ -19,7 +19,7 @@ customer may own a third of the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -38,20 +38,33 @@ def _position(df: DataFrame, col: str):
     return F.col(col).cast("double")
 
 
+def hot_slice_stats(df: DataFrame, key: Column, position: Column, rows_per_slice: int = ROWS_PER_SLICE,
+                    max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Slicing plan for hot keys: (_hot_key, _p0, _width) for the ``max_hot_keys``
+    largest keys with more than ``rows_per_slice`` rows. ``position`` is a number that
+    rises with the scan order (epoch microseconds for time).
+
+    Any frame whose keys match the scanned ones will do, so a job can count keys on a
+    cheap column (a topic's message key) instead of decoding the body first.
+    """
+    return (df.select(key.alias("_hot_key"), position.alias("_pos")).where(F.col("_hot_key").isNotNull())
+            .groupBy("_hot_key")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_p0"), F.max("_pos").alias("_p1"))
+            .where(F.col("_rows") > rows_per_slice)
+            .orderBy(F.desc("_rows")).limit(max_hot_keys)
+            .select("_hot_key", "_p0",
+                    ((F.col("_p1") - F.col("_p0")) * F.lit(float(rows_per_slice)) / F.col("_rows")).alias("_width")))
+
+
 def assign_slices(df: DataFrame, key: str, ts: str, rows_per_slice: int = ROWS_PER_SLICE,
-                  max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                  max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
     """Add ``_slice``: 0 for ordinary keys; for hot keys, a slice number that never
     decreases with ``ts`` (a timestamp or number), sized for about ``rows_per_slice``
-    rows each."""
+    rows each. ``hot`` is a precomputed :func:`hot_slice_stats` frame."""
     pos = _position(df, ts)
-    stats = (df.where(F.col(key).isNotNull()).select(key, pos.alias("_pos")).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_p0"), F.max("_pos").alias("_p1"))
-             .where(F.col("_rows") > rows_per_slice)
-             .orderBy(F.desc("_rows")).limit(max_hot_keys)
-             .select(F.col(key).alias("_hot_key"), "_p0",
-                     ((F.col("_p1") - F.col("_p0")) * F.lit(float(rows_per_slice)) / F.col("_rows"))
-                     .alias("_width")))
-    hot = F.broadcast(stats)
+    if hot is None:
+        hot = hot_slice_stats(df, F.col(key), pos, rows_per_slice, max_hot_keys)
+    hot = F.broadcast(hot)
     out = df.join(hot, df[key] == hot["_hot_key"], "left")
     slice_no = F.when(F.col("_width") > 0, F.floor((pos - F.col("_p0")) / F.col("_width")))
     return out.withColumn(SLICE, F.coalesce(slice_no, F.lit(0)).cast("long")).drop("_hot_key", "_p0", "_width")
@@ -61,7 +74,7 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
                  previous: tuple[str, ...] = (), running_sums: tuple[str, ...] = (),
                  last_non_null: tuple[str, ...] = (), running_max: tuple[str, ...] = (),
                  rows_per_slice: int = ROWS_PER_SLICE,
-                 max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                 max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
     """Walk each key's rows in ``order`` and add, per row:
 
     - ``seq``: 1-based position among the key's rows; ``key_rows``: the key's row count;
@@ -72,12 +85,18 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
 
     ``ts`` (a timestamp column, default ``order[0]``) is what hot keys are sliced on; it
     must be the leading order column. A frame that already has ``_slice`` (from an
-    earlier scan) keeps it, so a second scan reuses the partitioning of the first.
+    earlier scan) keeps it, so a second scan reuses the slicing of the first.
+    ``hot`` optionally gives the hot-key slicing plan (:func:`hot_slice_stats`).
     Rows with a null key are dropped.
+
+    The rows are shuffled once, by (key, slice); the slice summaries aggregate and
+    the windows run on that same exchange, so the input is read and decoded once
+    for both (Spark reuses the identical exchange).
     """
     ts = ts or order[0]
     base = df.where(F.col(key).isNotNull())
-    sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, max_hot_keys)
+    sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, max_hot_keys, hot)
+    sliced = sliced.repartition(key, SLICE)
     order_cols = [F.col(c) for c in order]
     order_key = F.struct(*order_cols)
 
@@ -109,22 +128,36 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
     # spread by (key, slice) rather than collapsing a hot key into one partition.
     offsets = summary.select(*cols).repartition(key, SLICE)
 
-    joined = sliced.join(offsets, [key, SLICE], "inner")
     w = Window.partitionBy(key, SLICE).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rn = F.row_number().over(w)
-    out = joined.withColumn("_rn", rn)
+    local = sliced.withColumn("_rn", F.row_number().over(w))
+    for c in previous:
+        local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    for c in running_sums:
+        local = local.withColumn(f"_lrun_{c}", F.coalesce(F.sum(c).over(upto), F.lit(0)))
+    for c in last_non_null:
+        local = local.withColumn(f"_lff_{c}", F.last(c, ignorenulls=True).over(upto))
+    for c in running_max:
+        local = local.withColumn(f"_lmax_{c}", F.max(c).over(upto))
+
+    out = local.join(offsets, [key, SLICE], "inner")
     out = out.withColumn("seq", F.col("_before") + F.col("_rn"))
     for c in previous:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_prev_last").getField(c))
-                             .otherwise(F.lag(c).over(w)))
+                             .otherwise(F.col(f"_lag_{c}")))
+    for c in running_sums:
+        out = out.withColumn(f"run_{c}", F.col(f"_lrun_{c}") + F.col(f"_before_{c}"))
+    for c in last_non_null:
+        out = out.withColumn(f"ffill_{c}", F.coalesce(F.col(f"_lff_{c}"), F.col(f"_before_lnn_{c}")))
+    for c in running_max:
+        out = out.withColumn(f"max_{c}", F.greatest(F.col(f"_lmax_{c}"), F.col(f"_before_max_{c}")))
+    drop = ["_rn", "_before", "_prev_last"]
+    for c in previous:
+        drop.append(f"_lag_{c}")
     for c in running_sums:
-        out = out.withColumn(f"run_{c}", F.coalesce(F.sum(c).over(upto), F.lit(0)) + F.col(f"_before_{c}"))
+        drop += [f"_before_{c}", f"_lrun_{c}"]
     for c in last_non_null:
-        out = out.withColumn(f"ffill_{c}", F.coalesce(F.last(c, ignorenulls=True).over(upto),
-                                                      F.col(f"_before_lnn_{c}")))
+        drop += [f"_before_lnn_{c}", f"_lff_{c}"]
     for c in running_max:
-        out = out.withColumn(f"max_{c}", F.greatest(F.max(c).over(upto), F.col(f"_before_max_{c}")))
-    drop = ["_rn", "_before", "_prev_last"] + [f"_before_{c}" for c in running_sums] + \
-        [f"_before_lnn_{c}" for c in last_non_null] + [f"_before_max_{c}" for c in running_max]
+        drop += [f"_before_max_{c}", f"_lmax_{c}"]
     return out.drop(*[d for d in drop if d in out.columns])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions.time import MICROS_PER_DAY
-from riskstream.operators.ordered import ordered_scan
+from riskstream.operators.ordered import hot_slice_stats, ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
 from riskstream.operators.skew import ROWS_PER_TASK, MAX_HOT_KEYS, salted_inner_join
 from riskstream.plans.reference_views import RISK
@@ -35,6 +35,18 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return scored_records(read_risk_topic(spark, folder))
 
 
+def risk_hot_slices(records: DataFrame) -> DataFrame:
+    """Hot-customer slicing plan from the risk topic's message key (the e-mail bytes)
+    and record time: two narrow columns, no JSON decoding."""
+    return hot_slice_stats(records, F.col("key").cast("string"), F.unix_micros("timestamp").cast("double"))
+
+
+def _scan_scored(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
+    """Scored records walked per customer in record order (see ``ordered_scan``)."""
+    records = read_risk_topic(spark, folder)
+    return ordered_scan(scored_records(records), "customer", ORDER, hot=risk_hot_slices(records), **kwargs)
+
+
 # ---------------------------------------------------------------- statistics
 
 def customer_stats_rows(records: DataFrame) -> DataFrame:
@@ -97,15 +109,16 @@ def customer_score_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Each score with the same customer's previous score and the change from it."""
-    scanned = ordered_scan(_scored(spark, folder), "customer", ORDER, previous=("score",))
+    scanned = _scan_scored(spark, folder, previous=("score",))
     return scanned.select("partition", "offset", "customer", "score", F.col("prev_score").alias("previous_score"),
                           (F.col("score").cast("double") - F.col("prev_score").cast("double")).alias("delta"))
 
 
 def running_avg_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's cumulative average score after every new score."""
-    rows = _scored(spark, folder).withColumn("score_d", F.col("score").cast("double"))
-    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("score_d",))
+    records = read_risk_topic(spark, folder)
+    rows = scored_records(records).withColumn("score_d", F.col("score").cast("double"))
+    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("score_d",), hot=risk_hot_slices(records))
     return scanned.select("partition", "offset", "customer", "score", F.col("seq").cast("bigint").alias("seq"),
                           (F.col("run_score_d") / F.col("seq")).alias("running_avg"))
 
@@ -116,8 +129,9 @@ def high_risk_streaks(spark: SparkSession, folder: str, threshold: float = 10.0,
     Gaps and islands: within a run, position minus the running count of high scores
     is constant, so it names the run; runs are then plain grouped aggregates.
     """
-    rows = _scored(spark, folder).withColumn("high", (F.col("score") >= threshold).cast("long"))
-    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("high",))
+    records = read_risk_topic(spark, folder)
+    rows = scored_records(records).withColumn("high", (F.col("score") >= threshold).cast("long"))
+    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("high",), hot=risk_hot_slices(records))
     runs = scanned.where(F.col("high") == 1).withColumn("run_id", F.col("seq") - F.col("run_high"))
     first = F.min_by(F.struct("partition", "offset", "timestamp"), record_order_key())
     agg = runs.groupBy("customer", "run_id").agg(
@@ -131,7 +145,7 @@ def high_risk_streaks(spark: SparkSession, folder: str, threshold: float = 10.0,
 def risk_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions: a customer's scores separated by more than ``gap_minutes``
     without a score start a new session."""
-    first = ordered_scan(_scored(spark, folder), "customer", ORDER, previous=("timestamp",))
+    first = _scan_scored(spark, folder, previous=("timestamp",))
     gap_us = gap_minutes * 60 * 1_000_000
     starts = (F.col("prev_timestamp").isNull()
               | ((F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) > gap_us)).cast("long")
@@ -150,7 +164,7 @@ def ewma_risk_per_customer(spark: SparkSession, folder: str, alpha: float = 0.3)
     sum: the i-th of n scores weighs alpha*(1-alpha)^(n-i), the first (1-alpha)^(n-1).
     With positions from an ordered scan the sum is a plain grouped aggregation.
     """
-    scanned = ordered_scan(_scored(spark, folder), "customer", ORDER)
+    scanned = _scan_scored(spark, folder)
     age = (F.col("key_rows") - F.col("seq")).cast("double")
     weight = F.pow(F.lit(1.0 - alpha), age) * F.when(F.col("seq") == 1, F.lit(1.0)).otherwise(F.lit(alpha))
     return scanned.groupBy("customer").agg(

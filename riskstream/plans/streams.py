@@ -20,6 +20,9 @@ from riskstream.plans.reference_views import RISK
 from riskstream.sources.topics import read_risk_topic
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
+# A scan over one whole topic has a single key, so it is cut into slices of this many
+# records; the per-slice summaries (records / slice size rows) meet in one task.
+TOPIC_ROWS_PER_SLICE = 100_000
 
 
 def event_time_column(value: Column | None = None) -> Column:
@@ -58,7 +61,8 @@ def watermarked_window_counts(spark: SparkSession, folder: str, window: str = "1
     records = read_risk_topic(spark, folder)
     ev = records.select("topic", "partition", "offset", "timestamp", event_time_column().alias("event_time"))
     ev = ev.where(F.col("event_time").isNotNull()).withColumn("event_us", F.unix_micros("event_time"))
-    scanned = ordered_scan(ev, "topic", ARRIVAL_ORDER, running_max=("event_us",))
+    scanned = ordered_scan(ev, "topic", ARRIVAL_ORDER, running_max=("event_us",),
+                           rows_per_slice=TOPIC_ROWS_PER_SLICE)
     late = F.col("event_us") < F.col("max_event_us") - F.lit(lateness_hours * 3_600_000_000)
     flagged = scanned.select("event_time", late.alias("late"))
     agg = flagged.groupBy(F.window("event_time", window).alias("w")).agg(

@@ -22,9 +22,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields far fewer partitions than the cluster has cores.
+
+    Decoding JSON is the costly step of every job and runs where the rows are. A
+    landed table with few row groups is read by few tasks, so it is redistributed
+    round-robin first; a large table already has a split per row group and is left
+    as it is, adding no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic records from Parquet (a file or a folder of files)."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path).select(*_TOPIC_COLUMNS)
+    return spread_small_scan(spark.read.schema(TOPIC_RECORD).parquet(path).select(*_TOPIC_COLUMNS))
 
 
 def read_risk_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +49,7 @@ def read_change_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The customer sorted-set dump: one row per member with its score."""
-    return spark.read.schema(SNAPSHOT_MEMBER).parquet(table_path(folder, SNAPSHOT_TABLE))
+    return spread_small_scan(spark.read.schema(SNAPSHOT_MEMBER).parquet(table_path(folder, SNAPSHOT_TABLE)))
 
 
 def topic_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
