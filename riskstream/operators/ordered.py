@@ -100,9 +100,11 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
     order_cols = [F.col(c) for c in order]
     order_key = F.struct(*order_cols)
 
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if previous:
-        aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), order_key).alias("_last"))
+    # The summary keeps each slice's whole last row. Besides giving the previous
+    # values it makes this branch read the same columns as the row branch, so both
+    # read one shared exchange and the input is computed (and decoded) once.
+    aggs = [F.count(F.lit(1)).alias("_n"),
+            F.max_by(F.struct(*[F.col(c) for c in sliced.columns]), order_key).alias("_last")]
     for c in running_sums:
         aggs.append(F.sum(c).alias(f"_sum_{c}"))
     for c in last_non_null:
@@ -118,6 +120,8 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
             F.sum("_n").over(Window.partitionBy(key)).alias("key_rows")]
     if previous:
         cols.append(F.lag("_last").over(per_key).alias("_prev_last"))
+    else:
+        cols.append(F.col("_last").isNotNull().alias("_has_last"))
     for c in running_sums:
         cols.append(F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}"))
     for c in last_non_null:
@@ -151,7 +155,7 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
         out = out.withColumn(f"ffill_{c}", F.coalesce(F.col(f"_lff_{c}"), F.col(f"_before_lnn_{c}")))
     for c in running_max:
         out = out.withColumn(f"max_{c}", F.greatest(F.col(f"_lmax_{c}"), F.col(f"_before_max_{c}")))
-    drop = ["_rn", "_before", "_prev_last"]
+    drop = ["_rn", "_before", "_prev_last", "_has_last"]
     for c in previous:
         drop.append(f"_lag_{c}")
     for c in running_sums:

@@ -27,12 +27,17 @@ def record_order_key() -> Column:
     return F.struct(*[F.col(c) for c in RECORD_ORDER])
 
 
-def risk_events(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+def risk_events(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
+                with_date_text: bool = False) -> DataFrame:
     """One row per risk record: ``keep`` columns plus customer (text exactly as written),
-    score (32-bit float) and riskDate (the date opening the riskDate text)."""
+    score (32-bit float) and riskDate (the date opening the riskDate text); on request
+    also risk_date_text, the raw riskDate value as text."""
     parsed = expand_parsed(records, utf8_text(F.col("value")), RISK_EVENT_TEXT, list(keep))
-    return parsed.select(*keep, "customer", finite_or_null(F.col("score")).alias("score"),
-                         strict_date(F.col("riskDate")).alias("riskDate"))
+    cols = [*keep, "customer", finite_or_null(F.col("score")).alias("score"),
+            strict_date(F.col("riskDate")).alias("riskDate")]
+    if with_date_text:
+        cols.append(F.col("riskDate").alias("risk_date_text"))
+    return parsed.select(*cols)
 
 
 def change_envelopes(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:

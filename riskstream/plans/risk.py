@@ -165,9 +165,8 @@ def ingest_lag_by_hour(spark: SparkSession, folder: str, late_seconds: float = 3
     """Per UTC hour of arrival: how long events with a full ISO instant as riskDate took
     to reach the topic (record timestamp minus that instant, in seconds)."""
     records = read_risk_topic(spark, folder)
-    text = utf8_text(F.col("value"))
-    parsed = records.select("timestamp", F.inline(F.array(F.from_json(text, RISK_EVENT_TEXT))))
-    ev = parsed.select("timestamp", iso_instant(F.col("riskDate")).alias("event_time")).where(
+    parsed = risk_events(records, keep=("timestamp",), with_date_text=True)
+    ev = parsed.select("timestamp", iso_instant(F.col("risk_date_text")).alias("event_time")).where(
         F.col("event_time").isNotNull())
     lag = seconds_between(F.col("timestamp"), F.col("event_time"))
     return (ev.select(utc_hour(F.col("timestamp")).alias("hour"), lag.alias("lag"))

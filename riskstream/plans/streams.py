@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.functions.text import strict_date, utf8_text
 from riskstream.functions.time import iso_instant
 from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import risk_events
@@ -25,14 +24,22 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 TOPIC_ROWS_PER_SLICE = 100_000
 
 
-def event_time_column(value: Column | None = None) -> Column:
+def event_time_column(text: Column | None = None, day: Column | None = None) -> Column:
     """The instant a risk event describes: its riskDate as a full ISO instant, or the
-    start (UTC) of its riskDate when only a date is readable; else null."""
-    text = F.get_json_object(utf8_text(value if value is not None else F.col("value")), "$.riskDate")
-    day = strict_date(text)
+    start (UTC) of its riskDate when only a date is readable; else null. Takes the
+    raw riskDate text and the parsed date (columns of :func:`risk_events` with
+    ``with_date_text``)."""
+    text = text if text is not None else F.col("risk_date_text")
+    day = day if day is not None else F.col("riskDate")
     return F.coalesce(iso_instant(text), F.to_timestamp(day))
 
 
+def risk_event_times(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns of risk records with ``event_time`` (see :func:`event_time_column`)."""
+    ev = risk_events(records, keep=keep, with_date_text=True)
+    return ev.select(*keep, event_time_column().alias("event_time"))
+
+
 def hourly_window_rows(records: DataFrame) -> DataFrame:
     """Records, scores and distinct customers per one-hour window of record time."""
     ev = risk_events(records)
@@ -59,7 +66,7 @@ def watermarked_window_counts(spark: SparkSession, folder: str, window: str = "1
     whole topic is never sorted in one task.
     """
     records = read_risk_topic(spark, folder)
-    ev = records.select("topic", "partition", "offset", "timestamp", event_time_column().alias("event_time"))
+    ev = risk_event_times(records, ("topic", "partition", "offset", "timestamp"))
     ev = ev.where(F.col("event_time").isNotNull()).withColumn("event_us", F.unix_micros("event_time"))
     scanned = ordered_scan(ev, "topic", ARRIVAL_ORDER, running_max=("event_us",),
                            rows_per_slice=TOPIC_ROWS_PER_SLICE)

@@ -15,7 +15,7 @@ from riskstream.operators.skew import salted_inner_join
 from riskstream.plans.customers import complete_customer_rows, latest_profiles
 from riskstream.plans.enrichment import enrichment_documents, keyed_json, risk_rows
 from riskstream.plans.risk import risk_score_rows, validate_risk_rows
-from riskstream.plans.streams import event_time_column
+from riskstream.plans.streams import risk_event_times
 from riskstream.operators.records import customer_writes
 from riskstream.streaming.jobs import (keyed_append_merge, latest_wins_merge, start_batch_handler,
                                        start_console, start_file_sink, start_kafka_sink)
@@ -132,7 +132,7 @@ def hourly_windows_stream(risk_stream: DataFrame, lateness: str = "2 hours") ->
 def watermarked_counts_stream(risk_stream: DataFrame, window: str = "1 hour", lateness: str = "2 hours") -> DataFrame:
     """Risk records per event-time window; records older than the watermark (the
     largest event time seen, minus ``lateness``) are dropped."""
-    ev = risk_stream.select(event_time_column().alias("event_time")).where(F.col("event_time").isNotNull())
+    ev = risk_event_times(risk_stream, ()).where(F.col("event_time").isNotNull())
     agg = ev.withWatermark("event_time", lateness).groupBy(F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("records"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
