@@ -49,22 +49,33 @@ def risk_rows(records: DataFrame) -> DataFrame:
 
 def record_key_hot_customers(records: DataFrame) -> DataFrame:
     """Hot customers of the risk topic, counted on the message key (the e-mail bytes),
-    which needs no JSON parsing and reads one column."""
+    which needs no JSON parsing and reads one column. For salting streaming joins."""
     return hot_keys(F.col("key").cast("string"), records)
 
 
-def join_scores_to_documents(risk: DataFrame, docs: DataFrame, hot: DataFrame,
+def join_scores_to_documents(risk: DataFrame, docs: DataFrame, hot: DataFrame | None = None,
                              condition: Column | None = None) -> DataFrame:
     """Inner join of risk rows to documents on customer = email (exact; nulls never
-    match), with hot customers salted. ``condition`` adds a filter on the pairs."""
-    joined = salted_inner_join(risk, docs, "customer", "email", RISK_ID, hot)
+    match). ``condition`` adds a filter on the pairs.
+
+    A customer owning a large share of the scores makes one join partition huge. In
+    batch, adaptive execution measures the shuffle and splits such a partition into
+    advisory-size pieces, each joined with a copy of the matching documents, at no
+    extra pass over the data (``spark.sql.adaptive.skewJoin.enabled``, set by
+    :func:`riskstream.session.build_session`). Given a ``hot`` list, the hot
+    customers are salted explicitly instead, which streaming joins need since their
+    state partitions are fixed.
+    """
+    if hot is None:
+        joined = risk.join(docs, risk["customer"] == docs["email"], "inner")
+    else:
+        joined = salted_inner_join(risk, docs, "customer", "email", RISK_ID, hot)
     return joined.where(condition) if condition is not None else joined
 
 
-def enriched_rows(records: DataFrame, changes: DataFrame) -> DataFrame:
+def enriched_rows(records: DataFrame, changes: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Every (risk record, document) pair of the same e-mail, with both identities."""
-    return join_scores_to_documents(risk_rows(records), enrichment_documents(changes),
-                                    record_key_hot_customers(records))
+    return join_scores_to_documents(risk_rows(records), enrichment_documents(changes), hot)
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -109,8 +120,7 @@ def risk_with_birth_year_time_bounded(spark: SparkSession, folder: str, before:
     records, changes = _tables(spark, folder)
     band = ((F.col("doc_timestamp") >= F.col("timestamp") - F.expr(f"INTERVAL {before}"))
             & (F.col("doc_timestamp") <= F.col("timestamp") + F.expr(f"INTERVAL {after}")))
-    joined = join_scores_to_documents(risk_rows(records), enrichment_documents(changes),
-                                      record_key_hot_customers(records), band)
+    joined = join_scores_to_documents(risk_rows(records), enrichment_documents(changes), condition=band)
     return joined.select("customer", "score", "email", "birthYear", F.col("timestamp").alias("risk_timestamp"),
                          "doc_timestamp")
 
@@ -123,7 +133,7 @@ def risk_with_birth_year_deduplicated(spark: SparkSession, folder: str) -> DataF
     docs = (customer_documents(first_copies(changes)).where(any_document_field() & F.col("email").isNotNull())
             .select("customerName", "email", "phone", "birthDay").distinct()
             .select("email", F.year("birthDay").alias("birthYear")))
-    joined = join_scores_to_documents(risk, docs, record_key_hot_customers(records))
+    joined = join_scores_to_documents(risk, docs)
     return joined.select("partition", "offset", "customer", "score", "email", "birthYear")
 
 
@@ -159,7 +169,7 @@ def dimension_frame(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
     records = read_risk_topic(spark, folder)
     dim = dimension_frame(spark, folder).select("email", F.year("birthDay").alias("birthYear"))
-    return join_scores_to_documents(risk_rows(records), dim, record_key_hot_customers(records))
+    return join_scores_to_documents(risk_rows(records), dim)
 
 
 def risk_with_dimension_birth_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +198,7 @@ def age_rows(records: DataFrame, changes: DataFrame) -> DataFrame:
     profiles = latest_profiles(customer_writes(changes)).select("email", "birthDay").where(
         F.col("birthDay").isNotNull())
     risk = risk_rows(records).where(F.col("riskDate").isNotNull())
-    joined = join_scores_to_documents(risk, profiles, record_key_hot_customers(records))
+    joined = join_scores_to_documents(risk, profiles)
     before_birthday = ((F.month("riskDate") * 100 + F.dayofmonth("riskDate"))
                        < (F.month("birthDay") * 100 + F.dayofmonth("birthDay"))).cast("int")
     age = F.year("riskDate") - F.year("birthDay") - before_birthday
@@ -385,8 +395,8 @@ def scores_before_profile(spark: SparkSession, folder: str) -> DataFrame:
     an unbounded stream join holds in state until the profile arrives."""
     records, changes = _tables(spark, folder)
     first_write = customer_writes(changes).groupBy("email").agg(F.min("timestamp").alias("first_write_at"))
-    joined = join_scores_to_documents(risk_rows(records), first_write, record_key_hot_customers(records),
-                                      F.col("timestamp") < F.col("first_write_at"))
+    joined = join_scores_to_documents(risk_rows(records), first_write,
+                                      condition=F.col("timestamp") < F.col("first_write_at"))
     return joined.select("partition", "offset", "customer", "timestamp", "first_write_at",
                          whole_seconds_floor(F.col("first_write_at"), F.col("timestamp")).alias("wait_seconds"))
 

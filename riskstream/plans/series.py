@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from riskstream.functions.time import MICROS_PER_DAY
 from riskstream.operators.ordered import hot_slice_stats, ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
-from riskstream.operators.skew import ROWS_PER_TASK, MAX_HOT_KEYS, salted_inner_join
 from riskstream.plans.reference_views import RISK
 from riskstream.sources.topics import read_risk_topic
 
@@ -41,10 +40,13 @@ def risk_hot_slices(records: DataFrame) -> DataFrame:
     return hot_slice_stats(records, F.col("key").cast("string"), F.unix_micros("timestamp").cast("double"))
 
 
+def _hot(spark: SparkSession, folder: str) -> DataFrame:
+    return risk_hot_slices(read_risk_topic(spark, folder, spread=False))
+
+
 def _scan_scored(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
     """Scored records walked per customer in record order (see ``ordered_scan``)."""
-    records = read_risk_topic(spark, folder)
-    return ordered_scan(scored_records(records), "customer", ORDER, hot=risk_hot_slices(records), **kwargs)
+    return ordered_scan(_scored(spark, folder), "customer", ORDER, hot=_hot(spark, folder), **kwargs)
 
 
 # ---------------------------------------------------------------- statistics
@@ -116,9 +118,8 @@ def score_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_avg_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's cumulative average score after every new score."""
-    records = read_risk_topic(spark, folder)
-    rows = scored_records(records).withColumn("score_d", F.col("score").cast("double"))
-    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("score_d",), hot=risk_hot_slices(records))
+    rows = _scored(spark, folder).withColumn("score_d", F.col("score").cast("double"))
+    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("score_d",), hot=_hot(spark, folder))
     return scanned.select("partition", "offset", "customer", "score", F.col("seq").cast("bigint").alias("seq"),
                           (F.col("run_score_d") / F.col("seq")).alias("running_avg"))
 
@@ -129,9 +130,8 @@ def high_risk_streaks(spark: SparkSession, folder: str, threshold: float = 10.0,
     Gaps and islands: within a run, position minus the running count of high scores
     is constant, so it names the run; runs are then plain grouped aggregates.
     """
-    records = read_risk_topic(spark, folder)
-    rows = scored_records(records).withColumn("high", (F.col("score") >= threshold).cast("long"))
-    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("high",), hot=risk_hot_slices(records))
+    rows = _scored(spark, folder).withColumn("high", (F.col("score") >= threshold).cast("long"))
+    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("high",), hot=_hot(spark, folder))
     runs = scanned.where(F.col("high") == 1).withColumn("run_id", F.col("seq") - F.col("run_high"))
     first = F.min_by(F.struct("partition", "offset", "timestamp"), record_order_key())
     agg = runs.groupBy("customer", "run_id").agg(
@@ -219,16 +219,15 @@ def score_trend_per_customer(spark: SparkSession, folder: str, min_records: int
 def score_anomalies(spark: SparkSession, folder: str, min_scored: int = 10, z_limit: float = 3.0) -> DataFrame:
     """Scores more than ``z_limit`` sample standard deviations from the customer's mean.
 
-    Per-customer statistics (one row each) are joined back to the records with the
-    hot customers' rows salted, so a heavy customer is not joined in one task.
+    Per-customer statistics (one row each) are joined back to the records; adaptive
+    execution splits a heavy customer's join partition (see
+    :func:`riskstream.plans.enrichment.join_scores_to_documents`).
     """
     rows = _scored(spark, folder)
     stats = rows.groupBy("customer").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"),
                                          F.stddev_samp("score").alias("stddev"))
     stats = stats.where((F.col("n") >= min_scored) & (F.col("stddev") > 0)).withColumnRenamed("customer", "s_customer")
-    hot = (stats.select(F.col("s_customer").alias("hot_key"), F.col("n").alias("hot_rows"))
-           .where(F.col("hot_rows") >= ROWS_PER_TASK).orderBy(F.desc("hot_rows")).limit(MAX_HOT_KEYS))
-    joined = salted_inner_join(rows, stats, "customer", "s_customer", ["partition", "offset"], hot)
+    joined = rows.join(stats, rows["customer"] == stats["s_customer"], "inner")
     z = (F.col("score") - F.col("mean")) / F.col("stddev")
     return joined.select("partition", "offset", "customer", "score", "mean", "stddev", z.alias("z")).where(
         F.abs(F.col("z")) > z_limit)

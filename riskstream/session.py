@@ -29,7 +29,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "riskstream",
     On a cluster pass ``master=None`` and let spark-submit decide; size
     ``shuffle_partitions`` to about one partition per 128 MB of shuffled bytes.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)

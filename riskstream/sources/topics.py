@@ -8,6 +8,7 @@ files that hold landed records. Downstream transforms see no difference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskstream.schemas import SNAPSHOT_MEMBER, TOPIC_RECORD
 
@@ -22,34 +23,41 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, identity: list[str]) -> DataFrame:
     """Spread a scan that yields far fewer partitions than the cluster has cores.
 
     Decoding JSON is the costly step of every job and runs where the rows are. A
     landed table with few row groups is read by few tasks, so it is redistributed
-    round-robin first; a large table already has a split per row group and is left
-    as it is, adding no shuffle.
+    first, hashed on the record identity so that a retried task gets the same rows;
+    a large table already has a split per row group and is left as it is, adding no
+    shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in identity])
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """Landed topic records from Parquet (a file or a folder of files)."""
-    return spread_small_scan(spark.read.schema(TOPIC_RECORD).parquet(path).select(*_TOPIC_COLUMNS))
+def read_topic_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Landed topic records from Parquet (a file or a folder of files). ``spread``
+    spreads a scan of few row groups before decoding; reads of narrow columns that
+    are not decoded skip it."""
+    df = spark.read.schema(TOPIC_RECORD).parquet(path).select(*_TOPIC_COLUMNS)
+    return spread_small_scan(df, ["topic", "partition", "offset"]) if spread else df
 
 
-def read_risk_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_table(spark, table_path(folder, RISK_TABLE))
+def read_risk_topic(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_topic_table(spark, table_path(folder, RISK_TABLE), spread)
 
 
-def read_change_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_table(spark, table_path(folder, CHANGE_TABLE))
+def read_change_topic(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_topic_table(spark, table_path(folder, CHANGE_TABLE), spread)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The customer sorted-set dump: one row per member with its score."""
-    return spread_small_scan(spark.read.schema(SNAPSHOT_MEMBER).parquet(table_path(folder, SNAPSHOT_TABLE)))
+    return spread_small_scan(spark.read.schema(SNAPSHOT_MEMBER).parquet(table_path(folder, SNAPSHOT_TABLE)),
+                             ["member"])
 
 
 def topic_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
