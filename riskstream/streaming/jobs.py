@@ -147,12 +147,16 @@ def version_name(batch_id: int) -> str:
     return f"v{batch_id:012d}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_versioned(spark: SparkSession, table_path: str) -> tuple[str | None, DataFrame | None]:
     """(version, rows) of the current version of a table written by
     :func:`write_versioned`; (None, None) before the first write."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(_pointer(table_path))
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, _pointer(table_path)):
         return None, None
     version = spark.read.text(_pointer(table_path)).first()[0].strip()
     return version, spark.read.parquet(f"{table_path}/{version}")

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskstream.operators.skew import salted_inner_join
-from riskstream.plans.customers import complete_customer_rows, latest_profiles
+from riskstream.plans.customers import (complete_customer_rows, dimension_rows, latest_profiles, snapshot_with_email,
+                                        validate_change_rows)
 from riskstream.plans.enrichment import enrichment_documents, keyed_json, risk_rows
 from riskstream.plans.risk import risk_score_rows, validate_risk_rows
 from riskstream.plans.streams import risk_event_times
 from riskstream.operators.records import customer_writes
-from riskstream.streaming.jobs import (keyed_append_merge, latest_wins_merge, start_batch_handler,
-                                       start_console, start_file_sink, start_kafka_sink)
+from riskstream.plans.topics import archive_rows
+from riskstream.schemas import TOPIC_RECORD
+from riskstream.streaming.jobs import (keyed_append_merge, latest_wins_merge, path_exists, read_versioned, start_batch_handler,
+                                       start_console, start_file_sink, start_kafka_sink, version_name,
+                                       write_versioned)
 
 
 # ---------------------------------------------------------------- console views
@@ -144,3 +148,113 @@ def dedup_within_watermark_stream(risk_stream: DataFrame, bound: str = "10 minut
     return (risk_stream.withWatermark("timestamp", bound)
             .dropDuplicatesWithinWatermark(["key", "value"])
             .select("partition", "offset", "timestamp", "key", "value"))
+
+
+# ---------------------------------------------------------------- more tables fed by streams
+
+def start_raw_archive(topic_stream: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Land raw records unchanged in a table partitioned by UTC day.
+
+    Each micro-batch keeps only record identities (topic, partition, offset) not yet
+    in the archive, comparing against the archive's partitions for the batch's days
+    only, so re-running from an older checkpoint or replaying input adds nothing.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = archive_rows(batch).dropDuplicates(["topic", "partition", "offset"])
+        days = [r[0] for r in rows.select("day").distinct().collect()]
+        if not days:
+            return
+        if path_exists(spark, path):
+            existing = spark.read.parquet(path).where(F.col("day").isin(days)).select("topic", "partition", "offset")
+            rows = rows.join(existing, ["topic", "partition", "offset"], "left_anti")
+        rows.write.mode("append").partitionBy("day").parquet(path)
+
+    return start_batch_handler(topic_stream, land, checkpoint, **trigger)
+
+
+def seed_dimension(snapshot: DataFrame, table_path: str) -> None:
+    """Write the customer dimension's starting state from the sorted-set dump."""
+    no_changes = snapshot.sparkSession.createDataFrame([], TOPIC_RECORD)
+    rows = dimension_rows(customer_writes(no_changes), snapshot_with_email(snapshot))
+    write_versioned(rows.withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("long")),
+                    table_path, -1)
+
+
+def start_dimension_upserts(change_stream: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Merge the change feed into a dimension seeded by :func:`seed_dimension`: the
+    last write per e-mail replaces the dump's member (source 'feed')."""
+    order = ["updated_at", "partition", "offset"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_profiles(customer_writes(batch)).select(
+            "email", "customerName", "phone", "birthDay", F.lit("feed").alias("source"), "updated_at",
+            "partition", "offset")
+        latest_wins_merge(table_path, ["email"], order)(latest, batch_id)
+
+    return start_batch_handler(change_stream, merge, checkpoint, **trigger)
+
+
+def time_bounded_stream(risk_stream: DataFrame, change_stream: DataFrame, before: str = "7 days",
+                        after: str = "1 hour") -> DataFrame:
+    """Stream-stream join limited to documents written within [risk time - ``before``,
+    risk time + ``after``]. Both sides carry watermarks, so Spark drops join state
+    once no future row can fall in the band."""
+    risk = risk_rows(risk_stream).withWatermark("timestamp", after)
+    docs = enrichment_documents(change_stream).withWatermark("doc_timestamp", before)
+    band = ((risk["customer"] == docs["email"])
+            & (docs["doc_timestamp"] >= risk["timestamp"] - F.expr(f"INTERVAL {before}"))
+            & (docs["doc_timestamp"] <= risk["timestamp"] + F.expr(f"INTERVAL {after}")))
+    return risk.join(docs, band, "inner").select(
+        "customer", "score", "email", "birthYear", F.col("timestamp").alias("risk_timestamp"), "doc_timestamp")
+
+
+def dimension_enriched_stream(risk_stream: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Stream-static join of risk records to a static dimension table (one row per
+    e-mail); the dimension is re-read at each micro-batch's planning."""
+    risk = risk_rows(risk_stream)
+    dim = dimension.select("email", F.year("birthDay").alias("birthYear"))
+    return risk.join(dim, risk["customer"] == dim["email"], "inner").select(
+        "partition", "offset", "customer", "score", "riskDate", "birthYear")
+
+
+def start_birth_year_stats(risk_stream: DataFrame, change_stream: DataFrame, table_path: str, checkpoint: str,
+                           **trigger) -> StreamingQuery:
+    """Keep per-birth-year score statistics current as enriched rows arrive.
+
+    Each micro-batch's new joined rows are reduced to (count, sum, min, max) per
+    birth year and added to the stored totals; the batch id guards against adding a
+    re-run batch twice. The rows updated by a batch are its birth years.
+    """
+    joined = enriched_stream(risk_stream, change_stream).where(
+        F.col("birthYear").isNotNull() & F.col("score").isNotNull())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        version, current = read_versioned(spark, table_path)
+        if version == version_name(batch_id):
+            return
+        part = batch.groupBy("birthYear").agg(
+            F.count(F.lit(1)).alias("scores"), F.sum(F.col("score").cast("double")).alias("score_sum"),
+            F.min("score").alias("min_score"), F.max("score").alias("max_score"))
+        rows = part if current is None else current.select(part.columns).unionByName(part)
+        merged = rows.groupBy("birthYear").agg(
+            F.sum("scores").alias("scores"), F.sum("score_sum").alias("score_sum"),
+            F.min("min_score").alias("min_score"), F.max("max_score").alias("max_score"))
+        write_versioned(merged.withColumn("avg_score", F.col("score_sum") / F.col("scores")), table_path, batch_id)
+
+    return start_batch_handler(joined, add, checkpoint, **trigger)
+
+
+def start_change_validation(change_stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
+                            **trigger) -> StreamingQuery:
+    """Split customer writes into a clean table and a quarantine table with the reason."""
+    def route(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_change_rows(batch).persist()
+        (checked.where(F.col("reason").isNull()).drop("reason")
+         .write.mode("append").parquet(f"{clean_path}/batch={batch_id}"))
+        (checked.where(F.col("reason").isNotNull()).select("partition", "offset", "body", "reason")
+         .write.mode("append").parquet(f"{quarantine_path}/batch={batch_id}"))
+        checked.unpersist()
+
+    return start_batch_handler(change_stream, route, checkpoint, **trigger)

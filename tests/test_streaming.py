@@ -12,9 +12,18 @@ from riskstream.plans.risk import risk_score_rows
 from riskstream.plans.streams import hourly_window_rows
 from riskstream.sources.topics import topic_file_stream
 from riskstream.streaming.jobs import read_table, run_until_done, start_file_sink
+from riskstream.plans.customers import customer_dimension_with_snapshot
+from riskstream.plans.enrichment import risk_by_birth_year, risk_with_birth_year_time_bounded
+from riskstream.plans.topics import archive_rows
 from riskstream.streaming.pipelines import (console_risk_scores, dedup_within_watermark_stream,
-                                            hourly_windows_stream, start_keyed_json_to_files,
-                                            start_profile_upserts, start_risk_validation)
+                                            hourly_windows_stream, seed_dimension, start_birth_year_stats,
+                                            start_dimension_upserts, start_keyed_json_to_files,
+                                            start_profile_upserts, start_raw_archive, start_risk_validation,
+                                            time_bounded_stream)
+
+
+def raw_topic_archive_rows(records):
+    return archive_rows(records).dropDuplicates(["topic", "partition", "offset"])
 from tests.compare import multiset_diff
 from tests.conftest import scale_folder
 from tests.records import b64, customer_doc, envelope, risk_body, topic_frame, topic_rows
@@ -141,3 +150,58 @@ def test_dedup_within_watermark_and_console(spark, tmp_path):
     q = console_risk_scores(topic_file_stream(spark, src))
     q.processAllAvailable()
     q.stop()
+
+
+def test_raw_archive_never_stores_a_record_twice(spark, tmp_path):
+    src = scale_folder("sf0.001")
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 2)
+    archive = str(tmp_path / "archive")
+    for run in range(2):  # the second run starts from a fresh checkpoint and replays everything
+        run_until_done(start_raw_archive(topic_file_stream(spark, str(tmp_path / "changes")), archive,
+                                         str(tmp_path / f"ck{run}"), available_now=True))
+    stored = spark.read.parquet(archive)
+    batch = raw_topic_archive_rows(spark.read.parquet(f"{src}/change_topic.parquet"))
+    extra, missing = multiset_diff(rows(stored.select(*batch.columns)), rows(batch))
+    assert not extra and not missing
+
+
+def test_dimension_seeded_from_dump_then_fed(spark, tmp_path):
+    src = scale_folder("sf0.001")
+    table = str(tmp_path / "dimension")
+    seed_dimension(spark.read.parquet(f"{src}/customer_zset.parquet"), table)
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 3,
+                   order=("timestamp", "partition", "offset"))
+    run_until_done(start_dimension_upserts(topic_file_stream(spark, str(tmp_path / "changes"),
+                                                             max_files_per_trigger=1),
+                                           table, str(tmp_path / "ck"), available_now=True))
+    got = read_table(spark, table).select("email", "customerName", "phone", "birthDay", "source", "updated_at")
+    want = customer_dimension_with_snapshot(spark, src)
+    extra, missing = multiset_diff(rows(got), rows(want))
+    assert not extra and not missing
+
+
+def test_time_bounded_stream_equals_batch(spark, tmp_path):
+    src = scale_folder("sf0.001")
+    order = ("timestamp", "partition", "offset")
+    land_in_chunks(spark.read.parquet(f"{src}/risk_topic.parquet"), str(tmp_path / "risk"), 2, order=order)
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 2, order=order)
+    out = str(tmp_path / "out")
+    run_until_done(start_file_sink(time_bounded_stream(topic_file_stream(spark, str(tmp_path / "risk")),
+                                                       topic_file_stream(spark, str(tmp_path / "changes"))),
+                                   out, str(tmp_path / "ck"), available_now=True))
+    extra, missing = multiset_diff(rows(spark.read.parquet(out)),
+                                   rows(risk_with_birth_year_time_bounded(spark, src)))
+    assert not extra and not missing
+
+
+def test_birth_year_stats_stream_equals_batch(spark, tmp_path):
+    src = scale_folder("sf0.001")
+    land_in_chunks(spark.read.parquet(f"{src}/risk_topic.parquet"), str(tmp_path / "risk"), 3)
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 2)
+    table = str(tmp_path / "stats")
+    run_until_done(start_birth_year_stats(topic_file_stream(spark, str(tmp_path / "risk"), max_files_per_trigger=1),
+                                          topic_file_stream(spark, str(tmp_path / "changes"), max_files_per_trigger=1),
+                                          table, str(tmp_path / "ck"), available_now=True))
+    got = read_table(spark, table).select("birthYear", "scores", "avg_score", "min_score", "max_score")
+    extra, missing = multiset_diff(rows(got), rows(risk_by_birth_year(spark, src)))
+    assert not extra and not missing
