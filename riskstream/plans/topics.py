@@ -91,6 +91,13 @@ def change_envelope_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return env.groupBy(store_key.alias("store_key"), shape.alias("shape")).agg(F.count(F.lit(1)).alias("records"))
 
 
+def parse_change_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change record's typed envelope fields with its position; ``key`` stays
+    base64 text and the array keeps entry order and null entries."""
+    return change_envelopes(read_change_topic(spark, folder), keep=("partition", "offset")).select(
+        "partition", "offset", "key", "existType", "ch", "incr", "zSetEntries")
+
+
 def archive_rows(records: DataFrame) -> DataFrame:
     """Topic records unchanged, with ``day``, the UTC date of the record timestamp."""
     return records.select("topic", "partition", "offset", "key", "value", "timestamp",
@@ -152,6 +159,17 @@ SELECT CASE WHEN is_object THEN store_key END AS store_key,
   count(*) AS records
 FROM change_docs GROUP BY 1, 2"""
 
+PARSE_CHANGE_ENVELOPES_SQL = CHANGES + """
+SELECT "partition", "offset", env_key AS "key",
+  CASE WHEN json_type(j, '$.existType') = 'VARCHAR' THEN json_extract_string(j, '$.existType') END AS existType,
+  CASE WHEN json_type(j, '$.ch') = 'BOOLEAN' THEN CAST(json_extract(j, '$.ch') AS BOOLEAN) END AS ch,
+  CASE WHEN json_type(j, '$.incr') = 'BOOLEAN' THEN CAST(json_extract(j, '$.incr') AS BOOLEAN) END AS incr,
+  CASE WHEN entries IS NOT NULL THEN list_transform(CAST(entries AS JSON[]), lambda e: CASE WHEN json_type(e) = 'OBJECT'
+    THEN {'element': CASE WHEN json_type(e, '$.element') = 'VARCHAR' THEN json_extract_string(e, '$.element') END,
+          'score': CASE WHEN json_type(e, '$.score') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                        THEN CAST(json_extract_string(e, '$.score') AS FLOAT) END} END) END AS zSetEntries
+FROM envelopes"""
+
 RAW_TOPIC_ARCHIVE_SQL = _BOTH + """
 SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "key", "value", ts AS "timestamp",
        CAST(ts AS DATE) AS day
