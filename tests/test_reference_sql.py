@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from riskstream.plans import customers, enrichment, risk, series, streams, topics
+from riskstream.plans import customers, enrichment, risk, series, steps, streams, topics
 from tests.compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 from tests.conftest import scale_folder
 
-MODULES = (risk, customers, series, enrichment, topics, streams)
+MODULES = (risk, customers, series, enrichment, topics, streams, steps)
 
 
 def reference_pairs():
