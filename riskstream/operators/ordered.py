@@ -89,79 +89,53 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
     ``hot`` optionally gives the hot-key slicing plan (:func:`hot_slice_stats`).
     Rows with a null key are dropped.
 
-    The rows are shuffled once, by (key, slice); the slice summaries aggregate and
-    the windows run on that same exchange, so the input is read and decoded once
-    for both (Spark reuses the identical exchange).
+    The rows are shuffled once, by (key, slice); the slice summaries are the last
+    rows of that same window output, so the input is read and decoded once.
     """
     ts = ts or order[0]
     base = df.where(F.col(key).isNotNull())
     sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, max_hot_keys, hot)
     sliced = sliced.repartition(key, SLICE)
     order_cols = [F.col(c) for c in order]
-    order_key = F.struct(*order_cols)
-
-    # The summary keeps each slice's whole last row. Besides giving the previous
-    # values it makes this branch read the same columns as the row branch, so both
-    # read one shared exchange and the input is computed (and decoded) once.
-    aggs = [F.count(F.lit(1)).alias("_n"),
-            F.max_by(F.struct(*[F.col(c) for c in sliced.columns]), order_key).alias("_last")]
-    for c in running_sums:
-        aggs.append(F.sum(c).alias(f"_sum_{c}"))
-    for c in last_non_null:
-        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_lnn_{c}"))
-    for c in running_max:
-        aggs.append(F.max(c).alias(f"_max_{c}"))
-    summary = sliced.groupBy(key, SLICE).agg(*aggs)
 
+    # Level 1: window each (key, slice) in order. The frame "up to this row" gives
+    # running values; at a slice's last row they are the slice's totals.
+    w = Window.partitionBy(key, SLICE).orderBy(*order_cols)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local_cols = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt")]
+    local_cols += [F.lag(c).over(w).alias(f"_lag_{c}") for c in previous]
+    local_cols += [F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(f"_lrun_{c}") for c in running_sums]
+    local_cols += [F.last(c, ignorenulls=True).over(upto).alias(f"_lff_{c}") for c in last_non_null]
+    local_cols += [F.max(c).over(upto).alias(f"_lmax_{c}") for c in running_max]
+    local = sliced.select("*", *local_cols)
+
+    # Level 2: each slice's last row summarises it; window the summaries per key.
+    # A hot key has one summary row per slice, an ordinary key one row.
+    last_rows = local.where(F.col("_rn") == F.col("_cnt"))
     per_key = Window.partitionBy(key).orderBy(SLICE)
     before = per_key.rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.col(key), F.col(SLICE),
-            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-            F.sum("_n").over(Window.partitionBy(key)).alias("key_rows")]
-    if previous:
-        cols.append(F.lag("_last").over(per_key).alias("_prev_last"))
-    else:
-        cols.append(F.col("_last").isNotNull().alias("_has_last"))
-    for c in running_sums:
-        cols.append(F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}"))
-    for c in last_non_null:
-        cols.append(F.last(f"_lnn_{c}", ignorenulls=True).over(before).alias(f"_before_lnn_{c}"))
-    for c in running_max:
-        cols.append(F.max(f"_max_{c}").over(before).alias(f"_before_max_{c}"))
+    off_cols = [F.col(key), F.col(SLICE),
+                F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
+                F.sum("_cnt").over(Window.partitionBy(key)).alias("key_rows")]
+    off_cols += [F.lag(c).over(per_key).alias(f"_prev_last_{c}") for c in previous]
+    off_cols += [F.coalesce(F.sum(f"_lrun_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in running_sums]
+    off_cols += [F.last(f"_lff_{c}", ignorenulls=True).over(before).alias(f"_before_lnn_{c}")
+                 for c in last_non_null]
+    off_cols += [F.max(f"_lmax_{c}").over(before).alias(f"_before_max_{c}") for c in running_max]
     # Re-partition the (small) summary on both keys so the join keeps the row side
     # spread by (key, slice) rather than collapsing a hot key into one partition.
-    offsets = summary.select(*cols).repartition(key, SLICE)
-
-    w = Window.partitionBy(key, SLICE).orderBy(*order_cols)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumn("_rn", F.row_number().over(w))
-    for c in previous:
-        local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    for c in running_sums:
-        local = local.withColumn(f"_lrun_{c}", F.coalesce(F.sum(c).over(upto), F.lit(0)))
-    for c in last_non_null:
-        local = local.withColumn(f"_lff_{c}", F.last(c, ignorenulls=True).over(upto))
-    for c in running_max:
-        local = local.withColumn(f"_lmax_{c}", F.max(c).over(upto))
-
-    out = local.join(offsets, [key, SLICE], "inner")
-    out = out.withColumn("seq", F.col("_before") + F.col("_rn"))
-    for c in previous:
-        out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_prev_last").getField(c))
-                             .otherwise(F.col(f"_lag_{c}")))
-    for c in running_sums:
-        out = out.withColumn(f"run_{c}", F.col(f"_lrun_{c}") + F.col(f"_before_{c}"))
-    for c in last_non_null:
-        out = out.withColumn(f"ffill_{c}", F.coalesce(F.col(f"_lff_{c}"), F.col(f"_before_lnn_{c}")))
-    for c in running_max:
-        out = out.withColumn(f"max_{c}", F.greatest(F.col(f"_lmax_{c}"), F.col(f"_before_max_{c}")))
-    drop = ["_rn", "_before", "_prev_last", "_has_last"]
-    for c in previous:
-        drop.append(f"_lag_{c}")
-    for c in running_sums:
-        drop += [f"_before_{c}", f"_lrun_{c}"]
-    for c in last_non_null:
-        drop += [f"_before_lnn_{c}", f"_lff_{c}"]
-    for c in running_max:
-        drop += [f"_before_max_{c}", f"_lmax_{c}"]
-    return out.drop(*[d for d in drop if d in out.columns])
+    offsets = last_rows.select(*off_cols).repartition(key, SLICE)
+
+    joined = local.join(offsets, [key, SLICE], "inner")
+    first = F.col("_rn") == 1
+    internal = {"_rn", "_cnt"} | {f"_lag_{c}" for c in previous} | {f"_lrun_{c}" for c in running_sums} | \
+        {f"_lff_{c}" for c in last_non_null} | {f"_lmax_{c}" for c in running_max}
+    out_cols = [F.col(c) for c in local.columns if c not in internal]
+    out_cols += [F.col("key_rows"), (F.col("_before") + F.col("_rn")).alias("seq")]
+    out_cols += [F.when(first, F.col(f"_prev_last_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
+                 for c in previous]
+    out_cols += [(F.col(f"_lrun_{c}") + F.col(f"_before_{c}")).alias(f"run_{c}") for c in running_sums]
+    out_cols += [F.coalesce(F.col(f"_lff_{c}"), F.col(f"_before_lnn_{c}")).alias(f"ffill_{c}") for c in last_non_null]
+    out_cols += [F.greatest(F.col(f"_lmax_{c}"), F.col(f"_before_max_{c}")).alias(f"max_{c}") for c in running_max]
+    return joined.select(*out_cols)
