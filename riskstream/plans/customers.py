@@ -105,6 +105,14 @@ def customer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
     return profile_history_rows(customer_writes(read_change_topic(spark, folder)))
 
 
+def write_profile_history(spark: SparkSession, folder: str, table_path: str) -> str:
+    """Rebuild the profile-history table from the feed. Every version's closing
+    (``valid_to``, ``is_current``) and the next version's opening land in the same
+    table version, published in one step."""
+    from riskstream.streaming.jobs import replace_table
+    return replace_table(customer_profile_history(spark, folder), table_path)
+
+
 def customer_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: writes, distinct versions, and how often phone and birthday changed
     between consecutive writes."""

@@ -347,6 +347,12 @@ def customer_risk_profile_export(spark: SparkSession, folder: str) -> DataFrame:
                       "avg_score", "last_score", "last_at")
 
 
+def write_profile_export(spark: SparkSession, folder: str, table_path: str) -> str:
+    """Overwrite the customer-view export table as a whole with this run's rows."""
+    from riskstream.streaming.jobs import replace_table
+    return replace_table(customer_risk_profile_export(spark, folder), table_path)
+
+
 # ---------------------------------------------------------------- matching gaps
 
 def unmatched_risk_customers(spark: SparkSession, folder: str) -> DataFrame:

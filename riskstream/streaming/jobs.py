@@ -104,22 +104,20 @@ def latest_wins_merge(table_path: str, key: list[str], order: list[str]) -> Call
     """A ``foreachBatch`` handler that upserts each micro-batch into a Parquet table by
     ``key``, keeping the row greatest in ``order``.
 
-    The merged table is written to a new version folder and a pointer file names the
-    current version, so a failure mid-write leaves the old version readable, and
-    re-running a batch on the same records changes nothing (the maximum is
-    idempotent). Only versions older than the previous one are ever replaced.
+    The merged table is written as a new version and a pointer file names the
+    current version, so a failure mid-write leaves the old version readable. Taking
+    the greatest row is idempotent: re-running a batch on the same records, or
+    replaying them under another checkpoint, changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version, current = read_versioned(spark, table_path)
-        if version == version_name(batch_id):
-            return
+        _, current, _ = read_versioned(spark, table_path)
         rows = batch if current is None else current.unionByName(batch)
         ordered = F.struct(*[F.col(c) for c in order])
         others = [c for c in batch.columns if c not in key]
         merged = rows.groupBy(*key).agg(F.max_by(F.struct(*others), ordered).alias("_row")).select(
             *key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        write_versioned(merged, table_path, batch_id)
+        write_versioned(merged, table_path)
     return merge
 
 
@@ -128,14 +126,11 @@ def keyed_append_merge(table_path: str, key: list[str]) -> Callable[[DataFrame,
     replays and re-runs of the same source records leave the table unchanged."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version, current = read_versioned(spark, table_path)
-        if version == version_name(batch_id):
-            return
+        _, current, _ = read_versioned(spark, table_path)
         fresh = batch.dropDuplicates(key)
         if current is not None:
-            fresh = fresh.join(current.select(*key), key, "left_anti")
-            fresh = current.unionByName(fresh)
-        write_versioned(fresh, table_path, batch_id)
+            fresh = current.unionByName(fresh.join(current.select(*key), key, "left_anti"))
+        write_versioned(fresh, table_path)
     return merge
 
 
@@ -143,8 +138,8 @@ def _pointer(table_path: str) -> str:
     return f"{table_path}/_current"
 
 
-def version_name(batch_id: int) -> str:
-    return f"v{batch_id:012d}"
+def version_name(number: int) -> str:
+    return f"v{number:012d}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -153,13 +148,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def read_versioned(spark: SparkSession, table_path: str) -> tuple[str | None, DataFrame | None]:
-    """(version, rows) of the current version of a table written by
-    :func:`write_versioned`; (None, None) before the first write."""
+def read_versioned(spark: SparkSession, table_path: str) -> tuple[str | None, DataFrame | None, str | None]:
+    """(version, rows, marker) of the current version of a table written by
+    :func:`write_versioned`; all None before the first write."""
     if not path_exists(spark, _pointer(table_path)):
-        return None, None
-    version = spark.read.text(_pointer(table_path)).first()[0].strip()
-    return version, spark.read.parquet(f"{table_path}/{version}")
+        return None, None, None
+    version, _, marker = spark.read.text(_pointer(table_path)).first()[0].strip().partition("\t")
+    return version, spark.read.parquet(f"{table_path}/{version}"), marker
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -167,12 +162,21 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     return read_versioned(spark, table_path)[1]
 
 
-def write_versioned(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write ``df`` as a new version of the table, then move the pointer to it.
-
-    A batch that failed after writing its version folder but before moving the
-    pointer is re-run onto the same folder, which nothing reads yet."""
+def write_versioned(df: DataFrame, table_path: str, marker: str = "") -> str:
+    """Write ``df`` as the table's next version, then move the pointer to it (with an
+    optional ``marker`` naming what the version applied). A failure before the
+    pointer moves leaves a folder nothing reads; the next write replaces it."""
     spark = df.sparkSession
-    version = version_name(batch_id)
+    current, _, _ = read_versioned(spark, table_path)
+    version = version_name(int(current[1:]) + 1 if current else 0)
     df.write.mode("overwrite").parquet(f"{table_path}/{version}")
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(_pointer(table_path))
+    (spark.createDataFrame([(f"{version}\t{marker}",)], "v string").coalesce(1)
+     .write.mode("overwrite").text(_pointer(table_path)))
+    return version
+
+
+def replace_table(df: DataFrame, table_path: str) -> str:
+    """Write ``df`` as the table's next version and switch readers to it in one step,
+    so a reader sees either the old table or the new one, never a mix. Returns the
+    version written."""
+    return write_versioned(df, table_path)

@@ -20,8 +20,8 @@ from riskstream.plans.streams import risk_event_times
 from riskstream.operators.records import customer_writes
 from riskstream.plans.topics import archive_rows
 from riskstream.schemas import TOPIC_RECORD
-from riskstream.streaming.jobs import (keyed_append_merge, latest_wins_merge, path_exists, read_versioned, start_batch_handler,
-                                       start_console, start_file_sink, start_kafka_sink, version_name,
+from riskstream.streaming.jobs import (keyed_append_merge, latest_wins_merge, path_exists, read_versioned,
+                                       start_batch_handler, start_console, start_file_sink, start_kafka_sink,
                                        write_versioned)
 
 
@@ -178,7 +178,7 @@ def seed_dimension(snapshot: DataFrame, table_path: str) -> None:
     no_changes = snapshot.sparkSession.createDataFrame([], TOPIC_RECORD)
     rows = dimension_rows(customer_writes(no_changes), snapshot_with_email(snapshot))
     write_versioned(rows.withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("long")),
-                    table_path, -1)
+                    table_path, "seeded from the dump")
 
 
 def start_dimension_upserts(change_stream: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -223,16 +223,20 @@ def start_birth_year_stats(risk_stream: DataFrame, change_stream: DataFrame, tab
     """Keep per-birth-year score statistics current as enriched rows arrive.
 
     Each micro-batch's new joined rows are reduced to (count, sum, min, max) per
-    birth year and added to the stored totals; the batch id guards against adding a
-    re-run batch twice. The rows updated by a batch are its birth years.
+    birth year and added to the stored totals. The table records the checkpoint and
+    batch it last applied, so a batch re-run after a failure is not added twice.
     """
     joined = enriched_stream(risk_stream, change_stream).where(
         F.col("birthYear").isNotNull() & F.col("score").isNotNull())
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version, current = read_versioned(spark, table_path)
-        if version == version_name(batch_id):
+        _, current, marker = read_versioned(spark, table_path)
+        applied = f"{checkpoint}#{batch_id}"
+        if marker == applied:
+            # Already added before a restart; the batch is still consumed in full, as
+            # a stateful query requires, but adds nothing.
+            batch.write.format("noop").mode("overwrite").save()
             return
         part = batch.groupBy("birthYear").agg(
             F.count(F.lit(1)).alias("scores"), F.sum(F.col("score").cast("double")).alias("score_sum"),
@@ -241,7 +245,7 @@ def start_birth_year_stats(risk_stream: DataFrame, change_stream: DataFrame, tab
         merged = rows.groupBy("birthYear").agg(
             F.sum("scores").alias("scores"), F.sum("score_sum").alias("score_sum"),
             F.min("min_score").alias("min_score"), F.max("max_score").alias("max_score"))
-        write_versioned(merged.withColumn("avg_score", F.col("score_sum") / F.col("scores")), table_path, batch_id)
+        write_versioned(merged.withColumn("avg_score", F.col("score_sum") / F.col("scores")), table_path, applied)
 
     return start_batch_handler(joined, add, checkpoint, **trigger)
 

@@ -12,12 +12,18 @@ from riskstream.plans.risk import risk_score_rows
 from riskstream.plans.streams import hourly_window_rows
 from riskstream.sources.topics import topic_file_stream
 from riskstream.streaming.jobs import read_table, run_until_done, start_file_sink
-from riskstream.plans.customers import customer_dimension_with_snapshot
-from riskstream.plans.enrichment import risk_by_birth_year, risk_with_birth_year_time_bounded
+from riskstream.plans.customers import (change_record_quarantine, customer_dimension_with_snapshot,
+                                        customer_profile_history, write_profile_history)
+from riskstream.plans.enrichment import (customer_risk_profile_export, enriched_risk_by_day_folders,
+                                         risk_by_birth_year, risk_results_idempotent_table,
+                                         risk_with_birth_year_time_bounded, risk_with_dimension_birth_year,
+                                         write_profile_export)
 from riskstream.plans.topics import archive_rows
 from riskstream.streaming.pipelines import (console_risk_scores, dedup_within_watermark_stream,
-                                            hourly_windows_stream, seed_dimension, start_birth_year_stats,
-                                            start_dimension_upserts, start_keyed_json_to_files,
+                                            dimension_enriched_stream, hourly_windows_stream, seed_dimension,
+                                            start_birth_year_stats, start_change_validation,
+                                            start_dimension_upserts, start_enriched_by_day,
+                                            start_idempotent_results, start_keyed_json_to_files,
                                             start_profile_upserts, start_raw_archive, start_risk_validation,
                                             time_bounded_stream)
 
@@ -205,3 +211,56 @@ def test_birth_year_stats_stream_equals_batch(spark, tmp_path):
     got = read_table(spark, table).select("birthYear", "scores", "avg_score", "min_score", "max_score")
     extra, missing = multiset_diff(rows(got), rows(risk_by_birth_year(spark, src)))
     assert not extra and not missing
+
+
+def test_day_folders_idempotent_table_and_static_dimension(spark, tmp_path):
+    src = scale_folder("sf0.001")
+    land_in_chunks(spark.read.parquet(f"{src}/risk_topic.parquet"), str(tmp_path / "risk"), 2)
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 2)
+
+    def streams():
+        return topic_file_stream(spark, str(tmp_path / "risk")), topic_file_stream(spark, str(tmp_path / "changes"))
+
+    days = str(tmp_path / "days")
+    run_until_done(start_enriched_by_day(*streams(), days, str(tmp_path / "ck1"), available_now=True))
+    by_day = spark.read.parquet(days)
+    extra, missing = multiset_diff(rows(by_day.select("customer", "score", "email", "birthYear", "riskDate")),
+                                   rows(enriched_risk_by_day_folders(spark, src)))
+    assert not extra and not missing
+    assert any(p.name == "riskDate=__HIVE_DEFAULT_PARTITION__" for p in (tmp_path / "days").iterdir())
+
+    table = str(tmp_path / "results")
+    for run in range(2):  # a second run from a fresh checkpoint replays every record
+        run_until_done(start_idempotent_results(*streams(), table, str(tmp_path / f"ck2-{run}"), available_now=True))
+    extra, missing = multiset_diff(rows(read_table(spark, table)), rows(risk_results_idempotent_table(spark, src)))
+    assert not extra and not missing
+
+    dim = customer_dimension_with_snapshot(spark, src)
+    out = str(tmp_path / "dim")
+    run_until_done(start_file_sink(dimension_enriched_stream(streams()[0], dim), out, str(tmp_path / "ck3"),
+                                   available_now=True))
+    extra, missing = multiset_diff(rows(spark.read.parquet(out)), rows(risk_with_dimension_birth_year(spark, src)))
+    assert not extra and not missing
+
+
+def test_change_validation_routes_every_customer_write(spark, tmp_path):
+    src = scale_folder("sf0.001")
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 2)
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    run_until_done(start_change_validation(topic_file_stream(spark, str(tmp_path / "changes")), clean, bad,
+                                           str(tmp_path / "ck"), available_now=True))
+    extra, missing = multiset_diff(rows(spark.read.parquet(bad).select("partition", "offset", "body", "reason")),
+                                   rows(change_record_quarantine(spark, src)))
+    assert not extra and not missing
+
+
+def test_table_writers_publish_whole_versions(spark, tmp_path):
+    src = scale_folder("sf0.001")
+    table = str(tmp_path / "history")
+    assert write_profile_history(spark, src, table) == "v000000000000"
+    assert write_profile_history(spark, src, table) == "v000000000001"
+    extra, missing = multiset_diff(rows(read_table(spark, table)), rows(customer_profile_history(spark, src)))
+    assert not extra and not missing
+    export = str(tmp_path / "export")
+    write_profile_export(spark, src, export)
+    assert read_table(spark, export).count() == customer_risk_profile_export(spark, src).count()
