@@ -9,6 +9,7 @@ storage on a cluster (see :func:`riskstream.session.checkpoint_root`).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,12 +135,8 @@ def keyed_append_merge(table_path: str, key: list[str]) -> Callable[[DataFrame,
     return merge
 
 
-def _pointer(table_path: str) -> str:
-    return f"{table_path}/_current"
-
-
-def version_name(number: int) -> str:
-    return f"v{number:012d}"
+def _log(table_path: str) -> str:
+    return f"{table_path}/_commits"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -149,32 +146,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_versioned(spark: SparkSession, table_path: str) -> tuple[str | None, DataFrame | None, str | None]:
-    """(version, rows, marker) of the current version of a table written by
-    :func:`write_versioned`; all None before the first write."""
-    if not path_exists(spark, _pointer(table_path)):
+    """(version, rows, marker) of the latest committed version of a table written by
+    :func:`write_versioned`; all None before the first commit."""
+    if not path_exists(spark, _log(table_path)):
         return None, None, None
-    version, _, marker = spark.read.text(_pointer(table_path)).first()[0].strip().partition("\t")
+    lines = [r[0] for r in spark.read.text(_log(table_path)).collect()]
+    version, _, marker = max(line.strip() for line in lines if line.strip()).partition("\t")
     return version, spark.read.parquet(f"{table_path}/{version}"), marker
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current rows of a versioned table, or None before the first write."""
+    """The current rows of a versioned table, or None before the first commit."""
     return read_versioned(spark, table_path)[1]
 
 
 def write_versioned(df: DataFrame, table_path: str, marker: str = "") -> str:
-    """Write ``df`` as the table's next version, then move the pointer to it (with an
-    optional ``marker`` naming what the version applied). A failure before the
-    pointer moves leaves a folder nothing reads; the next write replaces it."""
+    """Write ``df`` as the table's next version, then commit it by appending one line
+    to the table's commit log. Nothing is overwritten or deleted: every version has
+    its own uniquely named folder, and a failure before the commit leaves a folder
+    no reader looks at. (The commit log holds one short line per version.)"""
     spark = df.sparkSession
     current, _, _ = read_versioned(spark, table_path)
-    version = version_name(int(current[1:]) + 1 if current else 0)
-    df.write.mode("overwrite").parquet(f"{table_path}/{version}")
-    (spark.createDataFrame([(f"{version}\t{marker}",)], "v string").coalesce(1)
-     .write.mode("overwrite").text(_pointer(table_path)))
+    number = int(current[1:13]) + 1 if current else 0
+    version = f"{version_name(number)}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{table_path}/{version}")
+    spark.createDataFrame([(f"{version}\t{marker}",)], "v string").coalesce(1).write.mode("append").text(
+        _log(table_path))
     return version
 
 
+def version_name(number: int) -> str:
+    return f"v{number:012d}"
+
+
 def replace_table(df: DataFrame, table_path: str) -> str:
     """Write ``df`` as the table's next version and switch readers to it in one step,
     so a reader sees either the old table or the new one, never a mix. Returns the

@@ -106,18 +106,15 @@ def start_profile_upserts(change_stream: DataFrame, table_path: str, checkpoint:
 
 
 def start_risk_validation(risk_stream: DataFrame, clean_path: str, quarantine_path: str,
-                          checkpoint: str, **trigger) -> StreamingQuery:
+                          checkpoint: str, **trigger) -> tuple[StreamingQuery, StreamingQuery]:
     """Split risk records into a clean table and a quarantine table with the reason;
-    a bad record never stops the stream."""
-    def route(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_risk_rows(batch).persist()
-        (checked.where(F.col("reason").isNull()).drop("reason", "body")
-         .write.mode("append").parquet(f"{clean_path}/batch={batch_id}"))
-        (checked.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "body", "reason")
-         .write.mode("append").parquet(f"{quarantine_path}/batch={batch_id}"))
-        checked.unpersist()
-
-    return start_batch_handler(risk_stream, route, checkpoint, **trigger)
+    a bad record never stops the stream. Two file-sink queries (checkpoints under
+    ``checkpoint``) give each table exactly-once output across restarts."""
+    checked = validate_risk_rows(risk_stream)
+    clean = checked.where(F.col("reason").isNull()).drop("reason", "body")
+    bad = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "body", "reason")
+    return (start_file_sink(clean, clean_path, f"{checkpoint}/clean", **trigger),
+            start_file_sink(bad, quarantine_path, f"{checkpoint}/quarantine", **trigger))
 
 
 # ---------------------------------------------------------------- event-time streams
@@ -251,14 +248,11 @@ def start_birth_year_stats(risk_stream: DataFrame, change_stream: DataFrame, tab
 
 
 def start_change_validation(change_stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
-                            **trigger) -> StreamingQuery:
-    """Split customer writes into a clean table and a quarantine table with the reason."""
-    def route(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_change_rows(batch).persist()
-        (checked.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("append").parquet(f"{clean_path}/batch={batch_id}"))
-        (checked.where(F.col("reason").isNotNull()).select("partition", "offset", "body", "reason")
-         .write.mode("append").parquet(f"{quarantine_path}/batch={batch_id}"))
-        checked.unpersist()
-
-    return start_batch_handler(change_stream, route, checkpoint, **trigger)
+                            **trigger) -> tuple[StreamingQuery, StreamingQuery]:
+    """Split customer writes into a clean table and a quarantine table with the
+    reason, as two exactly-once file-sink queries."""
+    checked = validate_change_rows(change_stream)
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    bad = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "body", "reason")
+    return (start_file_sink(clean, clean_path, f"{checkpoint}/clean", **trigger),
+            start_file_sink(bad, quarantine_path, f"{checkpoint}/quarantine", **trigger))

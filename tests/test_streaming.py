@@ -120,8 +120,9 @@ def test_risk_validation_routes_every_record(spark, tmp_path):
     bodies = [risk_body("a@x.test", 1.0), "not json", None, risk_body("a@x.test", "x"), risk_body("b@x.test", 2.0)]
     topic_frame(spark, topic_rows(bodies, "risk-events")).coalesce(1).write.parquet(src)
     clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
-    run_until_done(start_risk_validation(topic_file_stream(spark, src), clean, bad, str(tmp_path / "ck"),
-                                         available_now=True))
+    for q in start_risk_validation(topic_file_stream(spark, src), clean, bad, str(tmp_path / "ck"),
+                                   available_now=True):
+        run_until_done(q)
     assert sorted(r.offset for r in spark.read.parquet(clean).collect()) == [0, 4]
     assert sorted((r.offset, r.reason) for r in spark.read.parquet(bad).collect()) == [
         (1, "not_json"), (2, "not_json"), (3, "bad_score")]
@@ -247,8 +248,9 @@ def test_change_validation_routes_every_customer_write(spark, tmp_path):
     src = scale_folder("sf0.001")
     land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 2)
     clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
-    run_until_done(start_change_validation(topic_file_stream(spark, str(tmp_path / "changes")), clean, bad,
-                                           str(tmp_path / "ck"), available_now=True))
+    for q in start_change_validation(topic_file_stream(spark, str(tmp_path / "changes")), clean, bad,
+                                     str(tmp_path / "ck"), available_now=True):
+        run_until_done(q)
     extra, missing = multiset_diff(rows(spark.read.parquet(bad).select("partition", "offset", "body", "reason")),
                                    rows(change_record_quarantine(spark, src)))
     assert not extra and not missing
@@ -257,8 +259,8 @@ def test_change_validation_routes_every_customer_write(spark, tmp_path):
 def test_table_writers_publish_whole_versions(spark, tmp_path):
     src = scale_folder("sf0.001")
     table = str(tmp_path / "history")
-    assert write_profile_history(spark, src, table) == "v000000000000"
-    assert write_profile_history(spark, src, table) == "v000000000001"
+    assert write_profile_history(spark, src, table).startswith("v000000000000-")
+    assert write_profile_history(spark, src, table).startswith("v000000000001-")
     extra, missing = multiset_diff(rows(read_table(spark, table)), rows(customer_profile_history(spark, src)))
     assert not extra and not missing
     export = str(tmp_path / "export")
