@@ -58,5 +58,6 @@ def phone_digits(c: Column) -> Column:
 
 
 def normalized_email(c: Column) -> Column:
-    """E-mail with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """E-mail with surrounding white space (Unicode, not only ASCII) removed and
+    letters lower-cased by Unicode rules."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))

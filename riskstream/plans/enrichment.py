@@ -555,7 +555,8 @@ NEAR_MISS_CUSTOMER_MATCHES_SQL = RISK_AND_CHANGES + """
 , counts AS (SELECT customer, count(*) AS records FROM risk WHERE customer IS NOT NULL GROUP BY customer)
 SELECT c.customer, p.email, c.records
 FROM counts c JOIN latest_profile p
-  ON lower(regexp_replace(c.customer, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(p.email, '^\\s+|\\s+$', '', 'g'))
+  ON lower(regexp_replace(c.customer, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'))
+     = lower(regexp_replace(p.email, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'))
 WHERE c.customer NOT IN (SELECT email FROM latest_profile)"""
 
 CUSTOMER_ONBOARDING_GAP_SQL = RISK_AND_CHANGES + """
