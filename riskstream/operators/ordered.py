@@ -139,3 +139,51 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
     out_cols += [F.coalesce(F.col(f"_lff_{c}"), F.col(f"_before_lnn_{c}")).alias(f"ffill_{c}") for c in last_non_null]
     out_cols += [F.greatest(F.col(f"_lmax_{c}"), F.col(f"_before_max_{c}")).alias(f"max_{c}") for c in running_max]
     return joined.select(*out_cols)
+
+
+def gap_sessions(df: DataFrame, key: str, order: list[str], ts: str, gap_us: int, *,
+                 rows_per_slice: int = ROWS_PER_SLICE, max_hot_keys: int = MAX_HOT_KEYS,
+                 hot: DataFrame | None = None) -> DataFrame:
+    """Add ``session_start``: the time of the row that opened the row's session, where
+    a row opens a session when it is its key's first or comes more than ``gap_us``
+    microseconds after the previous row (rows in ``order``, led by timestamp ``ts``).
+
+    One shuffle by (key, slice). Within a slice, the previous row's time gives each
+    row's local opening, carried forward. Across slices, each slice's first and last
+    times decide whether its first row truly opens a session; where it does not, the
+    rows before the slice's first true opening take the last true opening of the
+    earlier slices (a forward fill over the slice summaries).
+    """
+    base = df.where(F.col(key).isNotNull())
+    sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, max_hot_keys, hot)
+    sliced = sliced.repartition(key, SLICE)
+    w = Window.partitionBy(key, SLICE).orderBy(*[F.col(c) for c in order])
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    micros = F.unix_micros(F.col(ts))
+    step1 = sliced.select("*", F.lag(micros).over(w).alias("_prev_us"), F.row_number().over(w).alias("_rn"),
+                          F.count(F.lit(1)).over(whole).alias("_cnt"), F.first(micros).over(whole).alias("_first_us"))
+    opens_locally = F.col("_prev_us").isNull() | (micros - F.col("_prev_us") > gap_us)
+    local = step1.select("*", F.last(F.when(opens_locally, micros), ignorenulls=True).over(upto)
+                         .alias("_local_open_us"))
+
+    per_key = Window.partitionBy(key).orderBy(SLICE)
+    summary = local.where(F.col("_rn") == F.col("_cnt")).select(
+        key, SLICE, "_first_us", micros.alias("_last_us"), F.col("_local_open_us").alias("_last_open_us"))
+    prev_last = F.lag("_last_us").over(per_key)
+    summary = summary.select("*", (prev_last.isNull() | (F.col("_first_us") - prev_last > gap_us))
+                             .alias("_first_opens"))
+    true_last_open = F.when(F.col("_first_opens") | (F.col("_last_open_us") != F.col("_first_us")),
+                            F.col("_last_open_us"))
+    summary = summary.select("*", true_last_open.alias("_true_last_open"))
+    carried = summary.select(
+        key, SLICE, "_first_opens",
+        F.last("_true_last_open", ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carried_in_us")).repartition(key, SLICE)
+
+    joined = local.join(carried, [key, SLICE], "inner")
+    inherits = (F.col("_local_open_us") == F.col("_first_us")) & ~F.col("_first_opens")
+    opened = F.when(inherits, F.col("_carried_in_us")).otherwise(F.col("_local_open_us"))
+    internal = {"_prev_us", "_rn", "_cnt", "_first_us", "_local_open_us", "_first_opens", "_carried_in_us"}
+    return joined.select(*[F.col(c) for c in joined.columns if c not in internal],
+                         F.timestamp_micros(opened).alias("session_start"))

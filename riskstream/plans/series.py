@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions.time import MICROS_PER_DAY
-from riskstream.operators.ordered import hot_slice_stats, ordered_scan
+from riskstream.operators.ordered import gap_sessions, hot_slice_stats, ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
 from riskstream.plans.reference_views import RISK
 from riskstream.sources.topics import read_risk_topic
@@ -144,17 +144,14 @@ def high_risk_streaks(spark: SparkSession, folder: str, threshold: float = 10.0,
 
 def risk_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions: a customer's scores separated by more than ``gap_minutes``
-    without a score start a new session."""
-    first = _scan_scored(spark, folder, previous=("timestamp",))
-    gap_us = gap_minutes * 60 * 1_000_000
-    starts = (F.col("prev_timestamp").isNull()
-              | ((F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) > gap_us)).cast("long")
-    flagged = first.withColumn("starts", starts).drop("seq", "key_rows", "prev_timestamp")
-    second = ordered_scan(flagged, "customer", ORDER, running_sums=("starts",))
-    return second.groupBy("customer", F.col("run_starts").alias("session_no")).agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("records"), F.avg("score").alias("avg_score"),
-        F.min("score").alias("min_score"), F.max("score").alias("max_score")).drop("session_no")
+    without a score start a new session. Each record gets its session's opening time
+    in one ordered pass (:func:`riskstream.operators.ordered.gap_sessions`); sessions
+    are then plain grouped aggregates."""
+    rows = gap_sessions(_scored(spark, folder), "customer", ORDER, "timestamp", gap_minutes * 60 * 1_000_000,
+                        hot=_hot(spark, folder))
+    return rows.groupBy("customer", "session_start").agg(
+        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("records"),
+        F.avg("score").alias("avg_score"), F.min("score").alias("min_score"), F.max("score").alias("max_score"))
 
 
 def ewma_risk_per_customer(spark: SparkSession, folder: str, alpha: float = 0.3) -> DataFrame:

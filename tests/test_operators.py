@@ -107,3 +107,29 @@ def test_connected_components_against_union_find(spark):
                                spark.createDataFrame(edges, "email string, phone_digits string"),
                                "email", "phone_digits").collect()
     assert {r.email: (r.component, r.component_size) for r in got} == want
+
+
+def test_gap_sessions_match_brute_force(spark):
+    from riskstream.operators.ordered import gap_sessions
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 2, 1)
+    rows = []
+    for i in range(600):
+        key = "hot" if i < 500 else f"k{rng.randrange(5)}"
+        # Bursts with gaps of varying length, so sessions span slice boundaries.
+        ts = t0 + dt.timedelta(minutes=rng.choice([rng.randrange(0, 300), rng.randrange(2000, 2600),
+                                                   rng.randrange(5000, 5100)]))
+        rows.append((key, ts, rng.randrange(2), i))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, p int, o long")
+    got = gap_sessions(df, "k", ["ts", "p", "o"], "ts", 30 * 60 * 1_000_000, rows_per_slice=20).toPandas()
+    assert got["_slice"].max() > 5
+    pdf = pd.DataFrame(rows, columns=["k", "ts", "p", "o"]).sort_values(["k", "ts", "p", "o"])
+    want = {}
+    for _, g in pdf.groupby("k"):
+        start, prev = None, None
+        for r in g.itertuples():
+            if prev is None or (r.ts - prev).total_seconds() > 1800:
+                start = r.ts
+            want[r.o] = start
+            prev = r.ts
+    assert {r.o: r.session_start for r in got.itertuples()} == want
