@@ -3,7 +3,6 @@ resumption from a checkpoint, and idempotent table merges."""
 
 import datetime as dt
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskstream.plans.customers import complete_customer_rows
@@ -36,8 +35,13 @@ from tests.records import b64, customer_doc, envelope, risk_body, topic_frame, t
 
 
 def land_in_chunks(df, folder, chunks, order=("partition", "offset")):
-    """Append a small table to a folder as ``chunks`` files, earliest first in ``order``."""
-    ranked = df.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy(*order)))
+    """Append a small table to a folder as ``chunks`` files, earliest first by the
+    leading ``order`` column (equal ranges of its values)."""
+    lead = F.col(order[0])
+    pos = F.unix_micros(lead) if order[0] == "timestamp" else lead.cast("long")
+    lo, hi = df.select(F.min(pos), F.max(pos)).first()
+    width = (hi - lo + 1) / float(chunks)
+    ranked = df.withColumn("_chunk", (F.floor((pos - F.lit(lo)) / F.lit(width)) + 1).cast("int"))
     for i in range(1, chunks + 1):
         ranked.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(folder)
 
