@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """``from_json`` in permissive mode: a null, empty or malformed body gives nulls, and
-    a mistyped field alone is null (a quoted number is not a number)."""
-    return F.from_json(text, schema)
-
-
 def expand_parsed(df: DataFrame, text: Column, schema: StructType, keep: list[str]) -> DataFrame:
     """Parse ``text`` once per row and add the schema's fields as columns.
 

@@ -20,11 +20,6 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
-def floor_to(ts: Column, micros: int) -> Column:
-    """The timestamp truncated to a multiple of ``micros`` since the epoch (UTC)."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros) * micros)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, as a double (may be negative)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / float(MICROS_PER_SECOND)

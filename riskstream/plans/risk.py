@@ -17,7 +17,6 @@ from riskstream.functions.time import iso_instant, seconds_between, utc_date, ut
 from riskstream.operators.records import risk_events
 from riskstream.operators.sketches import heavy_hitters
 from riskstream.plans.reference_views import RISK
-from riskstream.schemas import RISK_EVENT_TEXT
 from riskstream.sources.topics import read_risk_topic
 
 
@@ -103,9 +102,6 @@ def late_risk_events(spark: SparkSession, folder: str, min_days_late: int = 1) -
 
 # ---------------------------------------------------------------- validation and quality
 
-RISK_REASONS = ("not_json", "no_customer", "bad_score", "bad_date")
-
-
 def validate_risk_rows(records: DataFrame) -> DataFrame:
     """Each record with ``reason``: the first failed check, or null for a clean record.
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskstream.session import scratch_path
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -81,26 +80,6 @@ def run_until_done(query: StreamingQuery, timeout_seconds: int | None = None) ->
         raise query.exception()
 
 
-def drain(df: DataFrame, spark: SparkSession, name: str, *, output_mode: str = "append",
-          fmt: str = "parquet") -> DataFrame:
-    """Run a streaming DataFrame over all input available now into a fresh folder under
-    the shared checkpoint root, then read the result back as a batch DataFrame."""
-    base = scratch_path(spark, name)
-    if output_mode == "append":
-        query = start_file_sink(df, f"{base}/out", f"{base}/checkpoint", fmt=fmt, available_now=True)
-        run_until_done(query)
-        return spark.read.format(fmt).load(f"{base}/out")
-    # Update and complete modes: keep the latest row per batch in a table via foreachBatch.
-    out = f"{base}/out"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{out}/batch={batch_id}")
-
-    run_until_done(start_batch_handler(df, write, f"{base}/checkpoint", output_mode=output_mode,
-                                       available_now=True))
-    return spark.read.parquet(out)
-
-
 def latest_wins_merge(table_path: str, key: list[str], order: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that upserts each micro-batch into a Parquet table by
     ``key``, keeping the row greatest in ``order``.

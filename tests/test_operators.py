@@ -5,7 +5,6 @@ import datetime as dt
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from riskstream.operators.components import connected_components
 from riskstream.operators.ordered import ordered_scan

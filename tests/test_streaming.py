@@ -270,3 +270,22 @@ def test_table_writers_publish_whole_versions(spark, tmp_path):
     export = str(tmp_path / "export")
     write_profile_export(spark, src, export)
     assert read_table(spark, export).count() == customer_risk_profile_export(spark, src).count()
+
+
+def test_salted_stream_join_equals_batch(spark, tmp_path):
+    from riskstream.operators.skew import hot_keys
+    src = scale_folder("sf0.001")
+    risk = spark.read.parquet(f"{src}/risk_topic.parquet")
+    land_in_chunks(risk, str(tmp_path / "risk"), 3)
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 2)
+    # Every customer with 20 or more records counts as hot here, split 4 ways.
+    hot = hot_keys(F.col("key").cast("string"), risk, min_rows=20).withColumn(
+        "hot_rows", F.lit(4 * 2_000_000).cast("long"))
+    assert hot.count() > 0
+    out = str(tmp_path / "out")
+    run_until_done(start_keyed_json_to_files(topic_file_stream(spark, str(tmp_path / "risk"), max_files_per_trigger=1),
+                                             topic_file_stream(spark, str(tmp_path / "changes")), out,
+                                             str(tmp_path / "ck"), hot=hot, available_now=True))
+    changes = spark.read.parquet(f"{src}/change_topic.parquet")
+    extra, missing = multiset_diff(rows(spark.read.parquet(out)), rows(keyed_json(enriched_rows(risk, changes))))
+    assert not extra and not missing
