@@ -132,3 +132,16 @@ def test_gap_sessions_match_brute_force(spark):
             want[r.o] = start
             prev = r.ts
     assert {r.o: r.session_start for r in got.itertuples()} == want
+
+
+def test_ordered_scan_slices_on_a_numeric_order(spark):
+    rng = random.Random(17)
+    rows = [("d1950" if i < 300 else "d1960", float(rng.randrange(0, 40)) / 2, f"c{i:04d}") for i in range(360)]
+    df = spark.createDataFrame(rows, "decade string, avg_score double, customer string")
+    got = ordered_scan(df, "decade", ["avg_score", "customer"], rows_per_slice=15).toPandas()
+    assert got["_slice"].max() > 5
+    pdf = pd.DataFrame(rows, columns=["decade", "avg_score", "customer"]).sort_values(
+        ["decade", "avg_score", "customer"])
+    pdf["seq"] = pdf.groupby("decade").cumcount() + 1
+    merged = pdf.merge(got, on="customer", suffixes=("", "_got"))
+    assert len(merged) == len(rows) and (merged["seq"] == merged["seq_got"]).all()
