@@ -8,6 +8,7 @@ import pytest
 from riskstream.plans import customers, enrichment, risk, series
 from riskstream.plans.risk import starting_offsets_json
 from riskstream.sources.topics import kafka_options
+from tests.compare import multiset_diff
 from tests.conftest import scale_folder
 
 
@@ -44,3 +45,36 @@ def test_kafka_options():
     assert start == {"risk-events": {"0": -2, "1": 42, "2": -2}}
     with pytest.raises(ValueError):
         starting_offsets_json("risk-events", {7: 1}, [0, 1])
+
+
+def test_hot_customer_partition_is_split_at_run_time(spark):
+    # With broadcasts off and small thresholds, the partition holding the hot
+    # customer stands out from the median as it does at scale, and adaptive
+    # execution splits it.
+    folder = scale_folder("sf0.01")
+    plain = [tuple(r) for r in enrichment.risk_with_birth_year(spark, folder).collect()]
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = enrichment.risk_with_birth_year(spark, folder)
+        split = [tuple(r) for r in df.collect()]
+        plan = executed(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    extra, missing = multiset_diff(split, plain)
+    assert not extra and not missing
