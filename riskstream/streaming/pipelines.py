@@ -7,6 +7,7 @@ Sources are any streaming DataFrames in the topic record layout: Kafka through
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -256,3 +257,56 @@ def start_change_validation(change_stream: DataFrame, clean_path: str, quarantin
     bad = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "body", "reason")
     return (start_file_sink(clean, clean_path, f"{checkpoint}/clean", **trigger),
             start_file_sink(bad, quarantine_path, f"{checkpoint}/quarantine", **trigger))
+
+
+# ---------------------------------------------------------------- current-state views
+
+EWMA_STATE = "ewma double, scored long, last_at timestamp, last_partition int, last_offset long"
+EWMA_OUTPUT = "customer string, scored long, ewma double, last_at timestamp"
+
+
+def _ewma_fold(alpha: float):
+    def fold(key, batches, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            ewma, scored, last_at, last_partition, last_offset = state.get
+        else:
+            ewma, scored, last_at, last_partition, last_offset = None, 0, None, None, None
+        pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="stable")
+        for score, at, part, off in zip(pdf["score"], pdf["timestamp"], pdf["partition"], pdf["offset"]):
+            ewma = float(score) if ewma is None else alpha * float(score) + (1.0 - alpha) * ewma
+            scored += 1
+            last_at, last_partition, last_offset = at, int(part), int(off)
+        state.update((ewma, scored, last_at, last_partition, last_offset))
+        yield pd.DataFrame({"customer": [key[0]], "scored": [scored], "ewma": [ewma], "last_at": [last_at]})
+    return fold
+
+
+def ewma_stream(risk_stream: DataFrame, alpha: float = 0.3) -> DataFrame:
+    """Each customer's exponentially weighted moving average, updated as scores
+    arrive (update mode). The state per customer is the smoothed value, the count
+    and the last record; each micro-batch's scores of a customer are folded in in
+    (timestamp, partition, offset) order, so the result equals the batch job when
+    records arrive in that order. One customer's rows of one micro-batch meet in one
+    group, a size bounded by the trigger's rate limit, not by the topic."""
+    scored = risk_rows(risk_stream).where(F.col("customer").isNotNull() & F.col("score").isNotNull())
+    return (scored.select("customer", "score", "timestamp", "partition", "offset").groupBy("customer")
+            .applyInPandasWithState(_ewma_fold(alpha), EWMA_OUTPUT, EWMA_STATE, "Update", "NoTimeout"))
+
+
+def latest_scores_stream(risk_stream: DataFrame) -> DataFrame:
+    """Each customer's most recent score (by record order) and score count, kept in
+    aggregation state and emitted for the customers a micro-batch changed (update
+    mode). ``max_by`` over (timestamp, partition, offset) makes late-arriving older
+    records harmless."""
+    scored = risk_rows(risk_stream).where(F.col("customer").isNotNull() & F.col("score").isNotNull())
+    last = F.max_by(F.struct("score", "riskDate", "timestamp"), F.struct("timestamp", "partition", "offset"))
+    agg = scored.groupBy("customer").agg(last.alias("l"), F.count(F.lit(1)).alias("scored"))
+    return agg.select("customer", "l.score", "l.riskDate", F.col("l.timestamp").alias("at"), "scored")
+
+
+def start_current_state_table(view: DataFrame, table_path: str, key: list[str], order: list[str], checkpoint: str,
+                              **trigger) -> StreamingQuery:
+    """Keep an update-mode view's latest row per key in a versioned table."""
+    return start_batch_handler(view, latest_wins_merge(table_path, key, order), checkpoint, output_mode="update",
+                               **trigger)

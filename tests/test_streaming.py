@@ -289,3 +289,27 @@ def test_salted_stream_join_equals_batch(spark, tmp_path):
     changes = spark.read.parquet(f"{src}/change_topic.parquet")
     extra, missing = multiset_diff(rows(spark.read.parquet(out)), rows(keyed_json(enriched_rows(risk, changes))))
     assert not extra and not missing
+
+
+def test_current_state_views_equal_batch(spark, tmp_path):
+    from riskstream.plans.series import ewma_risk_per_customer, latest_score_per_customer
+    from riskstream.streaming.pipelines import ewma_stream, latest_scores_stream, start_current_state_table
+    src = scale_folder("sf0.001")
+    land_in_chunks(spark.read.parquet(f"{src}/risk_topic.parquet"), str(tmp_path / "risk"), 3,
+                   order=("timestamp", "partition", "offset"))
+
+    def stream():
+        return topic_file_stream(spark, str(tmp_path / "risk"), max_files_per_trigger=1)
+
+    ewma_table, latest_table = str(tmp_path / "ewma"), str(tmp_path / "latest")
+    run_until_done(start_current_state_table(ewma_stream(stream()), ewma_table, ["customer"], ["scored"],
+                                             str(tmp_path / "ck1"), available_now=True))
+    run_until_done(start_current_state_table(latest_scores_stream(stream()), latest_table, ["customer"],
+                                             ["scored"], str(tmp_path / "ck2"), available_now=True))
+    extra, missing = multiset_diff(rows(read_table(spark, ewma_table).select("customer", "scored", "ewma", "last_at")),
+                                   rows(ewma_risk_per_customer(spark, src)))
+    assert not extra and not missing
+    extra, missing = multiset_diff(
+        rows(read_table(spark, latest_table).select("customer", "score", "riskDate", "at", "scored")),
+        rows(latest_score_per_customer(spark, src)))
+    assert not extra and not missing
