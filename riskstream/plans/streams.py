@@ -63,7 +63,10 @@ def watermarked_window_counts(spark: SparkSession, folder: str, window: str = "1
 
     Arrival order is the record order; the running maximum of event time over it is
     computed by an ordered scan keyed by topic, which slices the topic by time so the
-    whole topic is never sorted in one task.
+    whole topic is never sorted in one task. This is the watermark taken record by
+    record, the finest a stream can apply; a micro-batch stream
+    (:func:`riskstream.streaming.pipelines.watermarked_counts_stream`) advances it
+    once per batch and drops by the previous batch's value, so it drops no more.
     """
     records = read_risk_topic(spark, folder)
     ev = risk_event_times(records, ("topic", "partition", "offset", "timestamp"))

@@ -313,3 +313,25 @@ def test_current_state_views_equal_batch(spark, tmp_path):
         rows(read_table(spark, latest_table).select("customer", "score", "riskDate", "at", "scored")),
         rows(latest_score_per_customer(spark, src)))
     assert not extra and not missing
+
+
+def test_watermarked_counts_drop_records_beyond_lateness(spark, tmp_path):
+    from riskstream.streaming.pipelines import watermarked_counts_stream
+    src = str(tmp_path / "risk")
+
+    def land(event_times, first_offset):
+        bodies = [risk_body("a@x.test", 1.0, risk_date=t) for t in event_times]
+        recs = [r[:4] + (r[4] + first_offset,) + r[5:] for r in topic_rows(bodies, "risk-events")]
+        topic_frame(spark, recs).coalesce(1).write.mode("append").parquet(src)
+
+    land(["2026-02-01T10:05:00Z", "2026-02-01T10:40:00Z", "2026-02-01T12:10:00Z"], 0)
+    # The watermark becomes 10:10 (12:10 minus two hours); Spark drops rows older than
+    # the watermark that was in force before the current micro-batch.
+    land(["2026-02-01T11:30:00Z"], 10)   # late, but within the bound: counted
+    land(["2026-02-01T07:00:00Z"], 20)   # beyond the bound: dropped
+    land(["2026-02-01T20:00:00Z"], 30)   # moves the watermark past the earlier windows
+    out = str(tmp_path / "counts")
+    run_until_done(start_file_sink(watermarked_counts_stream(topic_file_stream(spark, src, max_files_per_trigger=1)),
+                                   out, str(tmp_path / "ck"), available_now=True))
+    got = {r.window_start.hour: r.records for r in spark.read.parquet(out).collect()}
+    assert got == {10: 2, 11: 1, 12: 1}
