@@ -23,7 +23,7 @@ from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import any_document_field, customer_documents, customer_writes, risk_events
 from riskstream.operators.skew import hot_keys, salted_inner_join
 from riskstream.plans.customers import dimension_rows, latest_profiles, snapshot_with_email
-from riskstream.plans.series import customer_stats_rows, latest_score_rows, risk_hot_slices
+from riskstream.plans.series import customer_stats_rows, latest_score_rows, risk_hot_plan
 from riskstream.plans.reference_views import ALL_TABLES, ENRICHMENT, RISK_AND_CHANGES
 from riskstream.sources.topics import read_change_topic, read_risk_topic, read_snapshot
 
@@ -154,7 +154,7 @@ def risk_with_birth_year_as_of(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.year("birthDay").alias("birthYear"), F.col("partition").alias("profile_partition"),
                  F.col("offset").alias("profile_offset")).alias("w"))
     line = risk.unionByName(writes)
-    hot = risk_hot_slices(read_risk_topic(spark, folder, spread=False))
+    hot = risk_hot_plan(spark, folder)
     scanned = ordered_scan(line, "k", ["timestamp", "kind", "partition", "offset"], last_non_null=("w",), hot=hot)
     return scanned.where(F.col("kind") == 1).select(
         "partition", "offset", F.col("k").alias("customer"), "score",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions.time import MICROS_PER_DAY
-from riskstream.operators.ordered import gap_sessions, hot_slice_stats, ordered_scan
+from riskstream.operators.ordered import ROWS_PER_SLICE, gap_sessions, hot_slice_stats, ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
 from riskstream.plans.reference_views import RISK
 from riskstream.sources.topics import read_risk_topic
@@ -40,13 +40,19 @@ def risk_hot_slices(records: DataFrame) -> DataFrame:
     return hot_slice_stats(records, F.col("key").cast("string"), F.unix_micros("timestamp").cast("double"))
 
 
-def _hot(spark: SparkSession, folder: str) -> DataFrame:
-    return risk_hot_slices(read_risk_topic(spark, folder, spread=False))
+def risk_hot_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot-customer slicing plan of the risk topic. A topic with no more records
+    than one slice holds cannot have a hot customer; its row count comes from the
+    Parquet footers, so small topics skip the counting pass."""
+    records = read_risk_topic(spark, folder, spread=False)
+    if records.count() <= ROWS_PER_SLICE:
+        return spark.createDataFrame([], "_hot_key string, _p0 double, _width double")
+    return risk_hot_slices(records)
 
 
 def _scan_scored(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
     """Scored records walked per customer in record order (see ``ordered_scan``)."""
-    return ordered_scan(_scored(spark, folder), "customer", ORDER, hot=_hot(spark, folder), **kwargs)
+    return ordered_scan(_scored(spark, folder), "customer", ORDER, hot=risk_hot_plan(spark, folder), **kwargs)
 
 
 # ---------------------------------------------------------------- statistics
@@ -119,7 +125,7 @@ def score_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def running_avg_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's cumulative average score after every new score."""
     rows = _scored(spark, folder).withColumn("score_d", F.col("score").cast("double"))
-    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("score_d",), hot=_hot(spark, folder))
+    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("score_d",), hot=risk_hot_plan(spark, folder))
     return scanned.select("partition", "offset", "customer", "score", F.col("seq").cast("bigint").alias("seq"),
                           (F.col("run_score_d") / F.col("seq")).alias("running_avg"))
 
@@ -131,7 +137,7 @@ def high_risk_streaks(spark: SparkSession, folder: str, threshold: float = 10.0,
     is constant, so it names the run; runs are then plain grouped aggregates.
     """
     rows = _scored(spark, folder).withColumn("high", (F.col("score") >= threshold).cast("long"))
-    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("high",), hot=_hot(spark, folder))
+    scanned = ordered_scan(rows, "customer", ORDER, running_sums=("high",), hot=risk_hot_plan(spark, folder))
     runs = scanned.where(F.col("high") == 1).withColumn("run_id", F.col("seq") - F.col("run_high"))
     first = F.min_by(F.struct("partition", "offset", "timestamp"), record_order_key())
     agg = runs.groupBy("customer", "run_id").agg(
@@ -148,7 +154,7 @@ def risk_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> Da
     in one ordered pass (:func:`riskstream.operators.ordered.gap_sessions`); sessions
     are then plain grouped aggregates."""
     rows = gap_sessions(_scored(spark, folder), "customer", ORDER, "timestamp", gap_minutes * 60 * 1_000_000,
-                        hot=_hot(spark, folder))
+                        hot=risk_hot_plan(spark, folder))
     return rows.groupBy("customer", "session_start").agg(
         F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("records"),
         F.avg("score").alias("avg_score"), F.min("score").alias("min_score"), F.max("score").alias("max_score"))
