@@ -92,16 +92,25 @@ def start_idempotent_results(risk_stream: DataFrame, change_stream: DataFrame, t
 # ---------------------------------------------------------------- tables maintained by merges
 
 def start_profile_upserts(change_stream: DataFrame, table_path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Upsert each micro-batch of customer writes into the profile dimension by e-mail.
+    """Keep the profile dimension keyed by e-mail current as the change feed arrives.
 
-    Each batch is first reduced to its last write per e-mail, then merged keeping the
-    write last in (timestamp, partition, offset) order, so a late-arriving older write
-    never overwrites a newer one and re-running a batch changes nothing. ``versions``
-    counts writes, so it is summed rather than replaced.
+    Each micro-batch's customer writes are added, by record identity, to a write log
+    beside the table (re-running a batch or replaying records adds nothing); the
+    dimension is then re-derived from the log: the last write per e-mail in
+    (timestamp, partition, offset) order wins whole, so a late-arriving older write
+    never overwrites a newer one, and ``versions`` counts every write.
     """
+    writes_path = f"{table_path}/_writes"
+    add_writes = keyed_append_merge(writes_path, ["partition", "offset"])
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_profiles(customer_writes(batch))
-        latest_wins_merge(table_path, ["email"], ["updated_at", "partition", "offset"])(latest, batch_id)
+        writes = customer_writes(batch).select("email", "customerName", "phone", "birthDay", "timestamp",
+                                               "partition", "offset")
+        add_writes(writes, batch_id)
+        all_writes = read_versioned(batch.sparkSession, writes_path)[1]
+        profiles = latest_profiles(all_writes).select("email", "customerName", "phone", "birthDay", "birthYear",
+                                                      "updated_at", "versions")
+        write_versioned(profiles, table_path)
 
     return start_batch_handler(change_stream, merge, checkpoint, **trigger)
 

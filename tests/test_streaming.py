@@ -115,8 +115,19 @@ def test_profile_upserts_are_idempotent(spark, tmp_path):
     topic_frame(spark, recs[:1]).coalesce(1).write.mode("append").parquet(src)
     run_until_done(start_profile_upserts(topic_file_stream(spark, src), table, str(tmp_path / "ck"),
                                          available_now=True))
-    got = {r.email: (r.customerName, r.phone) for r in read_table(spark, table).collect()}
-    assert got == {"a@x.test": ("A2", "9"), "b@x.test": ("B", "2")}
+    got = {r.email: (r.customerName, r.phone, r.versions) for r in read_table(spark, table).collect()}
+    assert got == {"a@x.test": ("A2", "9", 2), "b@x.test": ("B", "2", 1)}
+
+
+def test_profile_upserts_equal_batch_over_many_batches(spark, tmp_path):
+    from riskstream.plans.customers import latest_customer_profile
+    src = scale_folder("sf0.001")
+    land_in_chunks(spark.read.parquet(f"{src}/change_topic.parquet"), str(tmp_path / "changes"), 4)
+    table = str(tmp_path / "profiles")
+    run_until_done(start_profile_upserts(topic_file_stream(spark, str(tmp_path / "changes"), max_files_per_trigger=1),
+                                         table, str(tmp_path / "ck"), available_now=True))
+    extra, missing = multiset_diff(rows(read_table(spark, table)), rows(latest_customer_profile(spark, src)))
+    assert not extra and not missing
 
 
 def test_risk_validation_routes_every_record(spark, tmp_path):
