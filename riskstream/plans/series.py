@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskstream.functions.time import MICROS_PER_DAY
+from riskstream.functions.time import MICROS_PER_DAY, utc_date
 from riskstream.operators.ordered import ROWS_PER_SLICE, gap_sessions, hot_slice_stats, ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
 from riskstream.plans.reference_views import RISK
@@ -113,6 +113,18 @@ def customer_score_series(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select("customer", points.alias("points"), F.size("p").cast("bigint").alias("n"))
 
 
+def customer_daily_score_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's scores per UTC day of record time as one ordered array of
+    (at, score) points. Unlike one array per customer, each array holds one day of a
+    customer's activity, so a customer owning a large share of the topic is spread
+    over as many rows (and tasks) as it has days."""
+    rows = _scored(spark, folder).withColumn("day", utc_date(F.col("timestamp")))
+    pts = F.array_sort(F.collect_list(F.struct("timestamp", "partition", "offset", "score")))
+    agg = rows.groupBy("customer", "day").agg(pts.alias("p"))
+    points = F.transform("p", lambda x: F.struct(x["timestamp"].alias("at"), x["score"].alias("score")))
+    return agg.select("customer", "day", points.alias("points"), F.size("p").cast("bigint").alias("n"))
+
+
 # ---------------------------------------------------------------- ordered series
 
 def score_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,6 +345,11 @@ SELECT s."partition", s."offset", s.customer, s.score, t.mean, t.stddev, (s.scor
 FROM scored s JOIN stats t ON s.customer = t.customer
 WHERE t.n >= 10 AND t.stddev > 0 AND abs(s.score - t.mean) > 3 * t.stddev"""
 
+CUSTOMER_DAILY_SCORE_SERIES_SQL = RISK + _SCORED + """
+SELECT customer, CAST(ts AS DATE) AS day, list({'at': ts, 'score': score} ORDER BY ts, "partition", "offset") AS points,
+       count(*) AS n
+FROM scored GROUP BY customer, CAST(ts AS DATE)"""
+
 EWMA_RISK_PER_CUSTOMER_SQL = "WITH RECURSIVE " + RISK[len("WITH "):] + _SCORED + """
 , seqd AS (SELECT customer, score, ts,
                   row_number() OVER (PARTITION BY customer ORDER BY ts, "partition", "offset") AS seq
