@@ -208,6 +208,17 @@ def shared_phone_households(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select("phone_digits", "emails", F.size("emails").alias("members")).where(F.col("members") >= 2)
 
 
+def shared_phone_members(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (phone_digits, email) of current profiles whose phone number is
+    shared by two or more e-mails, with the household size. Row-per-member output
+    stays bounded however widely a number is shared."""
+    profiles = latest_profiles(customer_writes(read_change_topic(spark, folder)))
+    digits = profiles.select("email", phone_digits(F.col("phone")).alias("phone_digits")).where(
+        F.col("phone_digits").isNotNull() & (F.col("phone_digits") != ""))
+    sizes = digits.groupBy("phone_digits").agg(F.count(F.lit(1)).cast("int").alias("members"))
+    return digits.join(sizes.where(F.col("members") >= 2), "phone_digits").select("phone_digits", "email", "members")
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """E-mails connected, transitively, by ever sharing a phone number."""
     writes = customer_writes(read_change_topic(spark, folder)).select("email", "phone")
@@ -339,6 +350,13 @@ SELECT phone_digits, list_sort(list_distinct(list(email))) AS emails, CAST(count
 FROM norm WHERE phone_digits IS NOT NULL AND phone_digits <> ''
 GROUP BY phone_digits HAVING count(DISTINCT email) >= 2"""
 
+SHARED_PHONE_MEMBERS_SQL = CHANGES + """
+, digits AS (SELECT email, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM latest_profile),
+norm AS (SELECT email, CASE WHEN length(d) = 11 AND d LIKE '1%' THEN substr(d, 2) ELSE d END AS phone_digits
+         FROM digits WHERE d IS NOT NULL AND d <> ''),
+sized AS (SELECT phone_digits, CAST(count(*) AS INTEGER) AS members FROM norm GROUP BY phone_digits)
+SELECT n.phone_digits, n.email, s.members FROM norm n JOIN sized s USING (phone_digits) WHERE s.members >= 2"""
+
 CHANGE_RECORD_QUARANTINE_SQL = CHANGES + """
 SELECT * FROM (
   SELECT "partition", "offset", body,
