@@ -145,3 +145,13 @@ def test_ordered_scan_slices_on_a_numeric_order(spark):
     pdf["seq"] = pdf.groupby("decade").cumcount() + 1
     merged = pdf.merge(got, on="customer", suffixes=("", "_got"))
     assert len(merged) == len(rows) and (merged["seq"] == merged["seq_got"]).all()
+
+
+def test_connected_components_on_a_long_chain(spark):
+    n = 40  # a chain a00 - p0 - a01 - p1 - ... joined through shared phones
+    nodes = [f"a{i:02d}" for i in range(n)]
+    edges = [(nodes[i], f"p{i}") for i in range(n - 1)] + [(nodes[i + 1], f"p{i}") for i in range(n - 1)]
+    got = connected_components(spark.createDataFrame([(x,) for x in nodes], "email string"),
+                               spark.createDataFrame(edges, "email string, phone_digits string"),
+                               "email", "phone_digits", max_rounds=12).collect()
+    assert {(r.component, r.component_size) for r in got} == {("a00", n)}
