@@ -17,7 +17,7 @@ from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import (CUSTOMER_STORE_KEY, all_document_fields, change_envelopes,
                                           customer_documents, customer_writes, record_order_key,
                                           snapshot_documents)
-from riskstream.plans.reference_views import CHANGES, CHANGES_AND_SNAPSHOT, SNAPSHOT_DOCS_VIEW, with_views
+from riskstream.plans.duckdb_views import CHANGES, CHANGES_AND_SNAPSHOT, SNAPSHOT_DOCS_VIEW, with_views
 from riskstream.schemas import CUSTOMER_DOCUMENT_TEXT
 from riskstream.sources.topics import read_change_topic, read_snapshot
 
@@ -268,7 +268,7 @@ def change_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("partition", "offset", "body", "reason")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 CUSTOMER_BIRTH_YEARS_SQL = CHANGES + """
 SELECT email, lpad(CAST(year(birthDay) AS VARCHAR), 4, '0') AS birthYear FROM documents

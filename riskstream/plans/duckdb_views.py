@@ -1,6 +1,6 @@
 """DuckDB views that decode the topic tables by the same rules as the Spark jobs.
 
-The reference SQL of each job (the ``*_SQL`` constants beside the jobs) starts with
+The DuckDB check SQL of each job (the ``*_SQL`` constants beside the jobs) starts with
 ``WITH`` plus the views it needs from here, over tables registered as ``risk_topic``,
 ``change_topic`` and ``customer_zset``. DuckDB decodes independently of Spark: JSON
 types are checked with ``json_type``, so a quoted or mistyped value is null; a date is

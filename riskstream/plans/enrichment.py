@@ -24,7 +24,7 @@ from riskstream.operators.records import any_document_field, customer_documents,
 from riskstream.operators.skew import hot_keys, salted_inner_join
 from riskstream.plans.customers import dimension_rows, latest_profiles, snapshot_with_email
 from riskstream.plans.series import customer_stats_rows, latest_score_rows, risk_hot_plan
-from riskstream.plans.reference_views import ALL_TABLES, ENRICHMENT, RISK_AND_CHANGES
+from riskstream.plans.duckdb_views import ALL_TABLES, ENRICHMENT, RISK_AND_CHANGES
 from riskstream.sources.topics import read_change_topic, read_risk_topic, read_snapshot
 
 RISK_ID = ["partition", "offset"]
@@ -408,7 +408,7 @@ def scores_before_profile(spark: SparkSession, folder: str) -> DataFrame:
                          whole_seconds_floor(F.col("first_write_at"), F.col("timestamp")).alias("wait_seconds"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 RISK_WITH_BIRTH_YEAR_SQL = ENRICHMENT + "SELECT customer, score, email, birthYear FROM enriched"
 

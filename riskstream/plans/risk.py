@@ -16,7 +16,7 @@ from riskstream.functions.text import utf8_text
 from riskstream.functions.time import iso_instant, seconds_between, utc_date, utc_hour
 from riskstream.operators.records import risk_events
 from riskstream.operators.sketches import heavy_hitters
-from riskstream.plans.reference_views import RISK
+from riskstream.plans.duckdb_views import RISK
 from riskstream.sources.topics import read_risk_topic
 
 
@@ -222,7 +222,7 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, min_share: float = 0.
         "customer", "est_records")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 RISK_SCORES_SQL = RISK + "SELECT customer, score FROM risk"
 

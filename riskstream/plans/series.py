@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskstream.functions.time import MICROS_PER_DAY, utc_date
 from riskstream.operators.ordered import ROWS_PER_SLICE, gap_sessions, hot_slice_stats, ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
-from riskstream.plans.reference_views import RISK
+from riskstream.plans.duckdb_views import RISK
 from riskstream.sources.topics import read_risk_topic
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -248,7 +248,7 @@ def score_anomalies(spark: SparkSession, folder: str, min_scored: int = 10, z_li
         F.abs(F.col("z")) > z_limit)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 _SCORED = """
 , scored AS (SELECT * FROM risk WHERE customer IS NOT NULL AND score IS NOT NULL)"""

@@ -9,7 +9,7 @@ from riskstream.operators import steps
 from riskstream.plans import customers as customer_jobs
 from riskstream.plans import enrichment as enrichment_jobs
 from riskstream.plans import risk as risk_jobs
-from riskstream.plans.reference_views import CHANGES, RISK
+from riskstream.plans.duckdb_views import CHANGES, RISK
 from riskstream.session import scratch_path
 from riskstream.sources.topics import CHANGE_TABLE, RISK_TABLE, read_change_topic, read_risk_topic, topic_file_stream
 from riskstream.streaming.jobs import run_until_done
@@ -121,7 +121,7 @@ def write_topic(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/topic")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 VALUE_AS_TEXT_SQL = 'SELECT "partition", "offset", decode("value") AS "value" FROM risk_topic'
 

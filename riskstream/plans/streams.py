@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskstream.functions.time import iso_instant
 from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import risk_events
-from riskstream.plans.reference_views import RISK
+from riskstream.plans.duckdb_views import RISK
 from riskstream.sources.topics import read_risk_topic
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -92,7 +92,7 @@ def streaming_dedup_within_watermark(spark: SparkSession, folder: str, bound_min
     return scanned.where(keep).select("partition", "offset", "timestamp", "key", "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 HOURLY_RISK_WINDOWS_SQL = RISK + """
 SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,

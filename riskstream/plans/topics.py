@@ -11,7 +11,7 @@ from riskstream.functions.text import is_padded_base64, strict_base64_text, utf8
 from riskstream.functions.time import utc_date, utc_hour
 from riskstream.operators.dedup import copy_groups
 from riskstream.operators.records import change_envelopes
-from riskstream.plans.reference_views import CHANGES
+from riskstream.plans.duckdb_views import CHANGES
 from riskstream.sources.topics import read_change_topic, read_risk_topic
 
 
@@ -110,7 +110,7 @@ def raw_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     return recs.dropDuplicates(["topic", "partition", "offset"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 _BOTH = """
 WITH recs AS (

@@ -1,4 +1,4 @@
-"""Every job that has a ``*_SQL`` reference constant returns the same bag of rows as
+"""Every job that has a ``*_SQL`` DuckDB constant returns the same bag of rows as
 that DuckDB SQL over the same tables."""
 
 import os
@@ -12,7 +12,7 @@ from tests.conftest import scale_folder
 MODULES = (risk, customers, series, enrichment, topics, streams, steps)
 
 
-def reference_pairs():
+def sql_pairs():
     for module in MODULES:
         for name in sorted(vars(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
@@ -30,8 +30,8 @@ def folders():
 
 
 @pytest.mark.parametrize("folder_name", folders())
-@pytest.mark.parametrize("job,sql", list(reference_pairs()))
-def test_job_matches_reference_sql(spark, job, sql, folder_name):
+@pytest.mark.parametrize("job,sql", list(sql_pairs()))
+def test_job_matches_duckdb_sql(spark, job, sql, folder_name):
     folder = scale_folder(folder_name) if folder_name != "odd" else \
         os.path.join(os.path.dirname(scale_folder("sf0.01")), "odd")
     got = rows_of_spark(job(spark, folder))

@@ -6,7 +6,7 @@ import math
 import pytest
 
 from riskstream.plans import analytics, customers, enrichment, risk
-from riskstream.plans.reference_views import ALL_TABLES, ENRICHMENT, RISK
+from riskstream.plans.duckdb_views import ALL_TABLES, ENRICHMENT, RISK
 from tests.compare import duck
 from tests.conftest import scale_folder
 
