@@ -44,5 +44,12 @@ def iso_instant(c: Column) -> Column:
     base = F.substring(c, 1, 19)
     frac = F.regexp_extract(c, r"\.([0-9]+)Z$", 1)
     micros = F.rpad(F.substring(frac, 1, 6), 6, "0")
-    text = F.concat(base, F.lit("."), micros)
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")))
+    # The zone is parsed from the text, so the instant does not depend on the
+    # session time zone.
+    text = F.concat(base, F.lit("."), micros, F.lit("Z"))
+    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant a date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)

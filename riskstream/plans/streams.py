@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.functions.time import iso_instant
+from riskstream.functions.time import iso_instant, utc_midnight
 from riskstream.operators.ordered import ordered_scan
 from riskstream.operators.records import risk_events
 from riskstream.plans.duckdb_views import RISK
@@ -31,7 +31,7 @@ def event_time_column(text: Column | None = None, day: Column | None = None) ->
     ``with_date_text``)."""
     text = text if text is not None else F.col("risk_date_text")
     day = day if day is not None else F.col("riskDate")
-    return F.coalesce(iso_instant(text), F.to_timestamp(day))
+    return F.coalesce(iso_instant(text), utc_midnight(day))
 
 
 def risk_event_times(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:

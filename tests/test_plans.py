@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from riskstream.plans import customers, enrichment, risk, series
+from riskstream.plans import customers, enrichment, risk, series, streams, topics
 from riskstream.plans.risk import starting_offsets_json
 from riskstream.sources.topics import kafka_options
 from tests.compare import multiset_diff
@@ -78,3 +78,19 @@ def test_hot_customer_partition_is_split_at_run_time(spark):
     assert "SortMergeJoin(skew=true)" in plan
     extra, missing = multiset_diff(split, plain)
     assert not extra and not missing
+
+
+@pytest.mark.parametrize("job", [risk.ingest_lag_by_hour, risk.late_risk_events, streams.watermarked_window_counts,
+                                 streams.hourly_risk_windows, topics.hourly_topic_volume,
+                                 enrichment.customer_age_at_risk])
+def test_results_do_not_depend_on_the_session_time_zone(spark, job):
+    folder = scale_folder("sf0.001")
+    utc = [tuple(r) for r in job(spark, folder).collect()]
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = [tuple(r) for r in job(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    extra, missing = multiset_diff(other, utc)
+    assert not extra and not missing
