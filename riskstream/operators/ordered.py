@@ -10,11 +10,17 @@ customer may own a third of the data.
 1. Hot keys (more than ``rows_per_slice`` rows) are cut into time slices whose
    numbers rise with time; other keys are one slice. Only the hot-key list, bounded
    by ``max_hot_keys`` rows, is broadcast.
-2. Rows are windowed within (key, slice). Each slice is also summarised (row count,
-   last row, sums, last non-null values) by a partial aggregation, and the summaries
-   are windowed per key, which is cheap: a hot key has only as many summary rows as
-   slices. Joining the two gives every row its exact key-wide position, previous row,
-   running sums and last non-null values.
+2. Rows are shuffled once by (key, slice) and windowed within it. Each slice's last
+   row carries the slice's totals (row count, sums, last non-null values, maximum),
+   and those rows are windowed per key, which is cheap: a hot key has only as many
+   summary rows as slices. Joining the two gives every row its exact key-wide
+   position, previous row, running sums, last non-null values and running maximum.
+
+:func:`gap_sessions` uses the same two levels to give each row the start of its
+activity session.
+
+Slices follow time, so a key whose rows pile up at one instant stays in one slice;
+record times that spread over the period (as event streams do) keep slices even.
 """
 
 from __future__ import annotations

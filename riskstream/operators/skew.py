@@ -6,7 +6,9 @@ side are spread over several salt values, and the (few) matching rows of the sma
 side are copied once per salt value, so the join output is the same bag of rows.
 
 The hot-key list is the only thing broadcast: it holds at most ``max_keys`` rows, which
-is its proven size bound whatever the data size.
+is its proven size bound whatever the data size. Batch jobs leave this to adaptive
+execution, which splits skewed join partitions at run time; streaming joins, whose
+state partitions are fixed, use it.
 """
 
 from __future__ import annotations
