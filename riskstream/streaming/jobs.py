@@ -129,8 +129,10 @@ def read_versioned(spark: SparkSession, table_path: str) -> tuple[str | None, Da
     :func:`write_versioned`; all None before the first commit."""
     if not path_exists(spark, _log(table_path)):
         return None, None, None
-    lines = [r[0] for r in spark.read.text(_log(table_path)).collect()]
-    version, _, marker = max(line.strip() for line in lines if line.strip()).partition("\t")
+    # Version names start with a zero-padded number, so the greatest line is the
+    # latest commit; the maximum is taken in Spark and one row comes back.
+    latest = spark.read.text(_log(table_path)).agg(F.max(F.trim("value"))).first()[0]
+    version, _, marker = latest.partition("\t")
     return version, spark.read.parquet(f"{table_path}/{version}"), marker
 
 
