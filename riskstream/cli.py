@@ -55,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--risk-topic", default="risk-events")
         p.add_argument("--change-topic", default="store-changes")
         p.add_argument("--starting-offsets", default="earliest")
+        p.add_argument("--available-now", action="store_true",
+                       help="process everything available, then stop (a bounded backfill)")
         if name == "publish":
             p.add_argument("--results-topic", default="risk-results")
             p.add_argument("--results-path", help="write results to files here instead of Kafka")
@@ -78,11 +80,17 @@ def main(argv: list[str] | None = None) -> None:
     else:
         risk_stream = _stream(spark, args, args.risk_topic, RISK_TABLE)
         change_stream = _stream(spark, args, args.change_topic, CHANGE_TABLE)
+        trigger = {"available_now": args.available_now}
         if args.results_path:
-            query = start_keyed_json_to_files(risk_stream, change_stream, args.results_path, args.checkpoint)
+            query = start_keyed_json_to_files(risk_stream, change_stream, args.results_path, args.checkpoint,
+                                              **trigger)
         else:
             query = start_keyed_json_to_kafka(risk_stream, change_stream, args.servers, args.results_topic,
-                                              args.checkpoint)
+                                              args.checkpoint, **trigger)
+    if args.available_now and args.command != "publish":
+        query.processAllAvailable()
+        query.stop()
+        return
     query.awaitTermination()
 
 
