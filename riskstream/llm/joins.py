@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 16 << 20
 
 
-def join_small(large: DataFrame, small: DataFrame, on: str) -> DataFrame:
-    """Left join; ``small`` is sent to all tasks if its measured size allows, so ``large`` stays
-    where it is. Otherwise both are shuffled. ``small`` is read twice: pass it written."""
+def join_small(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join where ``small`` is sent to all tasks if its measured size allows, so that ``large``
+    stays where it is. Otherwise both are shuffled. ``small`` is read twice: pass it written."""
     as_text = F.to_json(F.struct(*[F.col(c) for c in small.columns]))
     size = small.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
-    return large.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on, "left")
+    return large.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on, how)
