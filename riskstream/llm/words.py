@@ -22,10 +22,10 @@ PLACES = 1 << 16
 class Hashes(dict):
     """Word hashes, remembered while they take little memory."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         if len(self) > 500_000:
             self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self[word] = value = xxhash.xxh64_intdigest(word)
         return value
 
 
