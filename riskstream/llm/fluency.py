@@ -5,7 +5,7 @@ estimate alone and an even one. The weights depend on how often the previous wor
 expectation-maximisation learns them on counts from which each token in turn is deleted.
 
 Counting every word pair of a large corpus would shuffle a row a token. Instead, texts are
-packed into batches of a few million tokens; each batch sends the distinct words and pairs
+packed into batches of about half a million tokens; each batch sends the distinct words and pairs
 it needs, once, to the shards that count them, and gets their totals back in the same order.
 Words and pairs go by 64-bit hashes, odd for words and even for pairs.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from riskstream.llm.words import Hashes
 from riskstream.session import scratch_path
 
-TOKENS, SHARD = 1_500_000, 3_000_000
+TOKENS, SHARD = 600_000, 1_000_000
 HASHES = Hashes()
 END = np.uint64(1)
 _MIX, _ONE = np.uint64(0x9E3779B97F4A7C15), np.uint64(1)
@@ -148,8 +148,12 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
      .applyInPandas(add_up, "batch long, shard int, totals binary, types long, seen long").write.parquet(totals_path))
     answers = spark.read.parquet(totals_path)
     types, n = (x or 0 for x in answers.agg(F.sum("types"), F.sum("seen")).first())
-    answered = packed.join(answers.groupBy("batch").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("shard", "totals"))), lambda x: x["totals"]).alias("totals")), "batch")
+    # Written once, as both the weights and the scores are taken from it.
+    answered_path = scratch_path(spark, "answered-texts")
+    packed.join(answers.groupBy("batch").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("shard", "totals"))), lambda x: x["totals"]).alias("totals")),
+        "batch").write.parquet(answered_path)
+    answered = spark.read.parquet(answered_path)
 
     def bin_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:

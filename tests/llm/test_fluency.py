@@ -17,7 +17,7 @@ def split(text):
     return re.findall(r"[^\x20\x09-\x0D]+", lower) + [None]
 
 
-@pytest.mark.parametrize("tokens,shard", [(1_500_000, 3_000_000), (50, 200)])
+@pytest.mark.parametrize("tokens,shard", [(600_000, 1_000_000), (50, 200)])
 def test_counts_equal_plain_counting(spark, monkeypatch, tokens, shard):
     monkeypatch.setattr(fluency, "TOKENS", tokens)
     monkeypatch.setattr(fluency, "SHARD", shard)
