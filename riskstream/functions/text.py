@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters of the standard base64 alphabet, then at most two '=' of end padding.
-_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
 # A date opening the text: four-digit year, two-digit month and day.
 _ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 

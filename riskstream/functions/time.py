@@ -39,10 +39,10 @@ def whole_seconds_floor(later: Column, earlier: Column) -> Column:
 
 def iso_instant(c: Column) -> Column:
     """The UTC instant of a ``yyyy-MM-ddTHH:mm:ss(.fraction)Z`` string, else null."""
-    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$")
+    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z")
     # Normalise the fraction to microseconds so one fixed pattern parses every form.
     base = F.substring(c, 1, 19)
-    frac = F.regexp_extract(c, r"\.([0-9]+)Z$", 1)
+    frac = F.regexp_extract(c, r"\.([0-9]+)Z\z", 1)
     micros = F.rpad(F.substring(frac, 1, 6), 6, "0")
     # The zone is parsed from the text, so the instant does not depend on the
     # session time zone.
