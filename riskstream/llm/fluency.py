@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ TOKENS, SHARD = 600_000, 1_000_000
 HASHES = Hashes()
 END = np.uint64(1)
 _MIX, _ONE = np.uint64(0x9E3779B97F4A7C15), np.uint64(1)
-PACKED = "keys array<long>, held array<boolean>, lengths binary, words binary, tokens binary"
+PACKED = "keys array<long>, held array<boolean>, size long, lengths binary, words binary, tokens binary"
 
 
 def tokens(text: str) -> list[int]:
@@ -35,6 +36,18 @@ def tokens(text: str) -> list[int]:
     return [HASHES[w] | 1 for w in text.encode("utf-8", "surrogatepass").lower().split()] + [1]
 
 
+def shrink(numbers: np.ndarray) -> bytes:
+    """Numbers in little space: their first bytes, then their second bytes, and so on, compressed."""
+    by_byte = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.compress(by_byte.tobytes(), 1)
+
+
+def restore(data: bytes, kind: type) -> np.ndarray:
+    """The numbers, of the type ``kind``, that ``shrink`` was given."""
+    by_byte = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(by_byte.T).view(kind).ravel()
+
+
 def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents (key, text, held) as rows of about ``TOKENS`` tokens."""
     keys, held, streams, n = [], [], [], 0
@@ -42,8 +55,8 @@ def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def row() -> pd.DataFrame:
         words, at = np.unique(np.concatenate(streams), return_inverse=True)
         lengths = np.array([len(s) for s in streams], np.int64)
-        return pd.DataFrame({"keys": [keys], "held": [held], "lengths": [lengths.tobytes()],
-                             "words": [words.tobytes()], "tokens": [at.astype(np.int32).tobytes()]})
+        return pd.DataFrame({"keys": [keys], "held": [held], "size": [len(at)], "lengths": [lengths.tobytes()],
+                             "words": [words.tobytes()], "tokens": [shrink(at.astype(np.int32))]})
 
     for batch in batches:
         for key, text, out in zip(batch["key"], batch["text"], batch["held"], strict=True):
@@ -64,7 +77,7 @@ class Batch:
     def __init__(self, row: dict) -> None:
         self.lengths = np.frombuffer(row["lengths"], np.int64)
         words = np.frombuffer(row["words"], np.uint64)
-        token = words[np.frombuffer(row["tokens"], np.int32)]
+        token = words[restore(row["tokens"], np.int32)]
         before = np.concatenate([[END], token[:-1]]).astype(np.uint64)  # a text follows an end
         pair = ((before * _MIX ^ token) * _MIX) & ~_ONE
         self.train = np.repeat(~np.array(row["held"], bool), self.lengths)
@@ -78,6 +91,11 @@ class Batch:
         return np.bincount(self.word[self.train], minlength=n) + np.bincount(self.pair[self.train], minlength=n)
 
 
+def _totals(row: dict) -> np.ndarray:
+    """The corpus counts of a batch's needed words and pairs, from all shards."""
+    return np.concatenate([restore(x, np.int64) for x in row["totals"]])
+
+
 def _rows(batch: pd.DataFrame) -> Iterator[dict]:
     return (dict(zip(batch.columns, row, strict=True)) for row in batch.itertuples(index=False, name=None))
 
@@ -120,7 +138,7 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
     path = scratch_path(spark, "packed-texts")
     rows.mapInPandas(pack, PACKED).withColumn("batch", F.monotonically_increasing_id()).write.parquet(path)
     packed = spark.read.parquet(path)
-    size = packed.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
+    size = packed.agg(F.sum("size")).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,17 +148,18 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
                 counts = batch.counts().astype(np.uint32)
                 cuts = np.searchsorted(batch.needed, [np.uint64((i << 64) // shards) for i in range(1, shards)])
                 yield pd.DataFrame({"batch": row["batch"], "shard": range(shards),
-                                    "needed": [x.tobytes() for x in np.split(batch.needed, cuts)],
-                                    "counts": [x.tobytes() for x in np.split(counts, cuts)]})
+                                    "needed": [shrink(np.diff(x, prepend=np.uint64(0))) for x in np.split(batch.needed, cuts)],
+                                    "counts": [shrink(x) for x in np.split(counts, cuts)]})
 
     def add_up(frame: pd.DataFrame) -> pd.DataFrame:
-        needed = np.frombuffer(b"".join(frame["needed"]), np.uint64)
-        distinct, at = np.unique(needed, return_inverse=True)
-        total = np.bincount(at, np.frombuffer(b"".join(frame["counts"]), np.uint32), len(distinct)).astype(np.int64)
+        needed = [np.cumsum(restore(x, np.uint64), dtype=np.uint64) for x in frame["needed"]]
+        distinct, at = np.unique(np.concatenate(needed), return_inverse=True)
+        counts = np.concatenate([restore(x, np.uint32) for x in frame["counts"]])
+        total = np.bincount(at, counts, len(distinct)).astype(np.int64)
         word = (distinct & _ONE) == 1
-        cuts = np.cumsum(frame["needed"].map(len).to_numpy() // 8)[:-1]
+        cuts = np.cumsum([len(x) for x in needed])[:-1]
         first = np.arange(len(frame)) == 0  # a shard's own sums go with its first row
-        return pd.DataFrame({"batch": frame["batch"], "shard": frame["shard"], "totals": [x.tobytes() for x in np.split(total[at], cuts)],
+        return pd.DataFrame({"batch": frame["batch"], "shard": frame["shard"], "totals": [shrink(x) for x in np.split(total[at], cuts)],
                              "types": first * int((word & (total > 0)).sum()), "seen": first * int(total[word].sum())})
 
     totals_path = scratch_path(spark, "word-totals")
@@ -159,7 +178,7 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
         for frame in batches:
             for row in _rows(frame):
                 batch = Batch(row)
-                level, *estimates = (x[batch.train] for x in _estimates(batch, np.frombuffer(b"".join(row["totals"]), np.int64), n, 1))
+                level, *estimates = (x[batch.train] for x in _estimates(batch, _totals(row), n, 1))
                 with np.errstate(divide="ignore"):
                     steps = [np.where(p > 0, np.minimum(np.round(-4 * np.log2(p)), 254), -1).astype(np.int64) for p in estimates]
                 code, count = np.unique((level << 16) + (steps[0] + 1 << 8) + steps[1] + 1, return_counts=True)
@@ -173,7 +192,7 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             for row in _rows(frame):
-                batch, total = Batch(row), np.frombuffer(b"".join(row["totals"]), np.int64)
+                batch, total = Batch(row), _totals(row)
                 level, alone, after = _estimates(batch, total, n, 0)
                 w, seen = weights[level], total[batch.word]
                 start = np.cumsum(batch.lengths) - batch.lengths
