@@ -32,11 +32,21 @@ class Hashes(dict):
 HASHES = Hashes()
 
 
+def _words(text: str) -> list[str]:
+    text = text.lower()
+    return WORD.findall(text) or text.split()
+
+
 def hashed_words(text: str) -> np.ndarray:
     """Hashes of the lower-cased words, in order; text without letters or digits is cut at
     white space."""
-    text = text.lower()
-    words = WORD.findall(text) or text.split()
+    words = _words(text)
+    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+
+
+def distinct_words(text: str) -> np.ndarray:
+    """Hashes of the different words, in any order."""
+    words = set(_words(text))
     return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
 
 
@@ -50,7 +60,7 @@ def word_weights(docs: DataFrame, text: str) -> np.ndarray:
         held, n = np.zeros(PLACES, np.int64), 0
         for batch in batches:
             for t in batch["text"]:
-                held[np.unique(place(hashed_words(t)))] += 1
+                held[place(distinct_words(t))] += 1  # once for each place, however many words fall there
                 n += 1
         at = np.flatnonzero(held)
         yield pd.DataFrame({"place": [*at, -1], "held": [*held[at], n]})
