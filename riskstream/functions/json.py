@@ -4,26 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 
-def expand_parsed(df: DataFrame, text: Column, schema: StructType, keep: list[str]) -> DataFrame:
+def _open(kind: DataType, as_written: tuple[str, ...]) -> DataType:
+    """``kind`` with each string read as a variant, which remembers what type it was."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, f.dataType if f.name in as_written else _open(f.dataType, as_written))
+                           for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_open(kind.elementType, as_written))
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _strict(value: Column, kind: DataType, as_written: tuple[str, ...]) -> Column:
+    """The value of an opened type as ``kind``; a string field that held anything else is null."""
+    if isinstance(kind, StructType):
+        fields = [(value[f.name] if f.name in as_written else _strict(value[f.name], f.dataType, as_written)).alias(f.name)
+                  for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda entry: _strict(entry, kind.elementType, as_written))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(kind, StringType) else value
+
+
+def whole_object(text: Column) -> Column:
+    """The text if it ends as an object does, else null. Spark's parsers stop at the end of the
+    first value and would take an object with other text after it."""
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+
+
+def parse_object(text: Column, schema: StructType, as_written: tuple[str, ...] = ()) -> Column:
+    """A JSON object as a struct. A field of another type than ``schema`` says is null, also
+    where a string is expected; only the fields in ``as_written`` take any value, as text."""
+    parsed = F.array(F.from_json(whole_object(text), _open(schema, as_written)))
+    # Through an array, so that the parse isn't copied into every field.
+    return F.get(F.transform(parsed, lambda value: _strict(value, schema, as_written)), 0)
+
+
+def expand_parsed(df: DataFrame, text: Column, schema: StructType, keep: list[str],
+                  as_written: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``text`` once per row and add the schema's fields as columns.
 
     The parse is wrapped in a one-element ``inline`` so that filters on the parsed
     fields, which Catalyst pushes below projections, do not copy ``from_json`` once per
     field (a two-level decode with a null filter otherwise evaluates it many times).
     """
-    parsed = F.from_json(text, schema)
-    return df.select(*keep, F.inline(F.array(parsed)))
+    return df.select(*keep, F.inline(F.array(parse_object(text, schema, as_written))))
 
 
 def field_names(text: Column) -> Column:
     """The top-level field names of a JSON object, distinct and sorted by code point;
     null when the text is null, empty, malformed or not an object."""
-    return F.array_sort(F.array_distinct(F.json_object_keys(text)))
+    return F.array_sort(F.array_distinct(F.json_object_keys(whole_object(text))))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is a well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    return F.json_object_keys(whole_object(text)).isNotNull()

@@ -32,7 +32,7 @@ def risk_events(records: DataFrame, keep: tuple[str, ...] = ("partition", "offse
     """One row per risk record: ``keep`` columns plus customer (text exactly as written),
     score (32-bit float) and riskDate (the date opening the riskDate text); on request
     also risk_date_text, the raw riskDate value as text."""
-    parsed = expand_parsed(records, utf8_text(F.col("value")), RISK_EVENT_TEXT, list(keep))
+    parsed = expand_parsed(records, utf8_text(F.col("value")), RISK_EVENT_TEXT, list(keep), ("riskDate",))
     cols = [*keep, "customer", finite_or_null(F.col("score")).alias("score"),
             strict_date(F.col("riskDate")).alias("riskDate")]
     if with_date_text:
