@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskstream.plans import analytics, customers, enrichment, risk, series, steps, streams, topics
 from riskstream.session import build_session
-from riskstream.sources.topics import CHANGE_TABLE, RISK_TABLE, kafka_topic_stream, topic_file_stream
+from riskstream.sources.topics import CHANGE_TABLE, RISK_TABLE, kafka_topic_stream, topic_table_stream
 from riskstream.streaming.pipelines import (console_customer_birth_years, console_risk_scores,
                                             start_keyed_json_to_files, start_keyed_json_to_kafka)
 
@@ -41,7 +41,7 @@ def find_job(name: str):
 def _stream(spark: SparkSession, args, topic: str, table: str) -> DataFrame:
     if args.servers:
         return kafka_topic_stream(spark, args.servers, topic, starting_offsets=args.starting_offsets)
-    return topic_file_stream(spark, args.folder, pattern=f"{table}*.parquet")
+    return topic_table_stream(spark, args.folder, table)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from riskstream.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str) -> DataFrame:
     """Return (node, component, component_size): component is the smallest node (in
     code-point order) of the node's component; isolated nodes are their own component.
 
@@ -32,7 +31,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
     edges = edges.checkpoint()
     labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
         node_label = edges.join(via_label, via).groupBy(node).agg(F.min("via_label").alias("new_label"))
         updated = (labels.join(node_label, node, "left")
@@ -47,9 +47,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
         updated = updated.checkpoint()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")

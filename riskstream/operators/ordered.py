@@ -8,8 +8,9 @@ customer may own a third of the data.
 :func:`ordered_scan` works in two levels instead:
 
 1. Hot keys (more than ``rows_per_slice`` rows) are cut into time slices whose
-   numbers rise with time; other keys are one slice. Only the hot-key list, bounded
-   by ``max_hot_keys`` rows, is broadcast.
+   numbers rise with time; other keys are one slice. Only the hot-key list is
+   broadcast; a hot key also holds more than a ten-thousandth of all rows, which
+   bounds the list.
 2. Rows are shuffled once by (key, slice) and windowed within it. Each slice's last
    row carries the slice's totals (row count, sums, last non-null values, maximum),
    and those rows are windowed per key, which is cheap: a hot key has only as many
@@ -29,10 +30,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from riskstream.operators.skew import hot_share
+
 # Rows of one key that one task sorts at most before the key is cut into slices.
 ROWS_PER_SLICE = 1_000_000
-# Upper bound on the number of keys cut into slices (the broadcast list).
-MAX_HOT_KEYS = 10_000
 
 SLICE = "_slice"
 
@@ -44,10 +45,9 @@ def _position(df: DataFrame, col: str):
     return F.col(col).cast("double")
 
 
-def hot_slice_stats(df: DataFrame, key: Column, position: Column, rows_per_slice: int = ROWS_PER_SLICE,
-                    max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Slicing plan for hot keys: (_hot_key, _p0, _width) for the ``max_hot_keys``
-    largest keys with more than ``rows_per_slice`` rows. ``position`` is a number that
+def hot_slice_stats(df: DataFrame, key: Column, position: Column, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Slicing plan for hot keys: (_hot_key, _p0, _width) for the keys with more than
+    ``rows_per_slice`` rows and more than their ``hot_share``. ``position`` is a number that
     rises with the scan order (epoch microseconds for time).
 
     Any frame whose keys match the scanned ones will do, so a job can count keys on a
@@ -56,20 +56,19 @@ def hot_slice_stats(df: DataFrame, key: Column, position: Column, rows_per_slice
     return (df.select(key.alias("_hot_key"), position.alias("_pos")).where(F.col("_hot_key").isNotNull())
             .groupBy("_hot_key")
             .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_p0"), F.max("_pos").alias("_p1"))
-            .where(F.col("_rows") > rows_per_slice)
-            .orderBy(F.desc("_rows")).limit(max_hot_keys)
+            .where((F.col("_rows") > rows_per_slice) & (F.col("_rows") > hot_share(df)))
             .select("_hot_key", "_p0",
                     ((F.col("_p1") - F.col("_p0")) * F.lit(float(rows_per_slice)) / F.col("_rows")).alias("_width")))
 
 
 def assign_slices(df: DataFrame, key: str, ts: str, rows_per_slice: int = ROWS_PER_SLICE,
-                  max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
+                  hot: DataFrame | None = None) -> DataFrame:
     """Add ``_slice``: 0 for ordinary keys; for hot keys, a slice number that never
     decreases with ``ts`` (a timestamp or number), sized for about ``rows_per_slice``
     rows each. ``hot`` is a precomputed :func:`hot_slice_stats` frame."""
     pos = _position(df, ts)
     if hot is None:
-        hot = hot_slice_stats(df, F.col(key), pos, rows_per_slice, max_hot_keys)
+        hot = hot_slice_stats(df, F.col(key), pos, rows_per_slice)
     hot = F.broadcast(hot)
     out = df.join(hot, df[key] == hot["_hot_key"], "left")
     slice_no = F.when(F.col("_width") > 0, F.floor((pos - F.col("_p0")) / F.col("_width")))
@@ -80,7 +79,7 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
                  previous: tuple[str, ...] = (), running_sums: tuple[str, ...] = (),
                  last_non_null: tuple[str, ...] = (), running_max: tuple[str, ...] = (),
                  rows_per_slice: int = ROWS_PER_SLICE,
-                 max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
+                 hot: DataFrame | None = None) -> DataFrame:
     """Walk each key's rows in ``order`` and add, per row:
 
     - ``seq``: 1-based position among the key's rows; ``key_rows``: the key's row count;
@@ -100,7 +99,7 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
     """
     ts = ts or order[0]
     base = df.where(F.col(key).isNotNull())
-    sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, max_hot_keys, hot)
+    sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, hot)
     sliced = sliced.repartition(key, SLICE)
     order_cols = [F.col(c) for c in order]
 
@@ -148,7 +147,7 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], ts: str | None = Non
 
 
 def gap_sessions(df: DataFrame, key: str, order: list[str], ts: str, gap_us: int, *,
-                 rows_per_slice: int = ROWS_PER_SLICE, max_hot_keys: int = MAX_HOT_KEYS,
+                 rows_per_slice: int = ROWS_PER_SLICE,
                  hot: DataFrame | None = None) -> DataFrame:
     """Add ``session_start``: the time of the row that opened the row's session, where
     a row opens a session when it is its key's first or comes more than ``gap_us``
@@ -161,7 +160,7 @@ def gap_sessions(df: DataFrame, key: str, order: list[str], ts: str, gap_us: int
     earlier slices (a forward fill over the slice summaries).
     """
     base = df.where(F.col(key).isNotNull())
-    sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, max_hot_keys, hot)
+    sliced = base if SLICE in base.columns else assign_slices(base, key, ts, rows_per_slice, hot)
     sliced = sliced.repartition(key, SLICE)
     w = Window.partitionBy(key, SLICE).orderBy(*[F.col(c) for c in order])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,8 +5,8 @@ customer sends all of them to a single task. Here the rows of hot keys on the la
 side are spread over several salt values, and the (few) matching rows of the small
 side are copied once per salt value, so the join output is the same bag of rows.
 
-The hot-key list is the only thing broadcast: it holds at most ``max_keys`` rows, which
-is its proven size bound whatever the data size. Batch jobs leave this to adaptive
+The hot-key list is the only thing broadcast. A hot key holds more than one row in
+``MOST_HOT_KEYS``, so there are fewer hot keys than that whatever the data size. Batch jobs leave this to adaptive
 execution, which splits skewed join partitions at run time; streaming joins, whose
 state partitions are fixed, use it.
 """
@@ -18,21 +18,24 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds more rows than one task should process.
 ROWS_PER_TASK = 2_000_000
-# Upper bound on hot keys kept for broadcast; keys beyond it are the smaller ones.
-MAX_HOT_KEYS = 10_000
+# A key with a smaller share of the rows than one in this many is never hot.
+MOST_HOT_KEYS = 10_000
 
 
-def hot_keys(key: Column, source: DataFrame, min_rows: int = ROWS_PER_TASK,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, the largest ``max_keys`` of them.
+def hot_share(rows: DataFrame) -> Column:
+    """The number of rows that a hot key of ``rows`` exceeds, as a scalar subquery."""
+    return rows.select((F.count(F.lit(1)) / MOST_HOT_KEYS).alias("_share")).scalar()
+
+
+def hot_keys(key: Column, source: DataFrame, min_rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys with at least ``min_rows`` rows and more than their ``hot_share``.
 
     Returns (hot_key, hot_rows). Counting is a partial aggregation, so even the hottest
     key costs one combined row per input partition in the shuffle.
     """
     return (source.select(key.alias("hot_key")).where(F.col("hot_key").isNotNull())
             .groupBy("hot_key").agg(F.count(F.lit(1)).alias("hot_rows"))
-            .where(F.col("hot_rows") >= min_rows)
-            .orderBy(F.desc("hot_rows")).limit(max_keys))
+            .where((F.col("hot_rows") >= min_rows) & (F.col("hot_rows") > hot_share(source))))
 
 
 def salted_inner_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,

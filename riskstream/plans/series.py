@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskstream.functions.time import MICROS_PER_DAY, utc_date
-from riskstream.operators.ordered import ROWS_PER_SLICE, gap_sessions, hot_slice_stats, ordered_scan
+from riskstream.operators.ordered import gap_sessions, hot_slice_stats, ordered_scan
 from riskstream.operators.records import record_order_key, risk_events
 from riskstream.plans.duckdb_views import RISK
 from riskstream.sources.topics import read_risk_topic
@@ -41,13 +41,8 @@ def risk_hot_slices(records: DataFrame) -> DataFrame:
 
 
 def risk_hot_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The hot-customer slicing plan of the risk topic. A topic with no more records
-    than one slice holds cannot have a hot customer; its row count comes from the
-    Parquet footers, so small topics skip the counting pass."""
-    records = read_risk_topic(spark, folder, spread=False)
-    if records.count() <= ROWS_PER_SLICE:
-        return spark.createDataFrame([], "_hot_key string, _p0 double, _width double")
-    return risk_hot_slices(records)
+    """The hot-customer slicing plan of the risk topic."""
+    return risk_hot_slices(read_risk_topic(spark, folder, spread=False))
 
 
 def _scan_scored(spark: SparkSession, folder: str, **kwargs) -> DataFrame:

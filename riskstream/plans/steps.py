@@ -11,7 +11,7 @@ from riskstream.plans import enrichment as enrichment_jobs
 from riskstream.plans import risk as risk_jobs
 from riskstream.plans.duckdb_views import CHANGES, RISK
 from riskstream.session import scratch_path
-from riskstream.sources.topics import CHANGE_TABLE, RISK_TABLE, read_change_topic, read_risk_topic, topic_file_stream
+from riskstream.sources.topics import CHANGE_TABLE, RISK_TABLE, read_change_topic, read_risk_topic, topic_table_stream
 from riskstream.streaming.jobs import run_until_done
 
 
@@ -102,8 +102,8 @@ def run_resumable(spark: SparkSession, folder: str) -> DataFrame:
     """The step chain run as a stream over the landed topic files into a fresh sink
     with a checkpoint, until all available input is processed; returns the sink."""
     base = scratch_path(spark, "run-resumable")
-    risk = topic_file_stream(spark, folder, pattern=f"{RISK_TABLE}.parquet")
-    changes = topic_file_stream(spark, folder, pattern=f"{CHANGE_TABLE}.parquet")
+    risk = topic_table_stream(spark, folder, RISK_TABLE)
+    changes = topic_table_stream(spark, folder, CHANGE_TABLE)
     query = steps.run_resumable(steps.enrichment_chain(risk, changes), f"{base}/out", f"{base}/checkpoint",
                                 available_now=True)
     run_until_done(query)
@@ -113,8 +113,8 @@ def run_resumable(spark: SparkSession, folder: str) -> DataFrame:
 def write_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed JSON records published by the file-backed topic sink, read back."""
     base = scratch_path(spark, "write-topic")
-    risk = topic_file_stream(spark, folder, pattern=f"{RISK_TABLE}.parquet")
-    changes = topic_file_stream(spark, folder, pattern=f"{CHANGE_TABLE}.parquet")
+    risk = topic_table_stream(spark, folder, RISK_TABLE)
+    changes = topic_table_stream(spark, folder, CHANGE_TABLE)
     query = steps.write_topic(steps.enrichment_chain(risk, changes), "risk-results", f"{base}/checkpoint",
                               path=f"{base}/topic", available_now=True)
     run_until_done(query)

@@ -74,6 +74,16 @@ def topic_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.parquet(folder).select(*_TOPIC_COLUMNS)
 
 
+def topic_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a landed topic table: a folder ``name``.parquet of part files, or else the files
+    of ``folder`` whose names begin with ``name``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return topic_file_stream(spark, table_path(folder, name))
+    return topic_file_stream(spark, folder, pattern=f"{name}*.parquet")
+
+
 def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest",
                   max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True) -> dict:
     """Options for Spark's Kafka source subscribed to one topic.

@@ -26,7 +26,7 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def start_console(df: DataFrame, truncate: bool = False, num_rows: int = 20,
+def start_console(df: DataFrame, truncate: bool = False, num_rows: int = 2**31 - 2,
                   checkpoint: str | None = None) -> StreamingQuery:
     """Print each micro-batch's new rows (append mode). Without a checkpoint the query
     replays the source from its starting offsets on every start."""
@@ -69,13 +69,13 @@ def start_batch_handler(df: DataFrame, handler: Callable[[DataFrame, int], None]
 
 
 def run_until_done(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
-    """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
-    if timeout_seconds:
-        query.awaitTermination(timeout_seconds)
-        if query.isActive:
-            query.stop()
-    else:
+    """Wait for an ``availableNow`` query to finish and surface its failure, if any. A query
+    that is still running after ``timeout_seconds`` is stopped and raises ``TimeoutError``."""
+    if timeout_seconds is None:
         query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
+        query.stop()
+        raise TimeoutError(f"the stream did not finish in {timeout_seconds} seconds")
     if query.exception():
         raise query.exception()
 
