@@ -5,7 +5,9 @@ the mean inverse document frequency of its words (that of the whole shingle woul
 the number of copies and make copies look unlike). Improved consistent weighted sampling
 draws samples that two documents share with a chance equal to their weighted Jaccard
 similarity. Samples are banded into buckets; inside a bucket, the strongest links by shared
-samples, enough to connect it, are verified on the texts.
+samples, enough to connect it, are verified on the texts. They join most copies. Where a
+bucket still holds several classes, every pair between them that shares enough samples is
+verified too, so that no link hides behind others that look stronger.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from riskstream.session import checkpoint_root
 
 SHINGLE, BANDS, ROWS, BLOCK = 5, 10, 3, 2000
 SAMPLES = BANDS * ROWS
+PIVOTS = 4
 # Draws per shingle: gamma and uniform variates by a 16-bit hash, which all tasks share.
 _DRAWS = np.random.default_rng(23)
 _R = _DRAWS.gamma(2, 1, 1 << 16).astype(np.float32)
@@ -94,6 +97,51 @@ def strongest_links(samples: np.ndarray, least: int, each: int = 2) -> set[tuple
     return links
 
 
+def open_pairs(part: pd.DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows in different classes with ``least`` or more shared samples, the strongest
+    first. A pair that shares several buckets counts only in that of its first equal band."""
+    drawn = np.frombuffer(b"".join(part["samples"]), np.uint16).reshape(len(part), SAMPLES)
+    own, side, band = part["class"].to_numpy(), part["side"].to_numpy(), int(part["band"].iat[0])
+    across = side.any()  # two blocks of a large bucket; each meets itself elsewhere
+    left, right, strength = [], [], []
+    for i in np.flatnonzero(side == 0):
+        others = np.flatnonzero((own != own[i]) & ((side == 1) if across else (np.arange(len(part)) > i)))
+        equal = drawn[others] == drawn[i]
+        shared = equal.sum(1)
+        first = equal.reshape(-1, BANDS, ROWS).all(2).argmax(1) == band
+        kept = np.flatnonzero((shared >= least) & first)
+        left.append(np.full(len(kept), i))
+        right.append(others[kept])
+        strength.append(shared[kept])
+    if not left:
+        return np.zeros(0, int), np.zeros(0, int)
+    order = np.argsort(-np.concatenate(strength), kind="stable")
+    return np.concatenate(left)[order], np.concatenate(right)[order]
+
+
+def missing_links(own: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray,
+                  least: float) -> list[tuple[int, int]]:
+    """Links of at least ``least`` similarity among the pairs, enough to join the classes ``own``
+    that any of them joins.
+
+    One less the similarity is a metric, so two sets whose distances to a third differ by more
+    than a link allows can't be linked. With many pairs, members of the largest classes serve
+    as the third.
+    """
+    own, links = own.copy(), []
+    if len(left) > 2 * PIVOTS * len(sets):
+        _, first, times = np.unique(own, return_index=True, return_counts=True)
+        for pivot in first[np.argsort(-times, kind="stable")[:PIVOTS]]:
+            near = np.array([similarity(s, sets[pivot]) for s in sets])
+            possible = np.abs(near[left] - near[right]) <= 1 - least + 1e-5
+            left, right = left[possible], right[possible]
+    for i, j in zip(left.tolist(), right.tolist(), strict=True):
+        if own[i] != own[j] and similarity(sets[i], sets[j]) >= least:
+            links.append((i, j))
+            own[own == own[j]] = own[i]
+    return links
+
+
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """Return (key, class_id), one row per row of ``docs``; ``class_id`` is the smallest key that
     is reached by links of at least ``least`` similarity.
@@ -110,10 +158,9 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for t in texts:
             found = shingles(t or "", idf.value)
             if len(found[0]):
-                drawn = sample(*found)
-                bands = drawn.reshape(BANDS, ROWS)
-                keys = (bands[:, 0] * _MIX ^ bands[:, 1]) * _MIX ^ bands[:, 2]
-                out.append(((drawn >> np.uint64(48)).astype(np.uint16).tobytes(), keys.astype(np.int64)))
+                drawn = sample(*found) >> np.uint64(48)
+                bands = drawn.reshape(BANDS, ROWS).astype(np.int64)
+                out.append((drawn.astype(np.uint16).tobytes(), bands[:, 0] << 32 | bands[:, 1] << 16 | bands[:, 2]))
             else:
                 out.append((None, None))
         return pd.DataFrame(out, columns=["samples", "bands"])
@@ -121,13 +168,14 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     signed = (docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("node"), signature(F.col(text)).alias("s"))
               .select("id", F.when(F.col("s.samples").isNotNull(), F.col("node")).alias("node"), "s.*").checkpoint())
     distinct = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("samples").alias("samples"), F.first("bands").alias("bands"))
+        F.min("id").alias("id"), F.first("samples").alias("samples"), F.first("bands").alias("bands")).checkpoint()
     banded = (distinct.select("node", "samples", F.posexplode("bands").alias("band", "value"))
               .select("node", "samples", F.xxhash64("band", "value").alias("bucket")))
 
+    # 0.3 below the similarity sought is four deviations of the share of equal samples.
+    enough = int((least - 0.3) * SAMPLES)
+
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # 0.3 below the similarity sought is four deviations of the share of equal samples.
-        enough = int((least - 0.3) * SAMPLES)
         for part in groups(batches):
             part = part.sort_values("node")  # ties then prefer the same rows in every bucket
             nodes = part["node"].to_numpy()
@@ -156,7 +204,34 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
             yield pd.DataFrame(sure, columns=["a", "b"], dtype="int64")
 
     pairs = both.repartition("group").sortWithinPartitions("group", "a", "b", "_node").drop("group")
-    joined = components(pairs.mapInPandas(verify, "a long, b long"))
+    proven = pairs.mapInPandas(verify, "a long, b long").checkpoint()
+    joined = components(proven)
+
+    labelled = (distinct.join(joined, "node", "left")
+                .select("node", "id", "samples", F.coalesce("component", "node").alias("class"), F.posexplode("bands").alias("band", "value"))
+                .withColumn("bucket", F.xxhash64("band", "value")).drop("value"))
+    mixed = labelled.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    apart = join_small(labelled, mixed.select("bucket").checkpoint(), "bucket", "left_semi").checkpoint()
+
+    def unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in groups(batches):
+            yield part.iloc[np.unique(np.concatenate(open_pairs(part, enough)))]
+
+    fields = "group long, side int, band int, class long, samples binary"
+    rows = (gathered(deal_out(apart, "bucket", "node", BLOCK)).selectExpr("group", "side", "band", "class", "samples", "id _id", "node _node")
+            .mapInPandas(unsettled, f"{fields}, _id {docs.schema[key].dataType.simpleString()}, _node long").checkpoint())
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in groups(batches):
+            part = part.drop_duplicates("_node", ignore_index=True)  # rows that repeat in the table
+            sets = [shingles(t, idf.value) for t in part.pop("text")]
+            if found := missing_links(part["class"].to_numpy(), sets, *open_pairs(part, enough), least):
+                linked = part["_node"].to_numpy()[np.array(found)]
+                yield pd.DataFrame({"a": linked[:, 0], "b": linked[:, 1]})
+
+    more = gathered(join_small(texts, rows, ["_id", "_node"], "inner")).mapInPandas(settle, "a long, b long").checkpoint()
+    if not more.isEmpty():
+        joined = components(proven.union(more))
     members = signed.select("id", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = members.where("component is not null").groupBy("component").agg(F.min("id").alias("class_id"))
     return members.join(classes, "component", "left").select(

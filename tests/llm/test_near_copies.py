@@ -46,6 +46,28 @@ def test_classes_equal_all_pairs(spark, monkeypatch, block):
     assert found[None] == 504
 
 
+def test_links_behind_many_similar_texts_are_found(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for family in range(4):
+        base = [f"f{family}w{i}" for i in range(1000)]
+        for k in range(62):  # the first two texts are near copies; the others are a little too different
+            copy, near = list(base), k < 2
+            for at in rng.choice(np.arange(5 if near else 0, 199), 9 if near else 14, replace=False) * 5:
+                copy[at] = base[(at + 7 * k + 8) % 1000]
+            for at in range(0, 25 * near, 5):
+                copy[at] = base[at + 500]
+            rows.append((len(rows), " ".join(copy)))
+    docs = spark.createDataFrame([(*r, 1, 2, "x") for r in rows], DOCS)
+    want = classes(rows, word_weights(docs, "text"))
+    assert 4 <= len(rows) - len(set(want)) < 40
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
+    first = {}
+    for (i, _), g in zip(rows, want, strict=True):
+        first.setdefault(g, i)
+    assert found == {i: first[g] for (i, _), g in zip(rows, want, strict=True)}
+
+
 def test_samples_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(1)
     hashes = np.unique(rng.integers(0, 1 << 63, 4000, dtype=np.uint64))
