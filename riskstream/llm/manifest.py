@@ -188,7 +188,7 @@ def manifest(leaves: DataFrame) -> DataFrame:
     key = nodes.schema["key"].dataType.simpleString()
     proved = _with_parts(nodes, _descend(within[1:], paths.drop("subroot")), _prove,
                          f"group string, key {key}, digest string, proof string, folded string")
-    ends = paths.select("group", "subroot").crossJoin(F.broadcast(across[-1].select(F.col("digest").alias("root"))))
+    ends = paths.select("group", "subroot", across[-1].select("digest").scalar().alias("root"))
     return join_small(proved, ends.checkpoint(), "group", "inner").select(
         F.when(F.col("group") != "", F.substring("group", 2, 2**31 - 1)).alias("group"), "key",
         F.col("digest").alias("leaf"), "subroot", "root", "proof", "folded")
