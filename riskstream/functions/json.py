@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType,
+                               VariantType)
+
+# Spark's parser also takes single quotes and bare NaN unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _open(kind: DataType, as_written: tuple[str, ...]) -> DataType:
@@ -28,18 +34,29 @@ def _strict(value: Column, kind: DataType, as_written: tuple[str, ...]) -> Colum
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(kind, StringType) else value
 
 
-def whole_object(text: Column) -> Column:
-    """The text if it ends as an object does, else null. Spark's parsers stop at the end of the
-    first value and would take an object with other text after it."""
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+def once(value: Column, build: Callable[[Column], Column]) -> Column:
+    """``build(value)``, with ``value`` computed a single time however often it is used there."""
+    return F.get(F.transform(F.array(value), build), 0)
+
+
+def _alone(text: Column, kind: DataType, build: Callable[[Column], Column]) -> Column:
+    """``build`` of the text's JSON object, null if there is none or anything else beside it.
+
+    Spark's parsers stop at the end of the first value and would take an object with other
+    text after it. So the text is parsed as the only element of a list, followed by the
+    text's hash: both are found only if nothing in the text closes the list or adds to it.
+    """
+    end = F.xxhash64(text)
+    framed = F.concat(F.lit('{"list":['), text, F.lit('],"end":'), end.cast("string"), F.lit("}"))
+    schema = StructType([StructField("list", ArrayType(kind)), StructField("end", LongType())])
+    return once(F.struct(F.from_json(framed, schema, STRICT).alias("read"), end.alias("end")), lambda both: F.when(
+        (both["read"]["end"] == both["end"]) & (F.size(both["read"]["list"]) == 1), build(both["read"]["list"][0])))
 
 
 def parse_object(text: Column, schema: StructType, as_written: tuple[str, ...] = ()) -> Column:
     """A JSON object as a struct. A field of another type than ``schema`` says is null, also
     where a string is expected; only the fields in ``as_written`` take any value, as text."""
-    parsed = F.array(F.from_json(whole_object(text), _open(schema, as_written)))
-    # Through an array, so that the parse isn't copied into every field.
-    return F.get(F.transform(parsed, lambda value: _strict(value, schema, as_written)), 0)
+    return _alone(text, _open(schema, as_written), lambda value: _strict(value, schema, as_written))
 
 
 def expand_parsed(df: DataFrame, text: Column, schema: StructType, keep: list[str],
@@ -53,12 +70,13 @@ def expand_parsed(df: DataFrame, text: Column, schema: StructType, keep: list[st
     return df.select(*keep, F.inline(F.array(parse_object(text, schema, as_written))))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is a well-formed JSON object and nothing else."""
+    nothing = StructType([StructField("", BooleanType())])
+    return F.coalesce(_alone(text, nothing, lambda value: value.isNotNull()), F.lit(False))
+
+
 def field_names(text: Column) -> Column:
     """The top-level field names of a JSON object, distinct and sorted by code point;
     null when the text is null, empty, malformed or not an object."""
-    return F.array_sort(F.array_distinct(F.json_object_keys(whole_object(text))))
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.json_object_keys(whole_object(text)).isNotNull()
+    return F.when(is_json_object(text), F.array_sort(F.array_distinct(F.json_object_keys(text))))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskstream.functions.json import parse_object
+from riskstream.functions.json import once, parse_object
 from riskstream.functions.text import finite_or_null, is_padded_base64, strict_date, utf8_text
 from riskstream.schemas import CHANGE_ENVELOPE, CUSTOMER_DOCUMENT_TEXT, RISK_EVENT_TEXT
 from riskstream.sources.topics import kafka_topic_stream, topic_file_stream
@@ -107,18 +107,16 @@ def parse_change_envelopes(df: DataFrame, col: str = "value") -> DataFrame:
 def parse_customers(df: DataFrame, col: str) -> DataFrame:
     """Parse decoded customer JSON into a struct column ``customer``; birthDay is the
     date opening its text. Foreign documents give null fields."""
-    parsed = parse_object(F.col(col), CUSTOMER_DOCUMENT_TEXT)
-    return df.withColumn("customer", F.struct(parsed["customerName"].alias("customerName"),
-                                              parsed["email"].alias("email"), parsed["phone"].alias("phone"),
-                                              strict_date(parsed["birthDay"]).alias("birthDay")))
+    return df.withColumn("customer", once(parse_object(F.col(col), CUSTOMER_DOCUMENT_TEXT), lambda parsed: F.struct(
+        parsed["customerName"].alias("customerName"), parsed["email"].alias("email"), parsed["phone"].alias("phone"),
+        strict_date(parsed["birthDay"]).alias("birthDay"))))
 
 
 def parse_risk_events(df: DataFrame, col: str = "value") -> DataFrame:
     """Parse risk JSON into a struct column ``risk`` with a float score and a date."""
-    parsed = parse_object(F.col(col), RISK_EVENT_TEXT, ("riskDate",))
-    return df.withColumn("risk", F.struct(parsed["customer"].alias("customer"),
-                                          finite_or_null(parsed["score"]).alias("score"),
-                                          strict_date(parsed["riskDate"]).alias("riskDate")))
+    return df.withColumn("risk", once(parse_object(F.col(col), RISK_EVENT_TEXT, ("riskDate",)), lambda parsed: F.struct(
+        parsed["customer"].alias("customer"), finite_or_null(parsed["score"]).alias("score"),
+        strict_date(parsed["riskDate"]).alias("riskDate"))))
 
 
 def first_entry(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from riskstream.plans import customers, enrichment, risk, series, streams, topics
+from riskstream.plans import customers, enrichment, risk, series, steps, streams, topics
 from riskstream.plans.risk import starting_offsets_json
 from riskstream.sources.topics import kafka_options
 from tests.compare import multiset_diff
@@ -29,6 +29,14 @@ def test_filters_do_not_copy_the_json_parse(spark):
     assert plan.count("from_json") == 2
 
 
+@pytest.mark.parametrize("job, parses", [(steps.flatten_struct, 1), (steps.keep_sorted_set_changes, 1), (steps.first_entry, 1),
+                                         (steps.parse_customers, 2), (steps.drop_incomplete, 2), (steps.birth_year_text, 2),
+                                         (steps.join_streams, 3), (steps.to_keyed_json, 3)])
+def test_steps_parse_each_body_once(spark, job, parses):
+    plan = job(spark, scale_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == parses
+
+
 def test_start_offsets_reach_the_scan(spark):
     df = risk.risk_scores_from_offsets(spark, scale_folder("sf0.001"), {0: 10, 1: 20})
     scan = [line for line in executed(df).splitlines() if "FileScan" in line][0]

@@ -1,9 +1,9 @@
-"""String fields that hold other JSON types, and text after an object (all made up for the test)."""
+"""String fields that hold other JSON types, and anything besides one object (all made up for the test)."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskstream.functions.json import is_json_object, parse_object
+from riskstream.functions.json import field_names, is_json_object, parse_object
 from riskstream.schemas import CHANGE_ENVELOPE, CUSTOMER_DOCUMENT_TEXT, RISK_EVENT_TEXT
 
 
@@ -20,7 +20,20 @@ def test_other_types_are_null_in_string_fields(spark, value):
     assert tuple(got.r) == (None, 2.5, "17")
 
 
-def test_text_after_an_object_makes_it_none(spark):
-    rows = spark.createDataFrame([('{"email": "a@b.c"}',), ('{"email": "a@b.c"} \n',), ('{"email": "a@b.c"} more',)], "v string")
-    got = rows.select(parse_object(F.col("v"), CUSTOMER_DOCUMENT_TEXT)["email"], is_json_object(F.col("v"))).collect()
-    assert [tuple(r) for r in got] == [("a@b.c", True), ("a@b.c", True), (None, False)]
+OBJECT = '{"email": "a@b.c"}'
+
+
+@pytest.mark.parametrize("text", [f"{OBJECT} more", f"{OBJECT} {{}}", f"{OBJECT}}}", f"{OBJECT}]", f"{OBJECT}, {OBJECT}",
+                                  f'{OBJECT}], "end": 1}}', f"[{OBJECT}]", OBJECT[:-1], "{'email': 'a@b.c'}", '{"email": NaN}',
+                                  "", " ", "null", "5", '"text"', "[]", None])
+def test_anything_but_one_object_gives_nulls(spark, text):
+    rows = spark.createDataFrame([(text,)], "v string")
+    got = rows.select(parse_object(F.col("v"), CUSTOMER_DOCUMENT_TEXT), is_json_object(F.col("v")), field_names(F.col("v"))).first()
+    assert tuple(got) == (None, False, None)
+
+
+@pytest.mark.parametrize("text", [OBJECT, f" \n{OBJECT}\t\r\n ", '{"email": "a@b.c", "more": {"a": [1, {"b": "}"}]}}'])
+def test_one_object_is_read(spark, text):
+    rows = spark.createDataFrame([(text,)], "v string")
+    got = rows.select(parse_object(F.col("v"), CUSTOMER_DOCUMENT_TEXT)["email"], is_json_object(F.col("v"))).first()
+    assert tuple(got) == ("a@b.c", True)
