@@ -18,7 +18,7 @@ from riskstream.functions.json import once, parse_object
 from riskstream.functions.text import finite_or_null, is_padded_base64, strict_date, utf8_text
 from riskstream.schemas import CHANGE_ENVELOPE, CUSTOMER_DOCUMENT_TEXT, RISK_EVENT_TEXT
 from riskstream.sources.topics import kafka_topic_stream, topic_file_stream
-from riskstream.streaming.jobs import start_console, start_file_sink, start_kafka_sink
+from riskstream.streaming.jobs import start_console, start_file_sink, start_kafka_sink, start_recorded_console
 
 CUSTOMER_FIELDS = ["customerName", "email", "phone", "birthDay"]
 
@@ -34,9 +34,13 @@ def read_topic(spark: SparkSession, topic: str, servers: str | None = None, star
     return topic_file_stream(spark, folder)
 
 
-def write_console(df: DataFrame) -> StreamingQuery:
-    """Print each micro-batch's new rows in append mode."""
-    return start_console(df)
+def write_console(df: DataFrame, log: str | None = None, checkpoint: str | None = None, label: str = "",
+                  **trigger) -> StreamingQuery:
+    """Print each micro-batch's new rows in append mode, all of them. With a ``log`` folder and a
+    ``checkpoint``, printed rows are kept and a restart goes on where it ended."""
+    if log:
+        return start_recorded_console(df, log, checkpoint, label=label, **trigger)
+    return start_console(df, checkpoint=checkpoint)
 
 
 def write_topic(df: DataFrame, topic: str, checkpoint: str, servers: str | None = None,

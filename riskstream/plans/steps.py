@@ -4,15 +4,16 @@ streaming jobs apply them; each returns the step's output as a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskstream.operators import steps
 from riskstream.plans import customers as customer_jobs
 from riskstream.plans import enrichment as enrichment_jobs
 from riskstream.plans import risk as risk_jobs
-from riskstream.plans.duckdb_views import CHANGES, RISK
+from riskstream.plans.duckdb_views import CHANGES, RISK, RISK_AND_CHANGES
 from riskstream.session import scratch_path
 from riskstream.sources.topics import CHANGE_TABLE, RISK_TABLE, read_change_topic, read_risk_topic, topic_table_stream
-from riskstream.streaming.jobs import run_until_done
+from riskstream.streaming.jobs import read_printed, run_until_done
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +99,22 @@ def to_keyed_json(spark: SparkSession, folder: str) -> DataFrame:
     return steps.to_keyed_json(join_streams(spark, folder))
 
 
+def write_console(spark: SparkSession, folder: str) -> DataFrame:
+    """Both console views run as streams over the landed topics until all input is printed:
+    (customer, score) of every risk record, and e-mail and birth year of every complete
+    customer. Returns each printed row with the view that it belongs to."""
+    views = {"risk_scores": steps.risk_scores_chain(topic_table_stream(spark, folder, RISK_TABLE)),
+             "customer_birth_years": steps.birth_years_chain(topic_table_stream(spark, folder, CHANGE_TABLE))}
+    base, printed = scratch_path(spark, "console"), {}
+    for view, rows in views.items():
+        run_until_done(steps.write_console(rows, f"{base}/{view}", f"{base}/{view}-checkpoint", label=view, available_now=True))
+        printed[view] = read_printed(spark, f"{base}/{view}", rows.schema)
+    return printed["risk_scores"].select(
+        F.lit("risk_scores").alias("view"), F.col("customer").alias("email"), "score", F.lit(None).cast("string").alias("birthYear")
+    ).unionByName(printed["customer_birth_years"].select(
+        F.lit("customer_birth_years").alias("view"), "email", F.lit(None).cast("float").alias("score"), "birthYear"))
+
+
 def run_resumable(spark: SparkSession, folder: str) -> DataFrame:
     """The step chain run as a stream over the landed topic files into a fresh sink
     with a checkpoint, until all available input is processed; returns the sink."""
@@ -123,6 +140,10 @@ def write_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB check SQL
 
+READ_TOPIC_SQL = """
+SELECT "key", "value", topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM risk_topic"""
+
 VALUE_AS_TEXT_SQL = 'SELECT "partition", "offset", decode("value") AS "value" FROM risk_topic'
 
 FLATTEN_STRUCT_SQL = RISK + "SELECT customer, score, riskDate FROM risk"
@@ -158,6 +179,12 @@ JOIN_STREAMS_SQL = enrichment_jobs.RISK_WITH_BIRTH_YEAR_SQL
 
 TO_KEYED_JSON_SQL = enrichment_jobs.RISK_RESULTS_KEYED_JSON_SQL
 
+WRITE_CONSOLE_SQL = RISK_AND_CHANGES + """
+SELECT 'risk_scores' AS view, customer AS email, score, CAST(NULL AS VARCHAR) AS birthYear FROM risk
+UNION ALL
+SELECT 'customer_birth_years', email, NULL, lpad(CAST(year(birthDay) AS VARCHAR), 4, '0') FROM documents
+WHERE customerName IS NOT NULL AND email IS NOT NULL AND phone IS NOT NULL AND birthDay IS NOT NULL"""
+
 RUN_RESUMABLE_SQL = enrichment_jobs.RISK_RESULTS_KEYED_JSON_SQL
 
 WRITE_TOPIC_SQL = enrichment_jobs.RISK_RESULTS_KEYED_JSON_SQL

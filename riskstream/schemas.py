@@ -9,7 +9,7 @@ never turns into a date.
 """
 
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, FloatType, IntegerType,
-                               LongType, StringType, StructField, StructType, TimestampType)
+                               LongType, StringType, StructField, StructType, TimestampType, VariantType)
 
 # The layout Spark's Kafka source returns (the headers column is not requested).
 TOPIC_RECORD = StructType([
@@ -34,6 +34,12 @@ CHANGE_ENVELOPE = StructType([
     ]))),
 ])
 
+# The envelope's store key and its entries as they are, each with whatever fields it has.
+SORTED_SET_WRITES = StructType([
+    StructField("key", StringType()),
+    StructField("zSetEntries", ArrayType(VariantType())),
+])
+
 # Customer document carried base64-encoded in a sorted-set entry; birthDay kept as text.
 CUSTOMER_DOCUMENT_TEXT = StructType([
     StructField("customerName", StringType()),

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
+from pyspark.sql.types import StructType
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -37,13 +37,56 @@ def start_console(df: DataFrame, truncate: bool = False, num_rows: int = 2**31 -
     return writer.start()
 
 
+def start_recorded_console(df: DataFrame, log: str, checkpoint: str, *, label: str = "",
+                           available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Print each micro-batch's new rows, all of them, as JSON lines and keep them under ``log``.
+
+    A batch is written first and printed from there one part at a time, so that it never has
+    to fit into this process. It counts once its number is in the log: a batch repeated after
+    a failure is neither printed nor kept again if it got that far before. So a log belongs to
+    one checkpoint. :func:`read_printed` returns its rows.
+    """
+    def show(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        if number in {r["number"] for r in _printed_batches(spark, log).where(F.col("number") == number).collect()}:
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        path = f"{log}/rows/{number}-{uuid.uuid4().hex}"
+        batch.write.parquet(path)
+        line = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+        for row in spark.read.schema(df.schema).parquet(path).select(line).toLocalIterator():
+            print(f"{label}[{number}] {row[0]}")
+        spark.createDataFrame([(number, path)], _PRINTED).coalesce(1).write.mode("append").parquet(f"{log}/batches")
+
+    return start_batch_handler(df, show, checkpoint, available_now=available_now, processing_time=processing_time)
+
+
+_PRINTED = "number long, path string"
+
+
+def _printed_batches(spark: SparkSession, log: str) -> DataFrame:
+    if not path_exists(spark, f"{log}/batches"):
+        return spark.createDataFrame([], _PRINTED)
+    return spark.read.schema(_PRINTED).parquet(f"{log}/batches")
+
+
+def read_printed(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    """Every row that a :func:`start_recorded_console` stream with this ``log`` has printed."""
+    # One short entry for each micro-batch.
+    paths = [r["path"] for r in _printed_batches(spark, log).groupBy("number").agg(F.min("path").alias("path")).collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def kafka_sink_options(servers: str, topic: str, checkpoint: str) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
+
+
 def start_kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str, *,
                      available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Publish ``key``/``value`` rows to a Kafka topic; offsets and state are kept in
     ``checkpoint`` so a restart resumes where the last committed batch ended."""
     writer = (df.select("key", "value").writeStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers).option("topic", topic)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+              .options(**kafka_sink_options(servers, topic, checkpoint)).outputMode("append"))
     return _trigger(writer, available_now, processing_time).start()
 
 

@@ -5,11 +5,12 @@ import os
 
 import pytest
 
-from riskstream.plans import customers, enrichment, risk, series, steps, streams, topics
+from riskstream.plans import (alerts, customers, enrichment, releases, reports, restore, risk, series, steps, streams,
+                              topics)
 from tests.compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 from tests.conftest import scale_folder
 
-MODULES = (risk, customers, series, enrichment, topics, streams, steps)
+MODULES = (risk, customers, series, enrichment, topics, streams, steps, alerts, restore, reports, releases)
 
 
 def sql_pairs():

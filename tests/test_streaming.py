@@ -2,6 +2,7 @@
 resumption from a checkpoint, and idempotent table merges."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from riskstream.plans.enrichment import enriched_rows, keyed_json
 from riskstream.plans.risk import risk_score_rows
 from riskstream.plans.streams import hourly_window_rows
 from riskstream.sources.topics import topic_file_stream
-from riskstream.streaming.jobs import read_table, run_until_done, start_file_sink
+from riskstream.operators.steps import risk_scores_chain, write_console
+from riskstream.streaming.jobs import kafka_sink_options, read_printed, read_table, run_until_done, start_file_sink
 from riskstream.plans.customers import (change_record_quarantine, customer_dimension_with_snapshot,
                                         customer_profile_history, write_profile_history)
 from riskstream.plans.enrichment import (customer_risk_profile_export, enriched_risk_by_day_folders,
@@ -18,7 +20,7 @@ from riskstream.plans.enrichment import (customer_risk_profile_export, enriched_
                                          risk_with_birth_year_time_bounded, risk_with_dimension_birth_year,
                                          write_profile_export)
 from riskstream.plans.topics import archive_rows
-from riskstream.streaming.pipelines import (console_risk_scores, dedup_within_watermark_stream,
+from riskstream.streaming.pipelines import (dedup_within_watermark_stream,
                                             dimension_enriched_stream, hourly_windows_stream, seed_dimension,
                                             start_birth_year_stats, start_change_validation,
                                             start_dimension_upserts, start_enriched_by_day,
@@ -160,7 +162,7 @@ def test_hourly_windows_emit_closed_windows_once(spark, tmp_path):
     assert not extra
 
 
-def test_dedup_within_watermark_and_console(spark, tmp_path):
+def test_dedup_within_watermark(spark, tmp_path):
     src = str(tmp_path / "risk")
     body = risk_body("a@x.test", 1.0)
     recs = topic_rows([body, body, risk_body("b@x.test", 2.0)], "risk-events", keys=["a", "a", "b"])
@@ -169,9 +171,34 @@ def test_dedup_within_watermark_and_console(spark, tmp_path):
     run_until_done(start_file_sink(dedup_within_watermark_stream(topic_file_stream(spark, src)), out,
                                    str(tmp_path / "ck"), available_now=True))
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 2]
-    q = console_risk_scores(topic_file_stream(spark, src))
-    q.processAllAvailable()
-    q.stop()
+
+
+def test_console_prints_and_keeps_every_row_once(spark, tmp_path, capsys):
+    bodies = [risk_body(f"c{i % 7}@x.test", i / 2) for i in range(40)] + [None, "no json"]
+    records = topic_frame(spark, topic_rows(bodies, "risk-events"))
+    land_in_chunks(records, str(tmp_path / "risk"), 3)
+    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "ck")
+
+    def run(checkpoint):
+        view = risk_scores_chain(topic_file_stream(spark, str(tmp_path / "risk"), max_files_per_trigger=1))
+        run_until_done(write_console(view, log, checkpoint, label="view", available_now=True))
+        return view.schema
+
+    schema = run(checkpoint)
+    printed = [line.split("] ", 1)[1] for line in capsys.readouterr().out.splitlines() if line.startswith("view[")]
+    want = rows(risk_scores_chain(records))
+    assert sorted(printed) == sorted(json.dumps(dict(zip(schema.names, r)), separators=(",", ":")) for r in want)
+    # Going on from the checkpoint prints nothing more, nor do batches that are run again.
+    run(checkpoint)
+    run(str(tmp_path / "before any commit"))
+    assert "view[" not in capsys.readouterr().out
+    extra, missing = multiset_diff(rows(read_printed(spark, log, schema)), want)
+    assert not extra and not missing
+
+
+def test_kafka_sink_options():
+    assert kafka_sink_options("broker:9092", "risk-results", "/shared/ck") == {
+        "kafka.bootstrap.servers": "broker:9092", "topic": "risk-results", "checkpointLocation": "/shared/ck"}
 
 
 def test_raw_archive_never_stores_a_record_twice(spark, tmp_path):
