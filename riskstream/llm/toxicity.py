@@ -1,17 +1,19 @@
 """Toxicity from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over telling terms, the words that
-toxic examples hold clearly more often than others. An inverted index keeps, for every
-term and block of examples, the largest weight; the sums of these bound a block's
-similarities, so blocks that can't hold a nearest example are skipped and the result is
-still exact. The nearest examples vote with their similarity, the votes are calibrated on
-the examples themselves, each left out in turn, and the voters are the evidence.
+Texts are compared by the cosine of their TF-IDF vectors over all words of the examples. A
+word's weight also grows with how much more often toxic examples hold it than others do, so
+that a few telling words count in a long text. An inverted index lists the examples of every
+rare word, and keeps the largest weight of every common word in each block of examples. The
+sums of these bound a block's similarities: blocks that can't hold a nearest example are
+skipped, and the result is still exact. Texts are searched for in batches.
+
+The nearest examples vote with their similarity, the votes are calibrated on the examples
+themselves, each left out in turn, and the voters are the evidence.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,68 +21,121 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskstream.llm.words import HASHES
+
 WORD = re.compile(r"[^\W\d_]+")
-BLOCK = 64
+BLOCK, TOGETHER = 64, 256
+
+
+def word_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a whole text's different words, in order, and how often each occurs."""
+    words = WORD.findall(text.lower())
+    hashes = np.sort(np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words)))
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    return hashes[first], np.diff(np.append(first, len(hashes)))
+
+
+def _flat(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
 
 
 class ExampleIndex:
-    """Exact nearest neighbours among labelled examples, given as term counts.
-
-    ``idf`` maps the telling terms to their weights. ``rest`` says how many of the examples
-    without any of them are toxic, and how many there are; a text without any gets that share.
-    """
-
-    def __init__(self, ids: list[int], toxic: np.ndarray, counts: list[dict[str, int]], idf: dict[str, float],
-                 rest: tuple[int, int], neighbours: int = 15) -> None:
-        self.place = {t: i for i, t in enumerate(sorted(idf))}
-        self.idf = np.array([idf[t] for t in sorted(idf)])
-        self.neighbours = neighbours
-        vectors = [self.vector(c) for c in counts]
-        self.rest = (rest[0] + 0.1) / (rest[1] + 1)
-        # Examples with the same leading term lie together, which makes the bounds tight.
-        rows = sorted(range(len(ids)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], ids[i]))
-        self.ids, self.toxic = np.array([ids[i] for i in rows], np.int64), np.array([toxic[i] for i in rows], float)
-        self.start = np.cumsum([0] + [len(vectors[i][0]) for i in rows])
-        self.term = np.concatenate([vectors[i][0] for i in rows]) if rows else np.zeros(0, int)
-        self.weight = np.concatenate([vectors[i][1] for i in rows]) if rows else np.zeros(0)
-        self.most = np.zeros((len(self.place), -(-len(rows) // BLOCK)))
-        np.maximum.at(self.most, (self.term, np.repeat(np.arange(len(rows)) // BLOCK, np.diff(self.start))), self.weight)
+    """Exact nearest neighbours among labelled examples, given by their word counts."""
+
+    def __init__(self, ids: list[int], toxic: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]],
+                 neighbours: int = 15) -> None:
+        self.neighbours, self.share = neighbours, float((toxic.sum() + 0.1) / (len(ids) + 1))
+        words, size = _flat([w for w, _ in counts], np.uint64), np.array([len(w) for w, _ in counts], int)
+        self.words, held = np.unique(words, return_counts=True)
+        bad = np.bincount(np.searchsorted(self.words, words), np.repeat(toxic, size), len(self.words))
+        self.weight = self._weights(held, bad, len(ids), toxic.sum())
+        # Examples that share their weightiest common word lie together, which makes the bounds tight.
+        common = held * BLOCK >= len(ids)
+        vectors = [self.vector(*c) for c in counts]
+        lead = [max(zip(v[common[at]], at[common[at]], strict=True), default=(0, 0))[1] for at, v in vectors]
+        order = np.lexsort((ids, lead)) if ids else []
+        vectors = [vectors[i] for i in order]
+        self.ids, self.toxic = np.array([ids[i] for i in order], np.int64), np.array([toxic[i] for i in order], float)
+        # Common words as columns of a table, rare ones as lists of examples.
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.table = np.zeros((-(-len(ids) // BLOCK) * BLOCK, common.sum()), np.float32)
+        rows, at, value = self._entries(vectors)
+        wide = self.column[at] >= 0
+        self.table[rows[wide], self.column[at[wide]]] = value[wide]
+        self.most = self.table.reshape(len(self.table) // BLOCK, BLOCK, -1 if self.table.size else 0).max(1)
+        by_word = np.argsort(at[~wide], kind="stable")
+        self.rows, self.value = rows[~wide][by_word], value[~wide][by_word]
+        self.start = np.searchsorted(at[~wide][by_word], np.arange(len(self.words) + 1))
         self.levels = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-        if rows:
-            self.calibrate([vectors[i] for i in rows])
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        known = sorted((self.place[t], n) for t, n in counts.items() if t in self.place)
-        at = np.array([i for i, _ in known], int)
-        weight = (1 + np.log([n for _, n in known])) * self.idf[at] if known else np.zeros(0)
+        if len(ids):
+            self.calibrate(vectors)
+
+    @staticmethod
+    def _weights(held: np.ndarray, bad: np.ndarray, n: int, n_toxic: float) -> np.ndarray:
+        """Inverse document frequency, times by how many standard errors beyond two a word's
+        share in toxic examples exceeds that in others, where that is more than one."""
+        rate = held / max(n, 1)
+        error = np.sqrt(rate * (1 - rate) * (1 / max(n_toxic, 1) + 1 / max(n - n_toxic, 1))) + 1e-9
+        lift = (bad / max(n_toxic, 1) - (held - bad) / max(n - n_toxic, 1)) / error
+        return (np.log((1 + n) / (1 + held)) + 1) * np.maximum(lift - 2, 1)
+
+    @staticmethod
+    def _entries(vectors: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text number, word number and weight of each entry of some vectors."""
+        return (np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors]), _flat([at for at, _ in vectors], int),
+                _flat([v for _, v in vectors], np.float32))
+
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers and weights of a text, of length one; words of no example are left out."""
+        at = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
+        known = self.words[at] == words if len(self.words) else np.zeros(len(words), bool)
+        at = at[known]
+        weight = (1 + np.log(counts[known])) * self.weight[at]
         return at, weight / max(np.linalg.norm(weight), 1e-12)
 
-    def nearest(self, at: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and similarities of the nearest examples, most similar first; ties by row."""
-        bound = weight @ self.most[at]
-        query = np.zeros(len(self.place))
-        query[at] = weight
-        rows, found = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(found) >= self.neighbours and bound[block] < found[-1] - 1e-9:
-                break
-            lo, hi = block * BLOCK, min((block + 1) * BLOCK, len(self.ids))
-            part = slice(self.start[lo], self.start[hi])
-            score = np.add.reduceat(self.weight[part] * query[self.term[part]], self.start[lo:hi] - self.start[lo])
-            more = np.arange(lo, hi)
-            use = (score > 0) & (more != but)
-            rows, found = np.concatenate([rows, more[use]]), np.concatenate([found, score[use]])
-            best = np.lexsort((rows, -found))[:self.neighbours]
-            rows, found = rows[best], found[best]
-        return rows, found
-
-    def vote(self, rows: np.ndarray, similarity: np.ndarray) -> float:
-        """Share of toxic neighbours by similarity, drawn a little towards the even vote."""
-        return float((self.toxic[rows] @ similarity + 0.25) / (similarity.sum() + 0.5))
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], but: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and similarities of the examples nearest to each text, most similar first; ties
+        by row. ``but`` names one example for each text that doesn't count."""
+        text, at, value = self._entries(vectors)
+        wide = self.column[at] >= 0
+        query = np.zeros((len(vectors), self.table.shape[1]), np.float32)
+        query[text[wide], self.column[at[wide]]] = value[wide]
+        # Rare words: every example in their lists.
+        text, at, value = text[~wide], at[~wide], value[~wide]
+        size = self.start[at + 1] - self.start[at]
+        entry = np.repeat(np.arange(len(at)), size)
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + self.start[at][entry]
+        n = len(self.table)
+        found = np.bincount(text[entry] * n + self.rows[place], value[entry] * self.value[place], len(vectors) * n).astype(float).reshape(-1, n)
+        if but is not None:
+            found[np.arange(len(vectors)), but] = -9
+        # Common words: only blocks whose bound reaches the nearest examples so far.
+        blocks = found.reshape(len(vectors), -1, BLOCK)
+        bound = query @ self.most.T + blocks.max(2) + 1e-5
+        exact = np.zeros(bound.shape, bool)
+        k = min(self.neighbours, len(self.ids))
+        need = bound >= np.partition(bound, -min(3, bound.shape[1]), 1)[:, [-min(3, bound.shape[1])]]
+        while need.any():
+            for b in np.flatnonzero(need.any(0)):
+                rows = np.flatnonzero(need[:, b])
+                blocks[rows, b] += query[rows] @ self.table[b * BLOCK:(b + 1) * BLOCK].T
+            exact |= need
+            sure = np.where(exact[:, :, None], blocks, -9).reshape(-1, n)[:, :len(self.ids)]
+            need = (bound >= np.partition(sure, -k, 1)[:, [-k]]) & ~exact
+        # Similarities count to six places, so that equal ones are in order of their rows.
+        sure = np.round(sure, 6) - np.arange(len(self.ids)) * 1e-12
+        best = np.argpartition(-sure, k - 1, 1)[:, :k]
+        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(sure, best, 1), 1), 1)
+        return best, np.maximum(np.take_along_axis(sure, best, 1), 0)
+
+    def votes(self, rows: np.ndarray, similarity: np.ndarray) -> np.ndarray:
+        """Shares of toxic neighbours by similarity, drawn a little towards the share in all."""
+        return ((self.toxic[rows] * similarity).sum(1) + 0.1 * self.share) / (similarity.sum(1) + 0.1)
 
     def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Fit a rising curve from votes to the share of toxic examples (pooled neighbours)."""
-        votes = np.array([self.vote(*self.nearest(*v, but=i)) for i, v in enumerate(vectors)])
+        parts = [np.arange(i, min(i + TOGETHER, len(vectors))) for i in range(0, len(vectors), TOGETHER)]
+        votes = np.concatenate([self.votes(*self.nearest([vectors[i] for i in part], part)) for part in parts])
         pools: list[list[float]] = []
         for i in np.argsort(votes, kind="stable"):
             pools.append([votes[i], self.toxic[i], 1.0])
@@ -90,57 +145,42 @@ class ExampleIndex:
         x = [p[0] / p[2] for p in pools]
         self.levels = np.array([0.0, *x, 1.0]), np.array([0.0, *[(p[1] + 0.1) / (p[2] + 0.2) for p in pools], 1.0])
 
-    def score(self, text: str) -> tuple[float, np.ndarray]:
-        """The calibrated score of a text and the ids of the examples that voted."""
-        at, weight = self.vector(Counter(WORD.findall(text.lower())))
-        if not len(at):
-            return self.rest, self.ids[:0]
-        rows, similarity = self.nearest(at, weight)
-        vote = self.vote(rows, similarity)
-        # The vote itself breaks ties on the flat parts of the calibrated curve.
-        return float(np.clip(0.99 * np.interp(vote, *self.levels) + 0.01 * vote, 0, 1)), self.ids[rows]
-
-
-def _word_counts(text: Column) -> Column:
-    @F.pandas_udf("array<struct<term:string,n:int>>")
-    def count(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"term": w, "n": n} for w, n in Counter(WORD.findall(t.lower())).items()])
-    return count(text)
+    def score(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The calibrated score of each text and the ids of the examples that voted. A text with
+        no word of any example gets the share of toxic examples."""
+        scores, evidence = np.full(len(texts), self.share), [self.ids[:0]] * len(texts)
+        vectors = [self.vector(*word_counts(t)) for t in texts]
+        known = [i for i, (at, _) in enumerate(vectors) if len(at)]
+        if known:
+            rows, similarity = self.nearest([vectors[i] for i in known])
+            votes = self.votes(rows, similarity)
+            # The vote itself breaks ties on the flat parts of the calibrated curve.
+            scores[known] = np.clip(0.99 * np.interp(votes, *self.levels) + 0.01 * votes, 0, 1)
+            for i, near, alike in zip(known, rows, similarity, strict=True):
+                evidence[i] = self.ids[near[alike > 0]]
+        return scores, evidence
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-          rows: int = 40_000, terms: int = 4096, least: int = 3, lift: float = 5.0) -> ExampleIndex:
-    """Index about ``rows`` labelled texts, drawn by the hash of their key.
-
-    Telling terms are words in at least ``least`` toxic examples whose share there exceeds
-    that in the others by ``lift`` standard errors; the ``terms`` clearest are used. Labels
-    that are null or have no text are left out; of contradicting labels, toxic wins.
-    """
+          rows: int = 4000) -> ExampleIndex:
+    """Index at most ``rows`` labelled texts, the ones whose keys have the smallest hashes. Labels
+    that are null or have no document are left out, null text counts as empty; of contradicting
+    labels, toxic wins, and of several texts with one key, the first in byte order."""
     known = (labels.where(F.col(key).isNotNull() & F.col(toxic).isNotNull()).groupBy(F.col(key).alias("id"))
-             .agg(F.max(toxic).cast("int").alias("toxic")))
-    share = min(1.0, rows / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    # ``rows`` bounds the sample of ids and labels, so every task can hold it.
-    examples = (docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-                .join(F.broadcast(drawn), "id").select("id", "toxic", _word_counts(F.col("text")).alias("words"))
-                .dropDuplicates(["id"]).persist())
-    n, n_toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    words = examples.select("id", "toxic", F.explode("words").alias("word"))
-    used, both = F.col("used"), float(n)
-    rate = used / max(both, 1.0)
-    error = F.sqrt(rate * (1 - rate) * (1 / max(n_toxic, 1) + 1 / max(n - n_toxic, 1)))
-    more = F.col("bad") / max(n_toxic, 1) - (used - F.col("bad")) / max(n - n_toxic, 1)
-    telling = (words.groupBy("word.term").agg(F.count(F.lit(1)).alias("used"), F.sum("toxic").alias("bad"))
-               .where((F.col("bad") >= least) & (more >= lift * error))
-               .orderBy(F.desc(more), "term").limit(terms).collect())
-    idf = {r["term"]: float(np.log((1 + n) / (1 + r["used"])) + 1) for r in telling}
-    found = F.filter("words", lambda w: w["term"].isin(list(idf)))
-    counts = examples.select("id", "toxic", found.alias("words")).where(F.size("words") > 0).collect() if idf else []
-    examples.unpersist()
-    counts.sort(key=lambda r: r["id"])
-    rest = n_toxic - sum(r["toxic"] for r in counts), n - len(counts)
-    return ExampleIndex([r["id"] for r in counts], np.array([r["toxic"] for r in counts], float),
-                        [{w["term"]: w["n"] for w in r["words"]} for r in counts], idf, rest)
+             .agg(F.max(toxic).cast("double").alias("toxic")))
+    # ``rows`` bounds both what is sent to the tasks and what comes back.
+    drawn = known.orderBy(F.xxhash64("id"), "id").limit(rows)
+
+    @F.pandas_udf("struct<word:binary,n:binary>")
+    def packed(texts: pd.Series) -> pd.DataFrame:
+        counts = [word_counts(t or "") for t in texts]
+        return pd.DataFrame({"word": [w.tobytes() for w, _ in counts], "n": [n.astype(np.int32).tobytes() for _, n in counts]})
+
+    held = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id")
+    sample = held.select("id", "toxic", packed("text").alias("words")).groupBy("id", "toxic").agg(F.min("words").alias("words")).collect()
+    sample.sort(key=lambda r: r["id"])
+    return ExampleIndex([r["id"] for r in sample], np.array([r["toxic"] for r in sample], float),
+                        [(np.frombuffer(r["words"]["word"], np.uint64), np.frombuffer(r["words"]["n"], np.int32)) for r in sample])
 
 
 def score_toxicity(index: ExampleIndex, text: Column) -> Column:
@@ -149,8 +189,8 @@ def score_toxicity(index: ExampleIndex, text: Column) -> Column:
     @F.pandas_udf("struct<score:double,evidence:array<long>>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [index.score(t or "") for t in texts]
-            yield pd.DataFrame({"score": [s for s, _ in found], "evidence": [e for _, e in found]},
+            parts = [index.score([t or "" for t in texts.iloc[i:i + TOGETHER]]) for i in range(0, len(texts), TOGETHER)]
+            yield pd.DataFrame({"score": np.concatenate([s for s, _ in parts]), "evidence": [e for _, found in parts for e in found]},
                                index=texts.index)
     return score(text)
 

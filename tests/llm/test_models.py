@@ -34,30 +34,38 @@ def test_toxic_held_out_documents(spark):
     assert len(got) == spark.read.parquet(f"{scale_folder('sf0.1')}/documents.parquet").count()
     held = [(r.predicted, truth[r.doc_id]) for r in got if r.held_out and truth.get(r.doc_id) is not None]
     hits = sum(p and t for p, t in held)
-    assert hits / sum(t for _, t in held) > 0.85 and hits / sum(p for p, _ in held) > 0.8
+    assert hits / sum(t for _, t in held) > 0.9 and hits / sum(p for p, _ in held) > 0.85
 
 
-def test_nearest_examples_equal_a_full_search():
+@pytest.mark.parametrize("examples", [1, 14, 64, 700])
+def test_nearest_examples_equal_a_full_search(examples):
     rng = np.random.default_rng(3)
-    words = [f"w{i}" for i in range(40)]
-    counts = [{words[j]: int(rng.integers(1, 5)) for j in rng.choice(40, rng.integers(1, 6), False)} for _ in range(700)]
-    index = toxicity.ExampleIndex(list(range(700)), rng.integers(0, 2, 700), counts, {w: 1 + i / 9 for i, w in enumerate(words)}, (0, 5))
-    dense = np.zeros((700, 40))
-    for i in range(700):
-        part = slice(index.start[i], index.start[i + 1])
-        dense[i, index.term[part]] = index.weight[part]
-    for c in counts[:60]:
-        at, weight = index.vector(c)
-        rows, found = index.nearest(at, weight)
-        assert found == pytest.approx(np.sort(dense[:, at] @ weight)[::-1][:15])
+    # Most words are rare; a few are in a third of the examples.
+    def draw():
+        words = np.unique(np.where(rng.random(12) < 0.4, rng.integers(0, 6, 12), rng.integers(6, 400, 12))).astype(np.uint64)
+        return words, rng.integers(1, 5, len(words))
+    counts = [draw() for _ in range(examples)]
+    index = toxicity.ExampleIndex(list(range(examples)), rng.integers(0, 2, examples).astype(float), counts)
+    dense = np.zeros((examples, len(index.words)))
+    for row, i in enumerate(index.ids):
+        at, weight = index.vector(*counts[i])
+        dense[row, at] = weight
+    queries = [index.vector(*draw()) for _ in range(60)]
+    rows, found = index.nearest(queries)
+    for (at, weight), near, alike in zip(queries, rows, found, strict=True):
+        every = dense[:, at] @ weight
+        assert alike == pytest.approx(np.sort(every)[::-1][:15], abs=2e-6) and alike == pytest.approx(every[near], abs=2e-6)
+    but = np.arange(min(examples, 50))
+    rows, found = index.nearest([index.vector(*counts[index.ids[i]]) for i in but], but)
+    assert all(own not in near[alike > 0] for own, near, alike in zip(but, rows, found, strict=True))
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1, 1), (2, 1, None), (None, 0, 1)]])
 def test_toxicity_with_few_or_no_labels(spark, folder, labels):
-    docs = spark.createDataFrame([(1, "you idiot", "en", ""), (2, None, None, None), (2, None, None, None), (None, "", "", "")], DOCS)
+    docs = spark.createDataFrame([(1, "you idiot", "en", ""), (2, None, None, None), (2, None, None, None), (None, "", "", ""), (3, "you " * 700_000, "", ""), (4, "12 :-)", "", "")], DOCS)
     path = folder(documents=docs, labels=spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     got = toxicity.toxic_documents(spark, path).collect()
-    assert len(got) == 4 and all(0 <= r.score <= 1 for r in got)
+    assert len(got) == 6 and all(0 <= r.score <= 1 for r in got)
 
 
 def test_empty_tables(spark, folder):
