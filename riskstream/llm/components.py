@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskstream.session import checkpoint_root
 
+LINKS_IN_PART = 250_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """Return (node, component) for every node of ``links`` (a, b); the component is the
@@ -25,14 +27,18 @@ def components(links: DataFrame) -> DataFrame:
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
+    def packed(edges: DataFrame, links: int) -> DataFrame:
+        """The links in as many parts as they are worth: a step over few links takes few tasks."""
+        return edges.coalesce(max(1, links // LINKS_IN_PART))
+
     # a > b throughout
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     before = state(edges)
     while before[0]:
-        near = both(edges)
+        near = both(packed(edges, before[0]))
         least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = large.checkpoint()
+        large = packed(large.checkpoint(), before[0])
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
         edges = (small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -73,13 +73,14 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit(counts: np.ndarray, labels: list[str], epochs: int = 30, rate: float = 0.5, seed: int = 7) -> LanguageModel:
-    """Train on rows of n-gram counts; every tenth row calibrates."""
+    """Train on rows of n-gram counts, which become shares in place; every tenth row, in a
+    random order, calibrates."""
     names, y = np.unique(labels, return_inverse=True)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))
-    counts, y = counts[order], y[order]
-    share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    held = np.arange(len(y)) % 10 == 9
+    share = np.divide(counts, np.maximum(counts.sum(1, keepdims=True), 1), out=counts)
+    held = np.zeros(len(y), bool)
+    held[order[9::10]] = True
     model = LanguageModel(list(names), rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32),
                           np.zeros((WIDTH, len(names)), np.float32), np.zeros(len(names), np.float32))
     model.output += rng.normal(0, 0.1, model.output.shape).astype(np.float32)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskstream.llm.blocks import deal_out, gathered, groups
 from riskstream.llm.components import components
-from riskstream.llm.joins import join_small
+from riskstream.llm.joins import join_small, join_split
 from riskstream.llm.words import hashed_words, place, word_weights
 from riskstream.session import checkpoint_root
 
@@ -168,7 +168,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     signed = (docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("node"), signature(F.col(text)).alias("s"))
               .select("id", F.when(F.col("s.samples").isNotNull(), F.col("node")).alias("node"), "s.*").checkpoint())
     distinct = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("samples").alias("samples"), F.first("bands").alias("bands")).checkpoint()
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("samples").alias("samples"), F.first("bands").alias("bands")).checkpoint()
     banded = (distinct.select("node", "samples", F.posexplode("bands").alias("band", "value"))
               .select("node", "samples", F.xxhash64("band", "value").alias("bucket")))
 
@@ -232,9 +232,14 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     more = gathered(join_small(texts, rows, ["_id", "_node"], "inner")).mapInPandas(settle, "a long, b long").checkpoint()
     if not more.isEmpty():
         joined = components(proven.union(more))
-    members = signed.select("id", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    classes = members.where("component is not null").groupBy("component").agg(F.min("id").alias("class_id"))
-    return members.join(classes, "component", "left").select(
+    linked = joined.join(distinct.select("node", "id"), "node")
+    least_id = linked.groupBy("component").agg(F.min("id").alias("class_id")).checkpoint()
+    named = join_small(linked.select("node", "component"), least_id, "component").select("node", "class_id")
+    # Texts whose rows have another class than their own key.
+    named = (distinct.select("node", "id", "copies").join(named, "node", "left")
+             .select("node", F.coalesce("class_id", "id").alias("class_id"), "id", "copies")
+             .where("copies > 1 or not id <=> class_id").select("node", "class_id").checkpoint())
+    return join_split(signed.select("id", "node"), named, "node").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
 
 

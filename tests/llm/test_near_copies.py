@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from riskstream.llm.joins import join_split
 from riskstream.llm import near_copies
 from riskstream.llm.words import word_weights
 
@@ -81,3 +82,12 @@ def test_samples_agree_as_often_as_weights_overlap():
 
 def test_empty_table(spark, folder):
     assert near_copies.near_copies(spark, folder(documents=spark.createDataFrame([], DOCS))).collect() == []
+
+
+def test_split_join_equals_a_plain_one(spark, monkeypatch):
+    large = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 500 + [None] * 300 + list(range(2, 1500)))], "k long, i int")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 1400, 3)] + [(1, "hot")], "k long, v string")
+    want = sorted(map(repr, large.join(small, "k", "left").collect()))
+    for size in (1 << 20, 0):
+        monkeypatch.setattr("riskstream.llm.joins.BROADCAST_BYTES", size)
+        assert sorted(map(repr, join_split(large, small, "k").collect())) == want
