@@ -1,14 +1,14 @@
 """Personal data and the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are protected entities.
-Removing them is not enough where the words around them still tell whose they were, so
-terms are judged by information theory: over the whole corpus, the pointwise mutual
-information of a term with an entity, as a share of the entity's own information, says
-how much of the entity the term discloses. Terms above the threshold are masked next to
-the entity as well.
-
-Everything is column expressions and grouped counts. Only the found spans and the few
-words around them leave the scan; texts are never shuffled.
+Removing them is not enough where other words of the same text still tell whose they were,
+so terms are judged by information theory: the pointwise mutual information of a term with
+an entity over all different texts, as a share of the entity's own information, says how
+much of the entity the term discloses. Terms above the threshold are masked wherever they
+stand in a text that holds the entity.
+
+Everything is column expressions and grouped counts. Only words of texts that hold a
+recurring entity are paired with it, and other texts are only searched for those words.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskstream.llm.joins import join_small, join_split
 from riskstream.llm.spans import count_of, find_spans, listed, mask, no_spans
 from riskstream.session import checkpoint_root
 
@@ -25,7 +26,7 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}{2,}+"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -54,56 +55,70 @@ def personal_spans(text: Column) -> Column:
         find_spans(text, PHONE, "phone", lambda v: F.length(_digits(v)).between(9, 15)))
 
 
-def _nearby_terms(text: Column, spans: Column, reach: int) -> Column:
-    """For each entity, the words at most ``reach`` characters away, with the context's hash."""
-    def around(s: Column) -> Column:
-        left = F.greatest(s["start"] - reach, F.lit(0))
-        before, after = F.substring(text, left + 1, s["start"] - left), F.substring(text, s["end"] + 1, F.lit(reach))
-        words = F.concat(
-            # A word cut off at the edge of the context isn't a word.
-            F.filter(find_spans(before, TERM, "term", offset=left), lambda w: (w["start"] > left) | (left == 0)),
-            F.filter(find_spans(after, TERM, "term", offset=s["end"]), lambda w: w["end"] < s["end"] + reach))
-        free = F.filter(words, lambda w: ~F.exists(spans, lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-        return F.transform(free, lambda w: F.struct(
-            F.xxhash64(s["kind"], F.lower(s["value"])).alias("entity"), F.xxhash64(before, after).alias("context"),
-            F.lower(w["value"]).alias("term"), w["start"].alias("start"), w["end"].alias("end")))
-    return F.flatten(F.transform(spans, around))
+def _words(text: Column) -> Column:
+    """The lower-case words of a text, those within e-mail addresses aside."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, EMAIL, " @ ")), F.lit(TERM), F.lit(0))
+
+
+def disclosing_terms(texts: DataFrame, mentions: DataFrame, disclosure: float, support: int) -> DataFrame:
+    """Return (entity, term) for texts (text_hash, text) and the distinct mentions (text_hash, entity).
+
+    Both sides count different texts. A term needs ``support`` texts with the entity, with other
+    neighbours (three words to each side) in at least that many and in half of them: words that
+    always have the same neighbours come from one copied passage, which says nothing about the
+    entity.
+    """
+    total = F.lit(float(max(texts.select("text_hash").distinct().count(), 1)))
+    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= support)
+    held = mentions.join(entities, "entity").checkpoint()
+    words = F.col("words")
+    placed = F.transform(words, lambda w, i: F.struct(w.alias("term"), F.xxhash64(
+        *[F.get(words, i + d) for d in (-3, -2, -1, 1, 2, 3)]).alias("beside")))
+    known = (join_small(texts, held.select("text_hash").distinct(), "text_hash", "left_semi")
+             .select("text_hash", _words(F.col("text")).alias("words"))
+             .select("text_hash", F.explode(placed).alias("w")).groupBy("text_hash", "w.term")
+             .agg(F.min("w.beside").alias("beside")))
+    together = (known.join(held, "text_hash").groupBy("entity", "n_entity", "term", "beside")
+                .agg(F.count(F.lit(1)).alias("texts")).groupBy("entity", "n_entity", "term")
+                .agg(F.sum("texts").alias("both"), F.count(F.lit(1)).alias("places"))
+                .where((F.col("places") >= support) & (2 * F.col("places") >= F.col("both"))).checkpoint())
+    every = texts.select("text_hash", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    terms = (join_small(every, together.select("term").distinct(), "term", "left_semi").distinct()
+             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    share = (F.log2(F.col("both") * total / (F.col("n_term") * F.col("n_entity")))
+             / F.log2(total / F.least(F.col("n_entity"), total / 2)))
+    return together.join(terms, "term").where(share >= disclosure).select("entity", "term")
 
 
 def find_disclosures(docs: DataFrame, key: str = "doc_id", text: str = "text", disclosure: float = 0.85,
-                     contexts: int = 3, reach: int = 60) -> DataFrame:
+                     support: int = 3) -> DataFrame:
     """Return (key, text_hash, personal, terms), one row per row of ``docs``.
 
-    ``personal`` holds the entities' spans and ``terms`` the spans of nearby words that
-    disclose at least the share ``disclosure`` of an entity's information, seen with it in
-    at least ``contexts`` different contexts (copied passages count once). Null and empty
-    texts have no spans; repeated rows stay repeated and get equal spans.
+    ``personal`` holds the entities' spans and ``terms`` the spans of all words that disclose at
+    least the share ``disclosure`` of the information of an entity in the same text, judged by
+    ``support`` different texts or more. Null and empty texts have no spans; repeated rows stay
+    repeated and get equal spans.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = (rows.withColumn("personal", personal_spans(F.col("text")))
-             .select("key", F.xxhash64("text").alias("text_hash"), "personal",
-                     F.when(F.size("personal") > 0, _nearby_terms(F.col("text"), F.col("personal"), reach))
-                     .alias("near")).checkpoint())
-    near = found.where(F.size("near") > 0).select("key", "text_hash", F.explode("near").alias("n")).select(
-        "key", "text_hash", "n.*")
-
-    together = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("both")).where(F.col("both") >= contexts)
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    terms = (rows.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
-                         .alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = F.lit(float(max(found.count(), 1)))
-    share = (F.log2(F.col("both") * total / (F.greatest("n_term", "both") * F.col("n_entity")))
-             / F.log2(total / F.least(F.col("n_entity"), total / 2)))
-    telling = (together.join(entities, "entity").join(terms, "term").where(share >= disclosure)
-               .select("entity", "term"))
-    spans = (near.join(telling, ["entity", "term"])
-             .select(F.col("key").alias("k"), F.col("text_hash").alias("h"), F.struct(
-                 F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value")).alias("span"))
-             .groupBy("k", "h").agg(F.sort_array(F.collect_set("span")).alias("terms")))
-    return (found.join(spans, F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h")), "left")
-            .select(F.col("key").alias(key), "text_hash", "personal", F.coalesce("terms", no_spans()).alias("terms")))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
+        "text_hash", F.xxhash64("text"))
+    found = rows.select("key", "text_hash", personal_spans(F.col("text")).alias("personal")).checkpoint()
+    mentions = found.select("text_hash", F.explode(F.transform("personal", lambda s: F.xxhash64(
+        s["kind"], F.lower(s["value"])))).alias("entity")).distinct()
+    texts = rows.select("text_hash", "text")
+    telling = (disclosing_terms(texts, mentions, disclosure, support).join(mentions, "entity")
+               .groupBy("text_hash").agg(F.collect_set("term").alias("telling")).checkpoint())
+
+    def free(w: Column) -> Column:
+        # Only e-mail addresses hold letters.
+        hidden = F.exists("emails", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"]))
+        return F.array_contains("telling", F.lower(w["value"])) & ~hidden
+
+    spans = (join_small(texts, telling, "text_hash", "inner").withColumn("emails", find_spans(F.col("text"), EMAIL, "email"))
+             .select("text_hash", F.filter(find_spans(F.col("text"), TERM, "term"), free).alias("terms"))
+             .dropDuplicates(["text_hash"]).checkpoint())
+    return join_split(found, spans, "text_hash").select(
+        F.col("key").alias(key), "text_hash", "personal", F.coalesce("terms", no_spans()).alias("terms"))
 
 
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: float) -> DataFrame:
