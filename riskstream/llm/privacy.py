@@ -61,15 +61,16 @@ def _words(text: Column) -> Column:
 
 
 def disclosing_terms(texts: DataFrame, mentions: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """Return (entity, term) for texts (text_hash, text) and the distinct mentions (text_hash, entity).
+    """Return (entity, term) for texts (text_hash, text) and mentions (text_hash, entity, copies).
 
-    Both sides count different texts. A term needs ``support`` texts with the entity, with other
+    Information is judged over all rows, copies of a text included. Besides, a term needs ``support`` different texts with the entity, with other
     neighbours (three words to each side) in at least that many and in half of them: words that
     always have the same neighbours come from one copied passage, which says nothing about the
     entity.
     """
-    total = F.lit(float(max(texts.select("text_hash").distinct().count(), 1)))
-    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= support)
+    total = F.lit(float(max(texts.count(), 1)))
+    entities = (mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count(F.lit(1)).alias("texts"))
+                .where(F.col("texts") >= support).drop("texts"))
     held = mentions.join(entities, "entity").checkpoint()
     words = F.col("words")
     placed = F.transform(words, lambda w, i: F.struct(w.alias("term"), F.xxhash64(
@@ -79,11 +80,10 @@ def disclosing_terms(texts: DataFrame, mentions: DataFrame, disclosure: float, s
              .select("text_hash", F.explode(placed).alias("w")).groupBy("text_hash", "w.term")
              .agg(F.min("w.beside").alias("beside")))
     together = (known.join(held, "text_hash").groupBy("entity", "n_entity", "term", "beside")
-                .agg(F.count(F.lit(1)).alias("texts")).groupBy("entity", "n_entity", "term")
-                .agg(F.sum("texts").alias("both"), F.count(F.lit(1)).alias("places"))
-                .where((F.col("places") >= support) & (2 * F.col("places") >= F.col("both"))).checkpoint())
-    every = texts.select("text_hash", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-    terms = (join_small(every, together.select("term").distinct(), "term", "left_semi").distinct()
+                .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("rows")).groupBy("entity", "n_entity", "term")
+                .agg(F.sum("texts").alias("texts"), F.sum("rows").alias("both"), F.count(F.lit(1)).alias("places"))
+                .where((F.col("places") >= support) & (2 * F.col("places") >= F.col("texts"))))
+    terms = (texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     share = (F.log2(F.col("both") * total / (F.col("n_term") * F.col("n_entity")))
              / F.log2(total / F.least(F.col("n_entity"), total / 2)))
@@ -103,8 +103,9 @@ def find_disclosures(docs: DataFrame, key: str = "doc_id", text: str = "text", d
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
     found = rows.select("key", "text_hash", personal_spans(F.col("text")).alias("personal")).checkpoint()
-    mentions = found.select("text_hash", F.explode(F.transform("personal", lambda s: F.xxhash64(
-        s["kind"], F.lower(s["value"])))).alias("entity")).distinct()
+    entities = F.array_distinct(F.transform("personal", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
+    mentions = (found.select("text_hash", F.explode(entities).alias("entity")).groupBy("text_hash", "entity")
+                .agg(F.count(F.lit(1)).alias("copies")))
     texts = rows.select("text_hash", "text")
     telling = (disclosing_terms(texts, mentions, disclosure, support).join(mentions, "entity")
                .groupBy("text_hash").agg(F.collect_set("term").alias("telling")).checkpoint())
