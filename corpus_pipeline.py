@@ -48,9 +48,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, numbered by ``copy`` from 1."""
-    taken = mix_sources(docs).where("mix.copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))).alias("copy"))
+    """Each document as often as the mix of sources takes it, numbered by ``copy`` from 1.
+
+    A column ``copy`` that the documents have is replaced; other columns are kept."""
+    taken = mix_sources(docs, to="_mix").where("_mix.copies > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int")))
+    return taken.select(*[c for c in docs.columns if c.lower() != "copy"], copies.alias("copy"))
 
 
 STAGES = [

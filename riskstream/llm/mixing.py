@@ -45,8 +45,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
                 weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                seed: int = 17, slots: int = 64) -> DataFrame:
-    """``docs`` with the struct column ``mix`` (size, source_size, target, copies).
+                seed: int = 17, slots: int = 64, to: str = "mix") -> DataFrame:
+    """``docs`` with the struct column ``to`` (size, source_size, target, copies), which replaces
+    one of that name.
 
     ``size`` is the number of words, 0 for null text; ``copies`` says how often the mix takes
     the row, at most ``most`` rounded up. Reruns over the same rows agree: the order and the
@@ -75,7 +76,8 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     mix = F.struct(F.col("_mix_size").alias("size"), of["source_size"].alias("source_size"),
                    of["target"].alias("target"), (F.floor(end) - F.floor(start)).cast("long").alias("copies"))
     return (docs.withColumn("_mix_size", size).withColumn("_mix_block", block).join(plan, "_mix_block")
-            .withColumn("_mix_nth", nth).select(*docs.columns, mix.alias("mix")))
+            .withColumn("_mix_nth", nth)
+            .select(*[c for c in docs.columns if c.lower() != to.lower()], mix.alias(to)))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

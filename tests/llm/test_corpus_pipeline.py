@@ -26,3 +26,11 @@ def test_stages_keep_clean_documents(spark, folder):
     assert got[104].text.endswith("[assign]") and got[104].n_chars == len(got[104].text)
     out = corpus_pipeline.run(spark, path).collect()
     assert {r.doc_id for r in out} <= set(got) and len(out) > len(got)
+
+
+def test_mix_of_documents_with_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(i, "some words here", "web", "own", "old") for i in range(20)],
+                                 "doc_id long, text string, source string, mix string, copy string")
+    out = corpus_pipeline.mixed(spark, docs, "")
+    assert out.columns == ["doc_id", "text", "source", "mix", "copy"]
+    assert {(r.mix, r.copy) for r in out.collect()} == {("own", 1), ("own", 2)}

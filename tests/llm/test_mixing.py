@@ -25,7 +25,7 @@ def test_sources_reach_their_targets(spark):
     rows = [(i, "w x " * (i * 7919 % 50), s, None, "x", "y") for i in range(3000)
             for s in [["big", "Big", None, "é", "z", ""][i % 37 % 6 if i % 2 else 0]]] + [(5000, None, "void", 1, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
-    got = mixing.mix_sources(docs.drop("mix")).collect()
+    got = mixing.mix_sources(docs).collect()
     assert len(got) == len(rows)
     sizes, taken = {}, {}
     for r in got:
@@ -36,7 +36,7 @@ def test_sources_reach_their_targets(spark):
     for r in got:
         assert r.mix.source_size == sizes[r.source] and r.mix.target == pytest.approx(want[r.source])
     assert all(abs(taken[s] - want[s]) <= 60 for s in sizes)
-    assert sorted(got, key=str) == sorted(mixing.mix_sources(docs.drop("mix").repartition(5)).collect(), key=str)
+    assert sorted(got, key=str) == sorted(mixing.mix_sources(docs.repartition(5)).collect(), key=str)
 
 
 def test_empty_table(spark, folder):
