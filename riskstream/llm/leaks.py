@@ -1,8 +1,8 @@
 """Benchmark items inside documents, paraphrased ones included.
 
 Passages and items are TF-IDF vectors over hashed words, projected on a latent space. Its basis
-comes from a randomised singular value decomposition whose products with the passage matrix
-are summed over the tasks. A document's windows that point roughly the way of an item are its
+comes from a randomised singular value decomposition of all passages, whose products with the
+passage matrix are summed over the tasks. A document's windows that point roughly the way of an item are its
 candidates. The longest common subsequence of words and the item's answer, its closing words,
 then decide. Short items are sought word for word.
 """
@@ -17,76 +17,85 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm.words import hashed_words, place, word_weights
+from riskstream.llm.words import PLACES, count_laid_texts, laid_words, place, portions, word_weights
 from riskstream.session import checkpoint_root
 
-FEATURES, LATENT = 1 << 12, 64
+FEATURES, LATENT, PARTS = 1 << 12, 64, 16
 SHORTEST, LEAST_WORDS, ANSWER = 4, 8, 6
 ITEMS_AT_ONCE = 4096
 STEP = 5
 ALIKE = 0.6
 # The part of the usual share of words that is enough for an item whose answer is there.
 ANSWERED = 0.76
-WORDS_AT_ONCE = 8_000
 
 
 def feature(words: np.ndarray) -> np.ndarray:
     return place(words) >> 4
 
 
-def latent_basis(texts: DataFrame, idf: np.ndarray, sample: int = 5_000, passage: int = 32, rounds: int = 2) -> np.ndarray:
-    """The passages' main directions (features x latent), each divided by its singular value so
-    that common words don't make all passages alike; fitted on about ``sample`` texts drawn by
-    hash. Each round multiplies the basis by the passage matrix and its transpose, part by
-    part, and makes it orthonormal again; the last one gives the singular values."""
-    share = min(1.0, sample / max(texts.count(), 1))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).coalesce(16).persist()
-    basis = np.linalg.qr(np.random.default_rng(31).normal(size=(FEATURES, LATENT)))[0].astype(np.float32)
-    for turn in range(rounds + 1):
-        def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
-            total = np.zeros((FEATURES, LATENT), np.float32)
-            for batch in batches:
-                for text in batch["text"]:
-                    words = hashed_words(text)
-                    if len(words):
-                        at, weight = feature(words), idf[place(words)][:, None]
-                        rows = np.add.reduceat(basis[at] * weight, np.arange(0, len(words), passage))
-                        order = np.argsort(at, kind="stable")
-                        own, first = np.unique(at[order], return_index=True)
-                        total[own] += np.add.reduceat((weight * np.repeat(rows, passage, axis=0)[:len(words)])[order], first)
-            yield pd.DataFrame({"product": [total.tobytes()]})
-        parts = drawn.mapInPandas(multiply, "product binary").collect()
-        product = sum((np.frombuffer(p["product"], np.float32).reshape(FEATURES, LATENT) for p in parts),
-                      np.zeros((FEATURES, LATENT), np.float32))
-        if turn == rounds:
-            squares, directions = np.linalg.eigh(basis.T.astype(float) @ product)
-            basis = (basis @ directions / np.sqrt(np.maximum(squares, 1e-6 * squares.max() + 1e-9))).astype(np.float32)
-        elif product.any():
-            basis = np.linalg.qr(product)[0].astype(np.float32)
-    drawn.unpersist()
-    return basis
+def latent_basis(texts: DataFrame, idf: np.ndarray, passage: int = 32, spare: int = 16) -> np.ndarray:
+    """The main directions of all texts' passages (features x latent), each divided by its singular
+    value so that common words don't make all passages alike.
+
+    In one pass, random vectors are multiplied by the passage matrix and its transpose; ``spare``
+    ones more than directions wanted make these more exact. Tasks send sums of one fixed size,
+    which Spark adds up part by part."""
+    width = LATENT + spare
+    test = np.random.default_rng(31).normal(size=(FEATURES, width)).astype(np.float32)
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((FEATURES, width), np.float32)
+        for batch in batches:
+            for _, part in portions(batch["text"], 12_000):
+                words, sizes = laid_words(part)
+                if len(words):
+                    at, offset = feature(words), np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    number = np.cumsum(offset % passage == 0) - 1
+                    held = np.bincount(at, minlength=FEATURES) > 0
+                    own, column = np.flatnonzero(held), np.cumsum(held) - 1
+                    shape = int(number[-1]) + 1, len(own)
+                    passages = np.bincount(number * len(own) + column[at], idf[place(words)], shape[0] * shape[1])
+                    passages = passages.astype(np.float32).reshape(shape)
+                    total[own] += passages.T @ (passages @ test[own])
+        yield pd.DataFrame({"part": range(PARTS), "product": [p.tobytes() for p in np.split(total, PARTS)]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(p, np.float32).astype(float) for p in parts["product"])
+        return pd.DataFrame({"part": parts["part"][:1], "product": [total.tobytes()]})
+
+    # Few tasks for a small table in many files, since each sends as much.
+    tasks = max(64, texts.rdd.getNumPartitions() // 8)
+    sums = (texts.coalesce(tasks).mapInPandas(multiply, "part int, product binary")
+            .groupBy("part").applyInPandas(add, "part int, product binary").collect())
+    product = np.zeros((PARTS, FEATURES // PARTS * width))
+    for row in sums:
+        product[row["part"]] = np.frombuffer(row["product"])
+    product = product.reshape(FEATURES, width)
+    squares, turn = np.linalg.eigh(test.T @ product)
+    held = squares > 1e-6 * squares.max() + 1e-9
+    directions, values, _ = np.linalg.svd(product @ (turn[:, held] / np.sqrt(squares[held])), full_matrices=False)
+    return (directions / np.maximum(values, 1e-9))[:, :LATENT].astype(np.float32)
 
 
 class Texts:
-    """Texts laid end to end, each cut into steps of ``STEP`` words, with running sums of the
-    latent vectors over the steps. Any window's vector is then a difference."""
+    """Texts laid end to end, each cut into steps of ``STEP`` words, where windows begin and end."""
 
-    def __init__(self, texts: list[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> None:
-        lengths = np.array([len(t) for t in texts])
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> None:
         steps = -(-lengths // STEP)
-        self.words = np.concatenate(texts)
+        self.words, self.places, self.idf, self.basis = words, place(words), idf, basis
         self.end = np.cumsum(steps)
         self.start = self.end - steps
-        self.text = np.repeat(np.arange(len(texts)), steps)
+        self.text = np.repeat(np.arange(len(lengths)), steps)
         self.offset = np.arange(len(self.text)) - self.start[self.text]
         self.at = np.append((np.cumsum(lengths) - lengths)[self.text] + self.offset * STEP, len(self.words))
-        self.sums = np.zeros((len(self.at), LATENT), np.float32)
-        features, weights = feature(self.words), idf[place(self.words)][:, None]
-        for i in range(STEP):
-            step = np.flatnonzero(np.diff(self.at) > i)
-            word = self.at[step] + i
-            self.sums[step + 1] += basis.take(features[word], 0) * weights[word]
-        self.sums = self.sums.cumsum(0, dtype=float).astype(np.float32)
+
+    def vectors(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The latent vectors of windows, given by their first word and the one after their last."""
+        at = first[:, None] + np.arange((last - first).max())
+        inside = at < last[:, None]
+        at = np.minimum(at, len(self.words) - 1)
+        weights = self.idf[self.places[at]] * inside
+        return (weights[:, None] @ self.basis[feature(self.words[at])])[:, 0]
 
 
 def common_subsequence(item: dict[int, int], n: int, words: list[int]) -> int:
@@ -121,6 +130,8 @@ class Items:
         entry, self.times = np.unique(at * len(self.ids) + item, return_counts=True)
         at, self.holder = np.divmod(entry, len(self.ids))
         self.start = np.searchsorted(at, np.arange(len(self.known) + 1))
+        self.places_known = np.zeros(PLACES, bool)
+        self.places_known[place(self.known)] = True
 
     @staticmethod
     def places(words: np.ndarray) -> dict[int, int]:
@@ -132,11 +143,13 @@ class Items:
     def possible(self, texts: Texts, length: int, share: float) -> np.ndarray:
         """For every ``length`` words, whether they and the next ``length`` hold enough of each
         item's words, in any order, for a find."""
-        at = np.minimum(np.searchsorted(self.known, texts.words), len(self.known) - 1)
-        place = np.flatnonzero(self.known[at] == texts.words)
+        position = np.flatnonzero(self.places_known[texts.places])
+        words = texts.words[position]
+        at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        same = self.known[at] == words
         here = np.zeros((len(texts.words) // length + 2, len(self.known)), bool)
-        here[place // length, at[place]] = True
-        part, word = np.nonzero(here[:-1] | here[1:])
+        here[position[same] // length, at[same]] = True
+        part, word = np.divmod(np.flatnonzero(here[:-1] | here[1:]), len(self.known))
         size = self.start[word + 1] - self.start[word]
         entry = np.arange(size.sum()) + np.repeat(self.start[word] - np.cumsum(size) + size, size)
         held = np.bincount(np.repeat(part, size) * len(self.ids) + self.holder[entry], self.times[entry], (len(here) - 1) * len(self.ids))
@@ -170,10 +183,10 @@ class Items:
         possible = self.possible(texts, length, share)
         begins = texts.at[np.maximum(starts - stride, texts.start[texts.text[starts]])]
         starts = starts[possible.any(1)[begins // length]]  # most windows hold too little of any item
-        for at in range(0, len(starts), 2048):
-            start = starts[at:at + 2048]
+        for at in range(0, len(starts), 256):
+            start = starts[at:at + 256]
             text = texts.text[start]
-            window = texts.sums[np.minimum(start + size, texts.end[text])] - texts.sums[start]
+            window = texts.vectors(texts.at[start], texts.at[np.minimum(start + size, texts.end[text])])
             near = window @ self.latent.T / np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
             first = texts.at[np.maximum(start - stride, texts.start[text])]
             last = texts.at[np.minimum(start + size + stride, texts.end[text])]
@@ -224,7 +237,7 @@ def grouped_items(rows: list[tuple[int, str]], idf: np.ndarray, basis: np.ndarra
     groups: dict[int, list[tuple[int, np.ndarray]]] = {}
     short: list[tuple[int, np.ndarray]] = []
     for key, text in rows:
-        words = hashed_words(text)
+        words, _ = laid_words([text])
         if len(words) >= LEAST_WORDS:
             groups.setdefault(int(np.log(len(words)) / np.log(1.5)), []).append((key, words))
         elif len(words) >= SHORTEST:
@@ -256,7 +269,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     checkpoint_root(spark)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where("text is not null and item is not null")
-    idf = word_weights(texts, "text")
+    idf = word_weights(texts, "text", count_laid_texts)
     basis = latent_basis(texts.select("text"), idf)
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     schema = "key long, item long, start_word long, cosine double, common double"
@@ -268,24 +281,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             groups, idf, basis = shared.value
 
-            def hits(keys: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
-                laid = Texts(texts, idf, basis)
-                rows = [(keys[i], j, *hit) for group in groups for (i, j), hit in group.find(laid, cosine, share).items()]
-                return pd.DataFrame(rows, columns=["key", "item", "start_word", "cosine", "common"])
-
             for batch in batches:
-                keys, waiting, n = [], [], 0
-                for k, t in zip(batch["key"], batch["text"], strict=True):
-                    words = hashed_words(t)
-                    if len(words) >= SHORTEST:
-                        keys.append(k)
-                        waiting.append(words)
-                        n += len(words)
-                    if n >= WORDS_AT_ONCE:
-                        yield hits(keys, waiting)
-                        keys, waiting, n = [], [], 0
-                if keys:
-                    yield hits(keys, waiting)
+                for first, part in portions(batch["text"]):
+                    words, sizes = laid_words(part)
+                    long = sizes >= SHORTEST
+                    if long.any():
+                        keys = batch["key"].iloc[first:first + len(part)][long].tolist()
+                        laid = Texts(words[np.repeat(long, sizes)], sizes[long], idf, basis)
+                        rows = [(keys[i], j, *hit) for group in groups for (i, j), hit in group.find(laid, cosine, share).items()]
+                        yield pd.DataFrame(rows, columns=["key", "item", "start_word", "cosine", "common"])
 
         found = found.union(texts.mapInPandas(search, schema))
     return found.withColumnsRenamed({"key": key, "item": item})

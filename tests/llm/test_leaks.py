@@ -3,6 +3,7 @@
 import numpy as np
 
 from riskstream.llm import leaks
+from riskstream.llm.words import PLACES, hashed_words, laid_words, place
 
 DOCS = "doc_id long, text string, item long, key long, source string"
 ITEMS = "item_id long, text string, doc_id long"
@@ -70,6 +71,30 @@ def test_finds_equal_a_search_without_candidates(spark):
     assert found >= {(i, i % 60) for i in range(240) if i % 3 < 2} and found <= every | {(i, i % 60) for i in range(240)}
 
 
+def test_directions_come_from_all_texts(spark):
+    """Across the passages of every text, each direction has length one and none overlaps another."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 1 + i % 40) % 50) for i in range(12_000)]
+    idf = rng.uniform(1, 5, PLACES).astype(np.float32)
+    basis = leaks.latent_basis(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), idf)
+    passages = []
+    for text in texts:
+        words, _ = laid_words([text])
+        for at in range(0, len(words), 32):
+            part = words[at:at + 32]
+            passages.append((basis[leaks.feature(part)] * idf[place(part)][:, None]).sum(0))
+    passages = np.array(passages)
+    assert basis.shape[1] >= 40 and np.abs(passages.T @ passages - np.eye(basis.shape[1])).max() < 0.01
+
+
+def test_words_of_many_texts_equal_those_of_each():
+    texts = ["", "  ", "One two, ONE!", "... !! ...", "ΑΣ ΟΔΟΣ.", "İstanbul a_b\x00c\n\nd", "\U0001f600 \U0001f600 .", "x² ١٢", "x " * 70_000, "y" * 100_000]
+    words, sizes = laid_words(texts)
+    each = np.concatenate([hashed_words(t) for t in texts])
+    assert sizes.tolist() == [len(hashed_words(t)) for t in texts]
+    assert len(set(zip(words.tolist(), each.tolist()))) == len(set(each.tolist())) == len(set(words.tolist()))
+
+
 def test_short_items_are_found_word_for_word(spark):
     items = [(1, "One two three four five six seven", 0), (2, "one two three four", 0), (3, "one two three", 0), (4, "five, six! seven one", 0)]
     texts = ["x one TWO three four five six seven", "one two three", "one two x three four five six seven", "five six seven", "one two", None,
