@@ -9,9 +9,11 @@ storage on a cluster (see :func:`riskstream.session.checkpoint_root`).
 
 from __future__ import annotations
 
+import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,12 +28,39 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def start_console(df: DataFrame, truncate: bool = False, num_rows: int = 2**31 - 2,
+def print_rows(df: DataFrame, prefix: str = "") -> None:
+    """Print every row as a JSON line, in the task that holds it.
+
+    Rows don't pass through this process, so any number can be printed. In a local session
+    the lines appear in its terminal, on a cluster in the executors' logs (``stderr``), in no
+    set order. A task that is run again prints its rows again."""
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting = 0
+            for line in batch.column(0).to_pylist():
+                data = f"{prefix}{line}\n".encode()
+                waiting += len(data)
+                if waiting > 4096:  # a pipe takes this much at once, so lines of several tasks don't mix
+                    sys.stdout.buffer.flush()
+                    waiting = len(data)
+                sys.stdout.buffer.write(data)
+            sys.stdout.buffer.flush()
+            yield batch.slice(0, 0)
+
+    line = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    df.select(line.alias("line")).mapInArrow(show, "line string").write.format("noop").mode("overwrite").save()
+
+
+def start_console(df: DataFrame, truncate: bool = False, num_rows: int | None = None,
                   checkpoint: str | None = None) -> StreamingQuery:
-    """Print each micro-batch's new rows (append mode). Without a checkpoint the query
-    replays the source from its starting offsets on every start."""
-    writer = (df.writeStream.outputMode("append").format("console")
-              .option("truncate", str(truncate).lower()).option("numRows", str(num_rows)))
+    """Print each micro-batch's new rows (append mode): all of them, as :func:`print_rows` does,
+    or the first ``num_rows`` as a table in this process, its values cut if ``truncate``. Without
+    a checkpoint the query replays the source from its starting offsets on every start."""
+    writer = df.writeStream.outputMode("append")
+    if num_rows is None:
+        writer = writer.foreachBatch(lambda batch, number: print_rows(batch, f"[{number}] "))
+    else:
+        writer = writer.format("console").option("truncate", str(truncate).lower()).option("numRows", str(num_rows))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
@@ -41,10 +70,10 @@ def start_recorded_console(df: DataFrame, log: str, checkpoint: str, *, label: s
                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Print each micro-batch's new rows, all of them, as JSON lines and keep them under ``log``.
 
-    A batch is written first and printed from there one part at a time, so that it never has
-    to fit into this process. It counts once its number is in the log: a batch repeated after
-    a failure is neither printed nor kept again if it got that far before. So a log belongs to
-    one checkpoint. :func:`read_printed` returns its rows.
+    A batch is written first and printed from there by :func:`print_rows`. It counts once its
+    number is in the log: a batch repeated after a failure is neither printed nor kept again if
+    it got that far before. So a log belongs to one checkpoint. :func:`read_printed` returns its
+    rows.
     """
     def show(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
@@ -53,9 +82,7 @@ def start_recorded_console(df: DataFrame, log: str, checkpoint: str, *, label: s
             return
         path = f"{log}/rows/{number}-{uuid.uuid4().hex}"
         batch.write.parquet(path)
-        line = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-        for row in spark.read.schema(df.schema).parquet(path).select(line).toLocalIterator():
-            print(f"{label}[{number}] {row[0]}")
+        print_rows(spark.read.schema(df.schema).parquet(path), f"{label}[{number}] ")
         spark.createDataFrame([(number, path)], _PRINTED).coalesce(1).write.mode("append").parquet(f"{log}/batches")
 
     return start_batch_handler(df, show, checkpoint, available_now=available_now, processing_time=processing_time)

@@ -3,6 +3,8 @@ resumption from a checkpoint, and idempotent table merges."""
 
 import datetime as dt
 import json
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from riskstream.plans.enrichment import enriched_rows, keyed_json
 from riskstream.plans.risk import risk_score_rows
 from riskstream.plans.streams import hourly_window_rows
 from riskstream.sources.topics import topic_file_stream
-from riskstream.operators.steps import risk_scores_chain, write_console
+from riskstream.operators.steps import risk_scores_chain
 from riskstream.streaming.jobs import kafka_sink_options, read_printed, read_table, run_until_done, start_file_sink
 from riskstream.plans.customers import (change_record_quarantine, customer_dimension_with_snapshot,
                                         customer_profile_history, write_profile_history)
@@ -173,26 +175,43 @@ def test_dedup_within_watermark(spark, tmp_path):
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 2]
 
 
-def test_console_prints_and_keeps_every_row_once(spark, tmp_path, capsys):
-    bodies = [risk_body(f"c{i % 7}@x.test", i / 2) for i in range(40)] + [None, "no json"]
+CONSOLE = """
+import sys, time
+from riskstream.operators.steps import risk_scores_chain, write_console
+from riskstream.session import build_session
+from riskstream.sources.topics import topic_file_stream
+from riskstream.streaming.jobs import run_until_done, start_console
+
+spark = build_session("local[4]", shuffle_partitions=2, extra={"spark.driver.maxResultSize": "200k"})
+spark.sparkContext.setLogLevel("OFF")
+folder, log, *checkpoints = sys.argv[1:]
+for number, checkpoint in enumerate(checkpoints):
+    view = risk_scores_chain(topic_file_stream(spark, folder, max_files_per_trigger=1))
+    run_until_done(write_console(view, log, checkpoint, label=f"run{number}", available_now=True))
+query = start_console(risk_scores_chain(topic_file_stream(spark, folder)))
+query.processAllAvailable()
+query.stop()
+time.sleep(2)  # for the last lines to arrive
+spark.stop()
+"""
+
+
+def test_console_prints_and_keeps_every_row_once(spark, tmp_path):
+    # More rows than may be sent to the process that starts the stream.
+    bodies = [risk_body(f"c{i % 7000}@x.test", i / 2) for i in range(20_000)] + [None, "no json"]
     records = topic_frame(spark, topic_rows(bodies, "risk-events"))
     land_in_chunks(records, str(tmp_path / "risk"), 3)
     log, checkpoint = str(tmp_path / "log"), str(tmp_path / "ck")
-
-    def run(checkpoint):
-        view = risk_scores_chain(topic_file_stream(spark, str(tmp_path / "risk"), max_files_per_trigger=1))
-        run_until_done(write_console(view, log, checkpoint, label="view", available_now=True))
-        return view.schema
-
-    schema = run(checkpoint)
-    printed = [line.split("] ", 1)[1] for line in capsys.readouterr().out.splitlines() if line.startswith("view[")]
-    want = rows(risk_scores_chain(records))
-    assert sorted(printed) == sorted(json.dumps(dict(zip(schema.names, r)), separators=(",", ":")) for r in want)
     # Going on from the checkpoint prints nothing more, nor do batches that are run again.
-    run(checkpoint)
-    run(str(tmp_path / "before any commit"))
-    assert "view[" not in capsys.readouterr().out
-    extra, missing = multiset_diff(rows(read_printed(spark, log, schema)), want)
+    out = subprocess.run([sys.executable, "-c", CONSOLE, str(tmp_path / "risk"), log, checkpoint, checkpoint, str(tmp_path / "before any commit")],
+                         stdout=subprocess.PIPE, stderr=subprocess.STDOUT, text=True, check=True, timeout=300).stdout.splitlines()
+    view = risk_scores_chain(records)
+    want = rows(view)
+    lines = sorted(json.dumps(dict(zip(view.columns, r)), separators=(",", ":")) for r in want)
+    assert sorted(line.split("] ", 1)[1] for line in out if line.startswith("run0[")) == lines
+    assert not [line for line in out if line.startswith(("run1[", "run2["))]
+    assert sorted(line.split("] ", 1)[1] for line in out if line.startswith("[0] ")) == lines
+    extra, missing = multiset_diff(rows(read_printed(spark, log, view.schema)), want)
     assert not extra and not missing
 
 
