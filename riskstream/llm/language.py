@@ -2,14 +2,14 @@
 
 Words are cut into character n-grams, which are hashed to a small table of embeddings.
 A text is the average of its n-grams' embeddings, and a linear layer turns it into
-probabilities. Stochastic gradient descent fits both on a bounded sample of labelled
-texts; a tenth of the sample is held back to calibrate the probabilities and the least
-confidence that a text needs.
+probabilities. Stochastic gradient descent fits both on all labelled texts: each task
+fits its part of them, and the parts' models are averaged. A tenth of the texts is held
+back to calibrate the probabilities and the least confidence that a text needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -72,69 +72,118 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit(counts: np.ndarray, labels: list[str], epochs: int = 30, rate: float = 0.5, seed: int = 7) -> LanguageModel:
-    """Train on rows of n-gram counts, which become shares in place; every tenth row, in a
-    random order, calibrates."""
-    names, y = np.unique(labels, return_inverse=True)
+def fit(texts: list[tuple[int, bytes, bytes]], languages: int, weights: np.ndarray, epochs: int = 30, rate: float = 0.5,
+        seed: int = 7) -> np.ndarray:
+    """Train on texts given as language, n-grams and their counts, from the same start for any texts.
+
+    Returns one row per n-gram and one per language: its parameters times how much of it the
+    texts hold, and that amount. Such arrays of several parts of a table add up to the mean of
+    their models, in which rare n-grams and languages come from the parts that have them."""
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(y))
-    share = np.divide(counts, np.maximum(counts.sum(1, keepdims=True), 1), out=counts)
-    held = np.zeros(len(y), bool)
-    held[order[9::10]] = True
-    model = LanguageModel(list(names), rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32),
-                          np.zeros((WIDTH, len(names)), np.float32), np.zeros(len(names), np.float32))
-    model.output += rng.normal(0, 0.1, model.output.shape).astype(np.float32)
-    train = np.flatnonzero(~held)
+    embedding = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
+    output = rng.normal(0, 0.1, (languages, WIDTH)).astype(np.float32)
+    own, y = np.unique([t[0] for t in texts], return_inverse=True)
+    output, bias, weight = output[own].T, np.zeros(len(own), np.float32), weights[own].astype(np.float32)[y]
+    at = [np.frombuffer(t[1], np.int16) for t in texts]
+    share = [np.frombuffer(t[2], np.float32) for t in texts]
+    share = [n / max(n.sum(), 1) for n in share]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for rows in np.array_split(rng.permutation(train), max(1, len(train) // 16)):
-            x = share[rows]
-            hidden = x @ model.embedding
-            error = softmax(hidden @ model.output + model.bias)
+        for rows in np.array_split(rng.permutation(len(y)), max(1, len(y) // 16)):
+            x = np.zeros((len(rows), BUCKETS), np.float32)
+            for i, row in enumerate(rows.tolist()):
+                x[i, at[row]] = share[row]
+            hidden = x @ embedding
+            error = softmax(hidden @ output + bias)
             error[np.arange(len(rows)), y[rows]] -= 1
-            error /= len(rows)
+            error *= weight[rows, None] / len(rows)
             # An n-gram is a small share of its text, so its embedding takes longer steps.
-            slope = x.T @ (error @ model.output.T)
-            model.output -= step * (hidden.T @ error)
-            model.bias -= step * error.sum(0)
-            model.embedding -= 100 * step * slope
-    check = np.flatnonzero(held) if held.any() else train
-    logits, right = model.logits(share[check]), y[check]
-
-    def loss(t: float) -> float:
-        return -np.log(softmax(logits / t)[np.arange(len(right)), right] + 1e-12).mean()
-
-    model.temperature = float(min(np.geomspace(0.25, 8, 41), key=loss))
-    sure = softmax(logits / model.temperature)
-    hits = sure.max(1)[sure.argmax(1) == right]
-    model.least = float(min(0.5, np.quantile(hits, 0.002))) if len(hits) else 0.0
-    return model
+            slope = x.T @ (100 * step * error @ output.T)
+            output -= step * (hidden.T @ error)
+            bias -= step * error.sum(0)
+            embedding -= slope
+    held = np.bincount(np.concatenate(at), np.concatenate(share), BUCKETS)
+    out = np.zeros((BUCKETS + languages, WIDTH + 2))
+    out[:BUCKETS, :WIDTH], out[:BUCKETS, -1] = embedding * held[:, None], held
+    size = np.bincount(y)
+    out[BUCKETS + own] = np.column_stack([output.T, bias, np.ones(len(own))]) * size[:, None]
+    return out
+
+
+def added_up(rows: DataFrame, compute: Callable[[Iterator[pd.DataFrame]], np.ndarray | None], pieces: int = 16) -> np.ndarray | None:
+    """The sum of the arrays that ``compute`` makes of each task's rows, added by Spark piece by
+    piece and laid flat; None if there is none."""
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if (found := compute(batches)) is not None:
+            yield pd.DataFrame({"piece": range(pieces), "sums": [p.tobytes() for p in np.array_split(found.ravel(), pieces)]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(p) for p in parts["sums"])
+        return pd.DataFrame({"piece": parts["piece"][:1], "sums": [total.tobytes()]})
+
+    schema = "piece int, sums binary"
+    sums = rows.mapInPandas(work, schema).groupBy("piece").applyInPandas(add, schema).collect()
+    return np.concatenate([np.frombuffer(r["sums"]) for r in sorted(sums)]) if sums else None
+
+
+def calibrate(model: LanguageModel, labelled: DataFrame) -> None:
+    """Set the temperature with the least loss on all texts of ``labelled`` (text, label), and the
+    confidence that all but 0.2 % of those it gets right reach, one half at most."""
+    number, temperatures, bins = {name: i for i, name in enumerate(model.labels)}, np.geomspace(0.25, 8, 41), 1000
+
+    def judge(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        # For each temperature, the loss and how many right texts have which confidence.
+        out = np.zeros((len(temperatures), 1 + bins // 2 + 1))
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                counts, y = np.stack([subwords(t) for t in part["text"]]), part["label"].map(number).to_numpy()
+                logits = model.logits(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+                right = logits.argmax(1) == y
+                for i, t in enumerate(temperatures):
+                    p = softmax(logits / t)[np.arange(len(y)), y]
+                    out[i, 0] -= np.log(p + 1e-12).sum()
+                    out[i, 1:] += np.bincount(np.minimum(p[right] * bins, bins // 2).astype(int), minlength=bins // 2 + 1)
+        return out
+
+    sums = added_up(labelled, judge)
+    if sums is not None:
+        sums = sums.reshape(len(temperatures), -1)
+        best = int(sums[:, 0].argmin())
+        hits = np.cumsum(sums[best, 1:])
+        model.temperature = float(temperatures[best])
+        model.least = float(np.searchsorted(hits, 0.002 * hits[-1], "right") / bins) if hits[-1] else 0.0
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", rows: int = 4000) -> LanguageModel | None:
-    """Fit on about ``rows`` labelled texts, the same number of each language where there are
-    as many, drawn by the hash of the text. None without labelled text."""
+    """Fit on all labelled texts, in parts of about ``rows`` that are dealt evenly to the tasks and
+    whose models are averaged. Texts of rarer languages weigh more, five times at most. A tenth
+    of the texts, chosen by hash, calibrates instead. None without labelled text."""
     labelled = docs.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
         F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    tenth = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    sizes = sorted(labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.count_if(tenth).alias("kept_back")).collect())
     if not sizes:
         return None
-    quota = rows / len(sizes)
-    share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, quota / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("label")) * 1_000_000
-
-    @F.pandas_udf("struct<at:binary,n:binary>")
-    def packed(texts: pd.Series) -> pd.DataFrame:
-        grams = [subwords(t) for t in texts]
-        return pd.DataFrame({"at": [np.flatnonzero(g).astype(np.int16).tobytes() for g in grams],
-                             "n": [g[g > 0].tobytes() for g in grams]})
-
-    sample = labelled.where(drawn).select("label", packed("text").alias("grams")).collect()
-    sample.sort(key=lambda r: (r["label"], bytes(r["grams"]["at"]), bytes(r["grams"]["n"])))
-    counts = np.zeros((len(sample), BUCKETS), np.float32)
-    for i, r in enumerate(sample):
-        counts[i, np.frombuffer(r["grams"]["at"], np.int16)] = np.frombuffer(r["grams"]["n"], np.float32)
-    return fit(counts, [r["label"] for r in sample]) if sample else None
+    # A language whose texts would all calibrate is learned from them.
+    kept_back = tenth & F.col("label").isin([r["label"] for r in sizes if r["kept_back"] < r["n"]])
+    names, n = [r["label"] for r in sizes], np.array([r["n"] for r in sizes])
+    number, weights = {name: i for i, name in enumerate(names)}, np.minimum(n.sum() / len(n) / n, 5)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> np.ndarray | None:
+        texts = []
+        for batch in batches:
+            for t, name in zip(batch["text"], batch["label"], strict=True):
+                grams = subwords(t)
+                at = np.flatnonzero(grams)
+                texts.append((number[name], at.astype(np.int16).tobytes(), grams[at].tobytes()))
+        return fit(sorted(texts), len(names), weights) if texts else None
+
+    sums = added_up(labelled.where(~kept_back).repartition(max(1, round(int(n.sum()) / rows))), learn).reshape(-1, WIDTH + 2)
+    mean = (sums / np.maximum(sums[:, -1:], 1e-9)).astype(np.float32)
+    model = LanguageModel(names, mean[:BUCKETS, :WIDTH], mean[BUCKETS:, :WIDTH].T, mean[BUCKETS:, WIDTH])
+    calibrate(model, labelled.where(kept_back) if any(0 < r["kept_back"] < r["n"] for r in sizes) else labelled)
+    return model
 
 
 def identify(model: LanguageModel | None, text: Column) -> Column:

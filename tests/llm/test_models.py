@@ -28,6 +28,31 @@ def test_text_without_letters_has_no_language(spark, folder):
     assert [by[i].lang_pred for i in (100, 101, 102, 103, None)] == ["und", "und", "und", "en", "de"]
 
 
+def test_languages_are_learned_from_every_text(spark):
+    """Two invented languages, each with 15 scripts of its own that only three of 12,000 texts use."""
+    def written(script, seed):
+        words = ["".join(chr(0x4E00 + 8 * script + i) for i in order) for order in ((0, 1, 2), (3, 4), (5, 6, 7, 0), (2, 6))]
+        return " ".join(np.random.default_rng(seed).choice(words, 12))
+
+    rows = [(written(30 + i % 2, i), "ab"[i % 2]) for i in range(12_000)]
+    rows += [(written(script, 20_000 + 3 * script + i), "ab"[script % 2]) for script in range(30) for i in range(3)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    asked = spark.createDataFrame([(written(script, 30_000 + script), "ab"[script % 2]) for script in range(30)], "text string, lang string")
+    assert [r.text for r in asked.withColumn("is", language.identify(model, asked["text"])).collect() if r["is"].lang != r.lang] == []
+
+
+def test_a_rare_language_is_learned_beside_frequent_ones(spark):
+    """Few parts of the table hold any of its texts, and copies of one text may be all there is."""
+    words = {"en": "the cat sat on a mat and saw many birds", "de": "der hund und die katze sehen einen vogel", "fi": "koira ja kissa istuvat matolla"}
+    draw = lambda lang, i: " ".join(np.random.default_rng(i).choice(words[lang].split(), 15))
+    rows = [(draw("en" if i % 3 else "de", i), "en" if i % 3 else "de") for i in range(6000)]
+    rows += [(draw("fi", i), "fi") for i in range(4)] + [("ένα κείμενο", "el")] * 5
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train(docs, rows=300)
+    asked = spark.createDataFrame([(draw(lang, 9000 + i), lang) for lang in words for i in range(20)] + [("ένα κείμενο", "el")], "text string, lang string")
+    assert all(r["is"].lang == r.lang for r in asked.withColumn("is", language.identify(model, asked["text"])).collect())
+
+
 def test_toxic_held_out_documents(spark):
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{scale_folder('sf0.1')}/labels.parquet").collect()}
     got = toxicity.toxic_documents(spark, scale_folder("sf0.1")).collect()
